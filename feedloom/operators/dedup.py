@@ -37,6 +37,7 @@ def pick_per_key(
     ``order`` must identify a row within its key. Returns ``keys`` plus ``carry`` columns of the
     chosen row.
     """
+    carry = [c for c in carry if c not in keys]
     fields = [_col(o).alias(f"_o{i}") for i, o in enumerate(order)] + [F.col(c).alias(c) for c in carry]
     agg = F.max if latest else F.min
     return df.groupBy(*keys).agg(agg(F.struct(*fields)).alias("_w")).select(
