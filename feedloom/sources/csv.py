@@ -67,30 +67,46 @@ def _raw_scan(
     line_sep: str | None,
     encoding: str,
 ) -> DataFrame:
-    schema = ", ".join(f"_c{i} STRING" for i in range(max_columns))
-    reader = (
-        spark.read.schema(schema)
-        .option("header", "false")
-        .option("multiLine", str(multiline).lower())
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("mode", "PERMISSIVE")
-        .option("ignoreLeadingWhiteSpace", "false")
-        .option("ignoreTrailingWhiteSpace", "false")
-        .option("encoding", encoding)
+    reader = spark.read.schema(positional_schema(max_columns)).options(
+        **csv_reader_options(multiline, keep_empty_text, line_sep, encoding)
     )
-    if keep_empty_text:
-        reader = reader.option("nullValue", _NO_NULL_MARKER)
-    if line_sep:
-        reader = reader.option("lineSep", line_sep)
     if isinstance(paths, str):
         paths = [paths]
-    raw = reader.csv(list(paths))
+    return with_positions(reader.csv(list(paths)), max_columns)
+
+
+def csv_reader_options(multiline: bool = True, keep_empty_text: bool = False, line_sep: str | None = None,
+                       encoding: str = "UTF-8") -> dict[str, str]:
+    """Reader options for positional reads of headed feed files (batch or stream)."""
+    opts = {
+        "header": "false",
+        "multiLine": str(multiline).lower(),
+        "quote": '"',
+        "escape": '"',
+        "mode": "PERMISSIVE",
+        "ignoreLeadingWhiteSpace": "false",
+        "ignoreTrailingWhiteSpace": "false",
+        "encoding": encoding,
+    }
+    if keep_empty_text:
+        opts["nullValue"] = _NO_NULL_MARKER
+    if line_sep:
+        opts["lineSep"] = line_sep
+    return opts
+
+
+def positional_schema(max_columns: int = 32) -> str:
+    return ", ".join(f"_c{i} STRING" for i in range(max_columns))
+
+
+def with_positions(raw: DataFrame, max_columns: int) -> DataFrame:
+    """Positional fields plus file path, name, split start and a per-partition increasing id."""
     return raw.select(
         *[F.col(f"_c{i}") for i in range(max_columns)],
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_name").alias("file_name"),
         F.col("_metadata.file_block_start").alias("_split"),
+        F.col("_metadata.file_modification_time").alias("modified_at"),
         F.monotonically_increasing_id().alias("_id"),
     )
 
@@ -122,7 +138,6 @@ def scan_feed(
     reads as empty text instead, so exports that distinguish NULL from empty text round-trip.
     ``max_columns`` bounds the number of fields per record that are kept.
     """
-    columns = list(columns)
     raw = _raw_scan(
         spark,
         paths,
@@ -131,10 +146,23 @@ def scan_feed(
         max_columns=max_columns,
         line_sep=line_sep,
         encoding=encoding,
-    ).persist(storage_level)
+    )
+    return bind_headers(raw, columns, max_columns, storage_level)
+
+
+def bind_headers(raw: DataFrame, columns: Iterable[str] = FEED_COLUMNS, max_columns: int = 32,
+                 storage_level: StorageLevel | None = StorageLevel.MEMORY_AND_DISK) -> FeedScan:
+    """Bind positional records (see :func:`with_positions`) to names by each file's header.
+
+    Works on a batch read and on one micro-batch of a file stream alike.
+    """
+    columns = list(columns)
+    if storage_level is not None:
+        raw = raw.persist(storage_level)
     values = [F.col(f"_c{i}") for i in range(max_columns)]
 
     splits = raw.groupBy("file_path", "file_name", "_split").agg(
+        F.max("modified_at").alias("modified_at"),
         F.count(F.lit(1)).alias("_n"),
         F.min("_id").alias("_first_id"),
         F.min_by(F.array(*values), F.col("_id")).alias("_first"),
@@ -143,6 +171,7 @@ def scan_feed(
     splits = splits.select(
         "file_path",
         "file_name",
+        "modified_at",
         "_split",
         "_first_id",
         F.coalesce(F.sum("_n").over(by_file.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"),
@@ -155,7 +184,8 @@ def scan_feed(
 
     files = (
         splits.where(F.col("_split") == 0)
-        .select("file_path", "file_name", header.alias("header"), (F.col("_total") - 1).alias("records"))
+        .select("file_path", "file_name", "modified_at", header.alias("header"),
+                (F.col("_total") - 1).alias("records"))
     )
 
     positioned = raw.join(splits.select("file_path", "_split", "_first_id", "_before", "_header_raw"),
