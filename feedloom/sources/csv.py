@@ -151,33 +151,36 @@ def scan_feed(
 
 
 def bind_headers(raw: DataFrame, columns: Iterable[str] = FEED_COLUMNS, max_columns: int = 32,
-                 storage_level: StorageLevel | None = StorageLevel.MEMORY_AND_DISK) -> FeedScan:
+                 storage_level: StorageLevel | None = StorageLevel.MEMORY_AND_DISK,
+                 max_broadcast_splits: int = 100_000) -> FeedScan:
     """Bind positional records (see :func:`with_positions`) to names by each file's header.
 
-    Works on a batch read and on one micro-batch of a file stream alike.
+    Works on a batch read and on one micro-batch of a file stream alike. The split table (one
+    row per input split) is broadcast when it has at most ``max_broadcast_splits`` rows.
     """
     columns = list(columns)
     if storage_level is not None:
         raw = raw.persist(storage_level)
     values = [F.col(f"_c{i}") for i in range(max_columns)]
 
+    # Hash aggregate (fixed-width buffers only): one row per input split, no sort of the records.
     splits = raw.groupBy("file_path", "file_name", "_split").agg(
         F.max("modified_at").alias("modified_at"),
         F.count(F.lit(1)).alias("_n"),
         F.min("_id").alias("_first_id"),
-        F.min_by(F.array(*values), F.col("_id")).alias("_first"),
     )
+    # The header is the first record of each file's first split: one row per file.
+    first_ids = splits.where(F.col("_split") == 0).select(F.col("_first_id").alias("_id"))
+    headers = raw.join(first_ids, "_id", "left_semi").select("file_path", F.array(*values).alias("_header_raw"))
     by_file = Window.partitionBy("file_path").orderBy("_split")
-    splits = splits.select(
+    splits = splits.join(headers, "file_path", "left").select(
         "file_path",
         "file_name",
         "modified_at",
         "_split",
         "_first_id",
         F.coalesce(F.sum("_n").over(by_file.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"),
-        F.first(F.when(F.col("_split") == 0, F.col("_first")), ignorenulls=True)
-        .over(by_file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-        .alias("_header_raw"),
+        "_header_raw",
         F.sum("_n").over(Window.partitionBy("file_path")).alias("_total"),
     )
     header = F.filter(F.col("_header_raw"), lambda x: x.isNotNull())
@@ -188,8 +191,11 @@ def bind_headers(raw: DataFrame, columns: Iterable[str] = FEED_COLUMNS, max_colu
                 (F.col("_total") - 1).alias("records"))
     )
 
-    positioned = raw.join(splits.select("file_path", "_split", "_first_id", "_before", "_header_raw"),
-                          ["file_path", "_split"])
+    # One row per input split: broadcast it when the count proves it small, else a shuffle join.
+    split_side = splits.select("file_path", "_split", "_first_id", "_before", "_header_raw")
+    if split_side.count() <= max_broadcast_splits:
+        split_side = F.broadcast(split_side)
+    positioned = raw.join(split_side, ["file_path", "_split"])
     row_no = F.col("_before") + (F.col("_id") - F.col("_first_id"))
     positioned = positioned.where(row_no > 0).select(
         "file_path", "file_name", row_no.alias("row_no"), "_header_raw", *values
