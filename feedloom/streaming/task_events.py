@@ -4,9 +4,9 @@ Two stages, each with its own checkpoint:
 
 1. :func:`start_event_dedup` reads the collector's event stream and passes every event exactly
    once: per ``event_id`` it emits the earliest-received copy the first time the id is seen and
-   drops later copies. The per-id state is a flag with an event-time timeout on a
-   ``received_at`` watermark, so it is released once no copy can still arrive
-   (``dedup_horizon``). The deduplicated events are appended to a table, one folder per batch.
+   drops later copies. The seen ids are kept only within an event-time horizon, so the state
+   is released once no copy can still arrive. The deduplicated events are appended to a table,
+   one folder per batch.
 2. Metric streams read that table as a file stream, in order, and use Spark's windowed
    aggregation with a watermark on ``ts``: window state is dropped once no on-time event can
    still reach it. Events arriving more than ``late_seconds`` after their event time are
@@ -26,7 +26,8 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from feedloom.functions.time import seconds_between
-from feedloom.operators.task_events import BUCKET_BOUNDS, WINDOW_SECONDS
+from feedloom.operators.task_events import BUCKET_BOUNDS, WINDOW_SECONDS, dedup_events
+from feedloom.session import path_exists
 
 EVENT_COLUMNS = ("event_id", "task_id", "ts", "received_at", "name", "worker", "state", "runtime_s", "latency_s",
                  "retries", "exception")
@@ -34,49 +35,46 @@ EVENT_SCHEMA = ("event_id long, task_id string, ts timestamp, received_at timest
                 "state string, runtime_s double, latency_s double, retries int, exception string")
 
 
-def _first_copy(dedup_horizon_s: int):
-    def fn(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        pdf = pd.concat(list(batches), ignore_index=True)
-        if state.exists:
-            return
-        first = pdf.sort_values("received_at", kind="stable").head(1)
-        state.update((True,))
-        wm = pd.Timestamp(first["received_at"].iloc[0]).value // 1_000_000
-        state.setTimeoutTimestamp(int(wm + dedup_horizon_s * 1000))
-        yield first[list(EVENT_COLUMNS)]
-
-    return fn
-
-
-def start_event_dedup(events: DataFrame, output: str, checkpoint: str, *, dedup_horizon: str = "1 hour",
+def start_event_dedup(events: DataFrame, output: str, checkpoint: str, *, horizon: str = "12 hours",
                       available_now: bool = True) -> StreamingQuery:
     """Append each event of the ``events`` stream once (earliest-received copy) to ``output``.
 
-    ``dedup_horizon`` bounds how long after an event's first copy a later copy may arrive; the
-    per-event state is kept that long (in received time) and then released.
-    """
-    horizon_s = int(pd.Timedelta(dedup_horizon).total_seconds())
-    deduped = (
-        events.select(*EVENT_COLUMNS)
-        .withWatermark("received_at", dedup_horizon)
-        .groupBy("event_id")
-        .applyInPandasWithState(
-            _first_copy(horizon_s), EVENT_SCHEMA, "seen boolean", "append", GroupStateTimeout.EventTimeTimeout
-        )
-    )
+    Inside a micro-batch the earliest copy of each event id comes from a grouped minimum; ids
+    passed by earlier batches are removed with an anti-join against the seen-id state, a
+    Parquet table in the stream's checkpoint folder. The state keeps only ids whose event time
+    is within ``horizon`` of the latest event time seen, so it stays bounded; ``horizon`` must
+    exceed the longest delay between an event's time and its last copy's arrival.
 
-    def write(batch: DataFrame, batch_id: int) -> None:
+    The state alternates between two slots: batch ``n`` reads slot ``(n - 1) % 2`` and writes
+    slot ``n % 2``, so a replayed batch reads the same state and rewrites the same output.
+    """
+    horizon_us = int(pd.Timedelta(horizon).total_seconds() * 1_000_000)
+    state_root = f"{checkpoint}/seen-ids"
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        first = dedup_events(batch.select(*EVENT_COLUMNS))
+        prev = f"{state_root}/slot={(batch_id - 1) % 2}"
+        if batch_id > 0 and path_exists(spark, prev):
+            seen = spark.read.parquet(prev)
+            fresh = first.join(seen.select("event_id"), "event_id", "left_anti")
+        else:
+            seen = spark.createDataFrame([], "event_id long, ts_us long")
+            fresh = first
+        fresh = fresh.persist()
         # One file per micro-batch, in received order: downstream metric streams read one file per
         # trigger, so each of their triggers holds one whole, contiguous range of arrivals and an
         # event-time watermark never overtakes on-time events of the next trigger. A micro-batch
         # is bounded by the source's trigger size, so one writer per batch stays bounded.
-        batch.coalesce(1).sortWithinPartitions("received_at").write.mode("overwrite").parquet(
+        fresh.coalesce(1).sortWithinPartitions("received_at").write.mode("overwrite").parquet(
             f"{output}/batch={batch_id}")
+        ids = seen.unionByName(fresh.select("event_id", F.unix_micros("ts").alias("ts_us")))
+        latest = ids.select(F.max("ts_us")).scalar()
+        ids.where(F.col("ts_us") >= latest - F.lit(horizon_us)).write.mode("overwrite").parquet(
+            f"{state_root}/slot={batch_id % 2}")
+        fresh.unpersist()
 
-    w = deduped.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    w = events.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="30 seconds")
     return w.start()
 
