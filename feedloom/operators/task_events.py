@@ -238,24 +238,58 @@ def worker_utilization(events: DataFrame, seconds: int = 3600) -> DataFrame:
 
 
 def exact_percentiles(events: DataFrame, value: str = "runtime_s", group: str = "name",
-                      quantiles: Sequence[int] = (50, 95, 99)) -> DataFrame:
+                      quantiles: Sequence[int] = (50, 95, 99), accuracy: int = 10_000) -> DataFrame:
     """Exact nearest-rank percentiles per group: the smallest v with at least q% of values <= v.
 
-    Values are first counted per distinct (group, value), then a cumulative count over the
-    distinct values of each group finds each rank; groups are sorted on distinct values only.
+    No group is ever sorted whole, so a group holding most of the data costs no more than others:
+
+    1. One aggregate per group gives ``n``, the extremes and, from mergeable quantile sketches
+       with rank error at most ``n / accuracy``, a value bracket ``[lo, hi]`` around each target
+       rank ``k = ceil(q * n / 100)``.
+    2. A second aggregate counts the values below each ``lo``.
+    3. Only the values inside a bracket (about ``4 n / accuracy`` per group and quantile) are
+       ranked; the value whose rank below-count plus in-bracket position equals ``k`` is the
+       answer.
     """
-    vals = events.where(F.col(value).isNotNull())
-    counts = vals.groupBy(group, value).agg(F.count(F.lit(1)).alias("_c"))
-    w = Window.partitionBy(group).orderBy(value)
-    cum = counts.select(
-        group, value, F.sum("_c").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("_cum"),
-        F.sum("_c").over(Window.partitionBy(group)).alias("n"),
+    qs = list(quantiles)
+    vals = events.where(F.col(value).isNotNull()).select(F.col(group), F.col(value).alias("_v"))
+    d = 2.0 / accuracy
+    probs = [max(0.0, q / 100 - d) for q in qs] + [min(1.0, q / 100 + d) for q in qs]
+    stats = vals.groupBy(group).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.min("_v").alias("min_s"),
+        F.max("_v").alias("max_s"),
+        F.percentile_approx("_v", probs, accuracy).alias("_b"),
     )
-    aggs = [F.min(F.when(F.col("_cum") >= F.ceil(F.col("n") * F.lit(q) / F.lit(100)), F.col(value))).alias(f"p{q}")
-            for q in quantiles]
-    return cum.groupBy(group).agg(
-        F.first("n").alias("n"), *aggs, F.min(value).alias("min_s"), F.max(value).alias("max_s")
+    m = len(qs)
+    stats = stats.select(
+        group, "n", "min_s", "max_s",
+        *[F.col("_b")[i].alias(f"_lo{i}") for i in range(m)],
+        *[F.col("_b")[m + i].alias(f"_hi{i}") for i in range(m)],
+        *[F.ceil(F.col("n") * F.lit(q) / F.lit(100)).alias(f"_k{i}") for i, q in enumerate(qs)],
+    )
+    joined = vals.join(stats.select(group, *[f"_lo{i}" for i in range(m)], *[f"_hi{i}" for i in range(m)]), group)
+    below = joined.groupBy(group).agg(
+        *[F.count_if(F.col("_v") < F.col(f"_lo{i}")).alias(f"_below{i}") for i in range(m)]
+    )
+    bands = None
+    for i in range(m):
+        band = joined.where((F.col("_v") >= F.col(f"_lo{i}")) & (F.col("_v") <= F.col(f"_hi{i}"))).select(
+            group, F.lit(i).alias("_q"), "_v"
+        )
+        bands = band if bands is None else bands.unionByName(band)
+    w = Window.partitionBy(group, "_q").orderBy("_v")
+    ranked = bands.select(group, "_q", "_v", F.row_number().over(w).alias("_pos"))
+    targets = stats.join(below, group).select(
+        group,
+        F.explode(F.array(*[
+            F.struct(F.lit(i).alias("_q"), (F.col(f"_k{i}") - F.col(f"_below{i}")).alias("_pos")) for i in range(m)
+        ])).alias("_t"),
+    ).select(group, "_t._q", "_t._pos")
+    picked = ranked.join(targets, [group, "_q", "_pos"]).groupBy(group).agg(
+        *[F.max(F.when(F.col("_q") == i, F.col("_v"))).alias(f"p{q}") for i, q in enumerate(qs)]
     )
+    return stats.join(picked, group, "left").select(group, "n", *[f"p{q}" for q in qs], "min_s", "max_s")
 
 
 def approx_percentiles(events: DataFrame, value: str = "runtime_s", group: str = "name",
