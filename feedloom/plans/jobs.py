@@ -128,11 +128,16 @@ def write_rejects(rejected: DataFrame, rejects_root: str, run_id: str) -> str:
 
 
 def _prepare(spark, landing, arrivals, applied_log, chunk_size, scan_options):
+    """Scan and bind once; the file table and the prepared records are persisted for the
+    several outputs of a run (counts, rejects, table write) and the parse is released."""
     scan, files = scan_landing(spark, landing, arrivals, applied_log, **scan_options)
     if arrivals is None:
         files = _with_mtime(spark, landing, files)
+    files = files.persist()
     records = prepare_records(scan.records, files, "file_name", ("name", "sku", "description", "category"),
-                              chunk_size=chunk_size)
+                              chunk_size=chunk_size).persist()
+    records.count()
+    scan.release()
     return scan, files, records
 
 
@@ -157,7 +162,7 @@ def ingest(
     run_id = new_run_id()
     log_path = f"{table}_applied"
     ensure_table(spark, table, CATALOG_SCHEMA)
-    scan, files, records = _prepare(spark, landing, arrivals, log_path, None, scan_options)
+    _, files, records = _prepare(spark, landing, arrivals, log_path, None, scan_options)
     try:
         catalog = read_table(spark, table)
         kept, rejected = split_per_batch(records, "file_name", keys)
@@ -171,7 +176,8 @@ def ingest(
         inserted.unpersist()
         return RunResult(run_id, counts, rej_path)
     finally:
-        scan.release()
+        records.unpersist()
+        files.unpersist()
 
 
 def update(
@@ -197,7 +203,7 @@ def update(
         raise FileNotFoundError(f"target table {table} does not exist")
     run_id = new_run_id()
     log_path = f"{table}_applied"
-    scan, files, records = _prepare(spark, landing, arrivals, log_path, chunk_size, scan_options)
+    _, files, records = _prepare(spark, landing, arrivals, log_path, chunk_size, scan_options)
     try:
         catalog = read_table(spark, table)
         kept, rejected = split_per_batch(records, "file_name", keys)
@@ -212,7 +218,8 @@ def update(
         kept.unpersist()
         return RunResult(run_id, counts, rej_path)
     finally:
-        scan.release()
+        records.unpersist()
+        files.unpersist()
 
 
 def aggregate(spark: SparkSession, table: str, by: Sequence[str] | str = ("name",),

@@ -159,6 +159,12 @@ def bind_headers(raw: DataFrame, columns: Iterable[str] = FEED_COLUMNS, max_colu
     row per input split) is broadcast when it has at most ``max_broadcast_splits`` rows.
     """
     columns = list(columns)
+    # A non-splittable file (multi-line CSV, gzip) is parsed by one task. Positions are fixed by
+    # then, so the parsed records are spread over the cluster before binding and deduplication
+    # whenever there are fewer input partitions than cores.
+    parallelism = raw.sparkSession.sparkContext.defaultParallelism
+    if raw.rdd.getNumPartitions() < parallelism:
+        raw = raw.repartition(parallelism)
     if storage_level is not None:
         raw = raw.persist(storage_level)
     values = [F.col(f"_c{i}") for i in range(max_columns)]
