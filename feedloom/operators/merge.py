@@ -22,6 +22,29 @@ from pyspark.sql import functions as F
 from feedloom.operators.dedup import DEFAULT_KEYS
 
 
+def project_to_target(source: DataFrame, target_columns: Sequence[str]) -> DataFrame:
+    """The target's columns of ``source``, by name: any order works, extra columns are dropped and
+    a missing one is an error."""
+    missing = [c for c in target_columns if c not in source.columns]
+    if missing:
+        raise ValueError(f"source lacks target column(s) {missing}")
+    return source.select(*target_columns)
+
+
+def rows_with_null_keys(df: DataFrame, keys: Sequence[str] = DEFAULT_KEYS) -> DataFrame:
+    """Rows whose key columns are all NULL (after an outer join: the unmatched rows)."""
+    cond = None
+    for k in keys:
+        c = F.col(k).isNull()
+        cond = c if cond is None else cond & c
+    return df.where(cond)
+
+
+def complete_rows(df: DataFrame) -> DataFrame:
+    """Rows in which every column is non-NULL (a whole-row ``IS NOT NULL`` test)."""
+    return df.na.drop(how="any")
+
+
 def key_condition(left: DataFrame, right: DataFrame, keys: Sequence[str], null_safe: bool = False) -> Column:
     """Join condition on ``keys``: plain equality, or NULL-equals-NULL when ``null_safe``."""
     cond = None
