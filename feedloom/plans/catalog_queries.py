@@ -209,6 +209,35 @@ def approx_distinct_names_by_file(spark: SparkSession, root: str, nominal_entrie
     )
 
 
+def update_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Keys that several update files set to different descriptions, and the file that wins.
+
+    Only files an update job would apply count (the header has name, sku and description);
+    inside a file the first record of a key counts. For every complete (sku, name) key carried
+    by two or more such files with two or more distinct descriptions (NULL is a value), returns
+    ``n_files``, ``n_values``, and the winning (latest) file and description.
+    """
+    files = table(spark, root, "feed_files").where(F.col("kind") == "update")
+    header = F.split(F.col("header"), ",")
+    valid = files.where(F.array_contains(header, "name") & F.array_contains(header, "sku")
+                        & F.array_contains(header, "description")).select("file_id")
+    recs = feed_records(spark, root, "product_updates").join(valid, "file_id", "left_semi").where(
+        F.col("sku").isNotNull() & F.col("name").isNotNull())
+    per_file = pick_per_key(recs, ["file_id", "sku", "name"], ["row_no"], ["file_name", "arrived_at", "description"])
+    order = F.struct("arrived_at", "file_name", "description")
+    return (
+        per_file.groupBy("sku", "name")
+        .agg(
+            F.count(F.lit(1)).alias("n_files"),
+            (F.count_distinct("description") + F.max(F.col("description").isNull().cast("int"))).alias("n_values"),
+            F.max(order).alias("_w"),
+        )
+        .where((F.col("n_files") >= 2) & (F.col("n_values") >= 2))
+        .select("sku", "name", "n_files", F.col("n_values").cast("long").alias("n_values"),
+                F.col("_w.file_name").alias("winning_file"), F.col("_w.description").alias("winning_description"))
+    )
+
+
 def late_files_report(spark: SparkSession, root: str) -> DataFrame:
     """How late each feed file landed after its export, and whether a later export overtook it."""
     from feedloom.operators.feed_files import arrival_report
