@@ -372,3 +372,62 @@ def chunk_task_outcomes(events: DataFrame) -> DataFrame:
         F.sum("_ok").cast("long").alias("succeeded"),
         F.sum(F.when(F.col("_ok") == 0, F.col("_fail")).otherwise(0)).cast("long").alias("failed"),
     )
+
+
+def scraped_counter_rate(events: DataFrame, *, scrape_seconds: int = 5, range_seconds: int = 300,
+                         step_seconds: int = 60, series: Sequence[str] = ("name", "state"),
+                         by: Sequence[str] = ("state",)) -> DataFrame:
+    """Per-state event rates as a metric store computes ``sum(rate(counter[range])) by (state)``.
+
+    The task counter of each ``series`` (task name and state) is sampled every
+    ``scrape_seconds``: a sample at instant ``s`` holds the number of events with ``ts <= s``,
+    and a series has samples from the first scrape after its first event to the end of the log.
+    At every evaluation time ``T`` (a multiple of ``step_seconds``), the samples in
+    ``(T - range_seconds, T]`` give a per-series rate with the metric store's extrapolation: the
+    increase between first and last sample is extended to the range boundaries when the
+    samples reach within 1.1 sample intervals of them, else by half an interval, and at the
+    start never past the counter's extrapolated zero. Series with fewer than two samples give
+    no rate. Rates are then summed over ``by``.
+
+    The counter value at an instant is an as-of lookup into per-series cumulative counts; it is
+    done with one window per series over its scrape buckets and evaluation points, whose number
+    is bounded by the time span, not by the number of events.
+    """
+    step_us = scrape_seconds * 1_000_000
+    per_range = range_seconds // scrape_seconds
+    bucket = F.ceil(F.unix_micros("ts") / F.lit(step_us)).cast("long")
+    counts = events.groupBy(*series, bucket.alias("inst")).agg(F.count(F.lit(1)).alias("_n"))
+    last_bucket = events.select(F.max(F.ceil(F.unix_micros("ts") / F.lit(step_us)))).scalar()
+    per_eval = step_seconds // scrape_seconds
+    grid = counts.groupBy(*series).agg(F.min("inst").alias("b0")).select(
+        *series, "b0",
+        F.explode(F.sequence(F.ceil(F.col("b0") / F.lit(per_eval)), F.ceil(last_bucket / F.lit(per_eval))))
+        .alias("t"),
+    ).select(*series, "b0", (F.col("t") * F.lit(per_eval)).alias("l"))
+    grid = grid.select(*series, "l", F.greatest(F.col("l") - F.lit(per_range - 1), F.col("b0")).alias("f")).where(
+        F.col("l") - F.col("f") >= 1)
+    lookups = grid.select(*series, "l", F.col("f").alias("inst"), F.lit(1).alias("_q"), F.lit("f").alias("_kind")) \
+        .unionByName(grid.select(*series, "l", F.col("l").alias("inst"), F.lit(1).alias("_q"), F.lit("l").alias("_kind")))
+    samples = counts.select(*series, F.lit(None).cast("long").alias("l"), "inst", F.lit(0).alias("_q"),
+                            F.lit(None).cast("string").alias("_kind"), "_n")
+    both = lookups.withColumn("_n", F.lit(None).cast("long")).unionByName(samples)
+    w = Window.partitionBy(*series).orderBy("inst", "_q").rowsBetween(Window.unboundedPreceding, 0)
+    valued = both.select(*series, "l", "inst", "_q", "_kind", F.sum("_n").over(w).alias("_c")).where(F.col("_q") == 1)
+    pairs = valued.groupBy(*series, "l").agg(
+        F.max(F.when(F.col("_kind") == "f", F.col("inst"))).alias("f"),
+        F.max(F.when(F.col("_kind") == "f", F.col("_c"))).alias("cf"),
+        F.max(F.when(F.col("_kind") == "l", F.col("_c"))).alias("cl"),
+    )
+    interval = float(scrape_seconds)
+    sampled = (F.col("l") - F.col("f")) * F.lit(interval)
+    increase = (F.col("cl") - F.col("cf")).cast("double")
+    to_start = (F.col("f") - (F.col("l") - F.lit(per_range))) * F.lit(interval)
+    threshold = F.lit(interval * 1.1)
+    to_start = F.when(to_start >= threshold, F.lit(interval / 2)).otherwise(to_start)
+    to_zero = sampled * F.col("cf") / increase
+    to_start = F.when((increase > 0) & (to_zero < to_start), to_zero).otherwise(to_start)
+    to_end = F.lit(0.0)
+    rate = increase * (sampled + to_start + to_end) / sampled / F.lit(float(range_seconds))
+    per_series = pairs.select(*series, F.timestamp_micros(F.col("l") * F.lit(step_us)).alias("eval_time"),
+                              rate.alias("_rate"))
+    return per_series.groupBy("eval_time", *by).agg(F.sum("_rate").alias("rate"))

@@ -128,3 +128,8 @@ def worker_load_hourly(spark: SparkSession, root: str) -> DataFrame:
 
 def processed_rate_from_counters(spark: SparkSession, root: str) -> DataFrame:
     return hb.processed_rate(beats(spark, root))
+
+
+def scraped_counter_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Per-state rates as the dashboard's metric store computes them from 5-second scrapes."""
+    return te.scraped_counter_rate(events(spark, root))
