@@ -1,19 +1,26 @@
 """Connected families of composite keys.
 
 Two (sku, name) keys are linked when they share a sku or a name; a family is a connected group
-under this link. Families are found by label propagation over the bipartite sku/name graph:
-every key starts labelled with its own sku; each round, every sku and every name takes the
-smallest label among its keys, and every key the smaller of its sku's and its name's labels.
-Rounds repeat until no label changes, so the result is exact; the label that survives is the
-smallest sku of the family.
-
-Each round is two grouped minimums (partial aggregation keeps hot skus or names cheap) and two
-joins of the key table with one row per sku or name. The key table is checkpointed into the
-session's checkpoint folder every round, so the lineage stays one round long.
+under this link. Families are found on the bipartite sku/name graph with minimum-label
+propagation plus pointer jumping:
+
+* every sku starts labelled with itself;
+* each round, every name takes the smallest label among its skus, every sku the smallest
+  label among its names (or keeps its own if smaller), and then every sku jumps to its
+  label's label, which halves the remaining distance to the family's root;
+* rounds repeat until no label changes, so the result is exact; the surviving label is the
+  smallest sku of the family. The number of rounds grows with the logarithm of the longest
+  chain of links, not with its length.
+
+Each round is two grouped minimums (partial aggregation keeps hot skus or names cheap) and
+three joins against one row per sku or name. The label table is checkpointed into the session's
+checkpoint folder every other round (and kept in memory in between), so the lineage stays at
+most two rounds long.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,21 +38,32 @@ def key_families(df: DataFrame, left: str = "sku", right: str = "name") -> DataF
         df.where(F.col(left).isNotNull() & F.col(right).isNotNull())
         .select(left, right)
         .distinct()
-        .withColumn("label", F.col(left))
         .checkpoint(eager=True)
     )
+    labels = pairs.select(left).distinct().withColumn("label", F.col(left)).checkpoint(eager=True)
+    rounds = 0
     while True:
-        by_left = pairs.groupBy(left).agg(F.min("label").alias("_l"))
-        by_right = pairs.groupBy(right).agg(F.min("label").alias("_r"))
+        rounds += 1
+        by_right = pairs.join(labels, left).groupBy(right).agg(F.min("label").alias("_r"))
+        by_left = pairs.join(by_right, right).groupBy(left).agg(F.min("_r").alias("_l"))
+        spread = labels.join(by_left, left).select(
+            left, F.col("label").alias("_old"), F.least("label", "_l").alias("label")
+        )
+        parents = spread.select(F.col(left).alias("_p"), F.col("label").alias("_pl"))
         nxt = (
-            pairs.join(by_left, left)
-            .join(by_right, right)
-            .select(left, right, F.least("_l", "_r").alias("label"), (F.least("_l", "_r") != F.col("label")).alias("_moved"))
-            .checkpoint(eager=True)
+            spread.join(parents, spread["label"] == parents["_p"], "left")
+            .select(left, "_old", F.least("label", F.coalesce("_pl", "label")).alias("label"))
+            .select(left, "label", (F.col("label") != F.col("_old")).alias("_moved"))
         )
+        if rounds % 2 == 0:
+            nxt = nxt.checkpoint(eager=True)
+        else:
+            nxt = nxt.persist(StorageLevel.MEMORY_AND_DISK)
         moved = nxt.where("_moved").limit(1).count()
-        pairs = nxt.drop("_moved")
+        previous, labels = labels, nxt.drop("_moved")
+        previous.unpersist()
         if moved == 0:
             break
-    sizes = pairs.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return pairs.join(sizes, "label").select(left, right, F.col("label").alias("component"), "component_size")
+    keyed = pairs.join(labels, left)
+    sizes = keyed.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
+    return keyed.join(sizes, "label").select(left, right, F.col("label").alias("component"), "component_size")

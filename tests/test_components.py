@@ -37,3 +37,14 @@ def test_families_match_union_find(spark):
     df = spark.createDataFrame(rows, "sku string, name string")
     got = {(r.sku, r.name): (r.component, r.component_size) for r in key_families(df).collect()}
     assert got == union_find(pairs)
+
+
+def test_long_chain_converges(spark):
+    # A chain s00-n00-s01-n01-...: one family whose smallest sku is s000.
+    rows = []
+    for i in range(200):
+        rows.append((f"s{i:03d}", f"n{i:03d}"))
+        rows.append((f"s{i + 1:03d}", f"n{i:03d}"))
+    df = spark.createDataFrame(rows, "sku string, name string")
+    got = {(r.sku, r.name): (r.component, r.component_size) for r in key_families(df).collect()}
+    assert got == union_find(set(rows))
