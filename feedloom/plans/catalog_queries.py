@@ -194,11 +194,12 @@ def feed_quality_report(spark: SparkSession, root: str) -> DataFrame:
     return quality_report(_all_feed_records(spark, root), "file_name")
 
 
-def approx_distinct_names_by_file(spark: SparkSession, root: str, nominal_entries: int = 4096) -> DataFrame:
+def approx_distinct_names_by_file(spark: SparkSession, root: str, nominal_entries: int = 16384) -> DataFrame:
     """Estimated distinct names and skus per feed file, from mergeable theta sketches.
 
     A theta sketch is exact until it holds ``nominal_entries`` values and then keeps a relative
-    standard error near ``1 / sqrt(nominal_entries)`` (about 1.6% at 4096).
+    standard error near ``1 / sqrt(nominal_entries)`` (about 0.8% at 16384, so a 5% error is
+    more than six standard errors away).
     """
     lg = max(4, (nominal_entries - 1).bit_length())
     recs = _all_feed_records(spark, root)

@@ -119,11 +119,11 @@ def _record_applied(files: DataFrame, log_path: str, run_id: str) -> None:
     )
 
 
-def write_rejects(rejected: DataFrame, rejects_root: str, run_id: str) -> str:
-    """Write rejected records as headed CSV, one folder per run and source file."""
+def write_rejects(rejected: DataFrame, rejects_root: str, run_id: str, per_chunk: bool = False) -> str:
+    """Write rejected records as headed CSV, one folder per run and source file (and chunk)."""
     path = f"{rejects_root}/run={run_id}"
-    dump = rejects_for_dump(rejected.drop("arrived_at", "chunk"))
-    write_csv(dump, path, partition_by="source")
+    dump = rejects_for_dump(rejected.drop("arrived_at") if per_chunk else rejected.drop("arrived_at", "chunk"))
+    write_csv(dump, path, partition_by=["source", "chunk"] if per_chunk else "source")
     return path
 
 
@@ -212,7 +212,7 @@ def update(
                               "update-counts")
         if quarantine:
             quarantine_invalid(spark, files, quarantine)
-        rej_path = write_rejects(rejected, rejects_root, run_id)
+        rej_path = write_rejects(rejected, rejects_root, run_id, per_chunk=bool(chunk_size))
         replace_table(spark, apply_updates(catalog, kept, "file_name", keys, null_safe=null_safe), table, run_id)
         _record_applied(files, log_path, run_id)
         kept.unpersist()

@@ -90,11 +90,12 @@ def replace_table(spark: SparkSession, df: DataFrame, path: str, run_id: str | N
     return previous
 
 
-def write_csv(df: DataFrame, path: str, partition_by: str | None = None, mode: str = "errorifexists") -> None:
+def write_csv(df: DataFrame, path: str, partition_by: str | list[str] | None = None,
+              mode: str = "errorifexists") -> None:
     """Headed CSV that reads back to the same texts (see ``CSV_WRITE_OPTIONS``)."""
     w = df.write.mode(mode).options(**CSV_WRITE_OPTIONS)
     if partition_by:
-        w = w.partitionBy(partition_by)
+        w = w.partitionBy(*([partition_by] if isinstance(partition_by, str) else partition_by))
     w.csv(path)
 
 
@@ -115,14 +116,3 @@ def read_csv_dump(spark: SparkSession, path: str, schema: T.StructType) -> DataF
 def applied_files(spark: SparkSession, log_path: str) -> DataFrame:
     """Files a job already applied to a table (empty when the log does not exist)."""
     return read_table(spark, log_path, APPLIED_SCHEMA)
-
-
-def record_applied(spark: SparkSession, log_path: str, file_names: list[str], run_id: str) -> None:
-    """Append the applied files of one run to the table's log."""
-    if not file_names:
-        return
-    import datetime as _dt
-
-    now = _dt.datetime.now(_dt.timezone.utc)
-    rows = [(f, run_id, now) for f in file_names]
-    append_table(spark.createDataFrame(rows, APPLIED_SCHEMA), log_path)

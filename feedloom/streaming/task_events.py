@@ -148,9 +148,10 @@ def start_rate_by_state(deduped: DataFrame, changelog: str, checkpoint: str, *,
 
 
 def start_worker_count(deduped: DataFrame, changelog: str, checkpoint: str, *, late_seconds: int = 1800,
-                       seconds: int = WINDOW_SECONDS, nominal_entries_log2: int = 12,
+                       seconds: int = WINDOW_SECONDS, nominal_entries_log2: int = 14,
                        available_now: bool = True) -> StreamingQuery:
-    """Approximate distinct workers per window from theta sketches (exact below 4096)."""
+    """Approximate distinct workers per window from theta sketches (exact below 16384 workers,
+    relative standard error about 0.8% above)."""
     agg = _on_time_windows(deduped, late_seconds, seconds).groupBy("_w").agg(
         F.theta_sketch_agg("worker", nominal_entries_log2).alias("_sk")
     ).select(F.col("_w.start").alias("window_start"), F.theta_sketch_estimate("_sk").alias("workers_approx"))
