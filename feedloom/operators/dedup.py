@@ -38,8 +38,12 @@ def pick_per_key(
     chosen row.
     """
     carry = [c for c in carry if c not in keys]
-    fields = [_col(o).alias(f"_o{i}") for i, o in enumerate(order)] + [F.col(c).alias(c) for c in carry]
     agg = F.max if latest else F.min
+    if len(order) == 1 and isinstance(order[0], str) and set(carry) <= {order[0]}:
+        # The order column is all that is carried (a position inside a group): a plain minimum
+        # keeps the buffer fixed-width, so Spark plans a hash aggregate instead of a sort.
+        return df.groupBy(*keys).agg(*[agg(c).alias(c) for c in carry])
+    fields = [_col(o).alias(f"_o{i}") for i, o in enumerate(order)] + [F.col(c).alias(c) for c in carry]
     return df.groupBy(*keys).agg(agg(F.struct(*fields)).alias("_w")).select(
         *keys, *[F.col(f"_w.{c}").alias(c) for c in carry]
     )
