@@ -40,6 +40,7 @@ def _class_tables() -> tuple[np.ndarray, np.ndarray]:
 
 
 _FIRST, _EXTRA = _class_tables()
+_CLASS = (np.searchsorted(_FIRST, np.arange(MOST_ID + 1, dtype=np.int32), side="right") - 1).astype(np.int16)
 
 
 class _Order:
@@ -106,7 +107,7 @@ def _u(x: np.ndarray) -> np.ndarray:
 
 def encode(ids: np.ndarray, block: int = 4096) -> list[bytes]:
     """Cut ids (0 to ``MOST_ID``) into blocks of ``block`` ids, the last one shorter, and code each."""
-    ids = np.ascontiguousarray(ids, np.int64)
+    ids = np.asarray(ids)
     if not len(ids):
         return []
     if ids.min() < 0 or ids.max() > MOST_ID:
@@ -116,15 +117,15 @@ def encode(ids: np.ndarray, block: int = 4096) -> list[bytes]:
     steps = np.zeros(lanes * block, np.int32)
     steps[: len(ids)] = ids
     steps = np.ascontiguousarray(steps.reshape(lanes, block).T)
-    all_classes = np.searchsorted(_FIRST, steps, side="right").astype(np.int16) - 1
     model = _Model(lanes)
     low, size = np.zeros(lanes, np.uint64), np.full(lanes, _LARGEST, np.uint64)
     # code words in the order of writing, with their lanes; the first word of a lane only takes carries
     words, owners, written = [np.zeros(lanes, np.int32)], [np.arange(lanes, dtype=np.int32)], lanes
     newest, carries = np.arange(lanes), []
 
-    for now, classes in zip(steps, all_classes):
-        now, classes = now.astype(np.int64), classes.astype(np.int64)
+    for now in steps:
+        now = now.astype(np.int64)
+        classes = _CLASS[now].astype(np.int64)
         two, one, end_two, end_one = model.predict()
         hit_two = two == now
         hit_one = ~hit_two & (one == now) & (end_one > end_two)

@@ -11,7 +11,9 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from array import array
 from collections.abc import Callable, Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,11 +24,12 @@ from pyspark.sql import functions as F
 from feedloom.llm import token_coder
 from feedloom.llm.batches import WordTable
 
-FRAME_IDS = 1 << 22  # a frame is closed once it has this many ids
+FRAME_IDS = 1 << 23  # a frame is closed once it has this many ids
 _FRAME = "shard int, frame int, doc_ids array<long>, tokens array<int>, blocks array<binary>"
 _STEM = re.compile(rb"(.*[A-Za-z0-9])([^A-Za-z0-9'\x80-\xff]+)", re.S)
 
 
+@lru_cache(maxsize=1)  # a worker process keeps the words it knows for its next tasks
 def _encoder(tokenizer_file: str, drops_blanks: bool) -> Callable[[list[bytes]], list[np.ndarray]]:
     """A function from texts to arrays of token ids, without special tokens of its own."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already uses every core
@@ -34,25 +37,31 @@ def _encoder(tokenizer_file: str, drops_blanks: bool) -> Callable[[list[bytes]],
 
     tokenizer = Tokenizer.from_file(tokenizer_file)
 
-    def ids(texts: list[bytes]) -> list[bytes]:
+    def ids(texts: Iterable[bytes]) -> list[bytes]:
         coded = tokenizer.encode_batch_fast([t.decode("utf-8", "replace") for t in texts], add_special_tokens=False)
-        return [np.array(x.ids, "<u4").tobytes() for x in coded]
+        return [array("I", x.ids).tobytes() for x in coded]
 
     if not drops_blanks:
-        return lambda texts: [np.frombuffer(x, "<u4") for x in ids(texts)]
+        return lambda texts: [np.frombuffer(x, np.uint32) for x in ids(texts)]
 
-    parts = WordTable(ids)
+    known: dict[bytes, bytes] = {b"": b""}
 
     def words(new: list[bytes]) -> list[bytes]:
         # signs after a letter or digit are tokens of their own, so the stem is looked up without them
-        split = [[word] if b"<|" in word or not (m := _STEM.fullmatch(word)) else list(m.groups()) for word in new]
-        return [b"".join([parts.values[i] for i in own]) for own in parts.look_up(split)]
+        split = [m.groups() if b"<|" not in w and (m := _STEM.fullmatch(w)) else (w, b"") for w in new]
+        parts = {part for pair in split for part in pair} - known.keys()
+        if len(known) > table.limit:
+            parts |= {part for pair in split for part in pair if part}
+            known.clear()
+            known[b""] = b""
+        known.update(zip(parts, ids(parts)))
+        return [known[stem] + known[signs] for stem, signs in split]
 
-    table = WordTable(words)
+    table = WordTable(words, limit=600_000)
 
     def texts_to_ids(texts: list[bytes]) -> list[np.ndarray]:
         found = table.look_up([text.split() for text in texts])
-        return [np.frombuffer(b"".join([table.values[i] for i in own.tolist()]), "<u4") for own in found]
+        return [np.frombuffer(b"".join([table.values[i] for i in own.tolist()]), np.uint32) for own in found]
 
     return texts_to_ids
 
