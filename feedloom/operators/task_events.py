@@ -136,10 +136,9 @@ def failure_ratio_by_task(events: DataFrame) -> DataFrame:
     )
 
 
-def _last_event(prefix: str = "last") -> Column:
-    """Struct ordering of a task's events by (ts, event_id); use with max/min."""
-    return F.struct(F.col("ts"), F.col("event_id"), F.col("state"), F.col("name"), F.col("worker"),
-                    F.col("retries"), F.col("exception"))
+def _last_event(*more: str) -> Column:
+    """Struct ordering of a task's events by (ts, event_id), with ``more`` columns; use with max/min."""
+    return F.struct("ts", "event_id", "state", "name", *more)
 
 
 def task_lifecycle(events: DataFrame) -> DataFrame:
@@ -169,7 +168,7 @@ def task_lifecycle(events: DataFrame) -> DataFrame:
 
 def retry_chains(events: DataFrame) -> DataFrame:
     """Retried tasks: attempts, final state, and the error line of the first retry."""
-    ev = _last_event()
+    ev = _last_event("exception")
     retry = F.when(F.col("state") == "RETRY", ev)
     agg = events.groupBy("task_id").agg(
         F.max("retries").alias("_max_retries"),
@@ -191,7 +190,7 @@ def stuck_tasks(events: DataFrame, silence_seconds: int = 3600) -> DataFrame:
     The log's latest event time is computed once as a scalar subquery.
     """
     latest = events.select(F.max(F.unix_micros("ts"))).scalar()
-    last = events.groupBy("task_id").agg(F.max(_last_event()).alias("_last"))
+    last = events.groupBy("task_id").agg(F.max(_last_event("worker", "retries")).alias("_last"))
     cutoff = latest - F.lit(silence_seconds * 1_000_000)
     return last.where((F.col("_last.state") == "STARTED") & (F.unix_micros("_last.ts") < cutoff)).select(
         "task_id",

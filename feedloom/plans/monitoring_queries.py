@@ -19,9 +19,12 @@ def task_log(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{root}/task_state_log.parquet")
 
 
-def events(spark: SparkSession, root: str) -> DataFrame:
-    """The task event log, one row per event (earliest-received copy)."""
-    return te.dedup_events(task_log(spark, root))
+def events(spark: SparkSession, root: str, *columns: str) -> DataFrame:
+    """These columns of the task event log, one row per event (earliest-received copy).
+
+    Naming the columns keeps the long exception and argument texts out of the scan and shuffle.
+    """
+    return te.dedup_events(task_log(spark, root).select("event_id", "received_at", *columns))
 
 
 def beats(spark: SparkSession, root: str) -> DataFrame:
@@ -37,81 +40,81 @@ def task_event_dedup(spark: SparkSession, root: str) -> DataFrame:
 
 
 def event_rate_by_state(spark: SparkSession, root: str) -> DataFrame:
-    return te.event_rate(events(spark, root), ["state"])
+    return te.event_rate(events(spark, root, "ts", "state"), ["state"])
 
 
 def event_rate_total(spark: SparkSession, root: str) -> DataFrame:
-    return te.event_rate(events(spark, root))
+    return te.event_rate(events(spark, root, "ts"))
 
 
 def event_rate_by_task(spark: SparkSession, root: str) -> DataFrame:
-    return te.event_rate(events(spark, root), ["name"])
+    return te.event_rate(events(spark, root, "ts", "name"), ["name"])
 
 
 def runtime_bucket_rate(spark: SparkSession, root: str) -> DataFrame:
-    return te.bucket_rate(events(spark, root), "runtime_s")
+    return te.bucket_rate(events(spark, root, "ts", "runtime_s"), "runtime_s")
 
 
 def latency_bucket_rate(spark: SparkSession, root: str) -> DataFrame:
-    return te.bucket_rate(events(spark, root), "latency_s")
+    return te.bucket_rate(events(spark, root, "ts", "latency_s"), "latency_s")
 
 
 def worker_count(spark: SparkSession, root: str) -> DataFrame:
-    return te.worker_count(events(spark, root))
+    return te.worker_count(events(spark, root, "ts", "worker"))
 
 
 def worker_count_current(spark: SparkSession, root: str) -> DataFrame:
-    return te.worker_count_current(events(spark, root))
+    return te.worker_count_current(events(spark, root, "ts", "worker"))
 
 
 def top_tasks_by_state(spark: SparkSession, root: str) -> DataFrame:
-    return te.top_tasks_by_state(events(spark, root))
+    return te.top_tasks_by_state(events(spark, root, "state", "name"))
 
 
 def failure_ratio_by_task(spark: SparkSession, root: str) -> DataFrame:
-    return te.failure_ratio_by_task(events(spark, root))
+    return te.failure_ratio_by_task(events(spark, root, "name", "state"))
 
 
 def task_lifecycle(spark: SparkSession, root: str) -> DataFrame:
-    return te.task_lifecycle(events(spark, root))
+    return te.task_lifecycle(events(spark, root, "task_id", "ts", "state", "name", "retries", "runtime_s", "latency_s"))
 
 
 def retry_chains(spark: SparkSession, root: str) -> DataFrame:
-    return te.retry_chains(events(spark, root))
+    return te.retry_chains(events(spark, root, "task_id", "ts", "state", "name", "retries", "exception"))
 
 
 def stuck_tasks(spark: SparkSession, root: str) -> DataFrame:
-    return te.stuck_tasks(events(spark, root))
+    return te.stuck_tasks(events(spark, root, "task_id", "ts", "state", "name", "worker", "retries"))
 
 
 def worker_utilization(spark: SparkSession, root: str) -> DataFrame:
-    return te.worker_utilization(events(spark, root))
+    return te.worker_utilization(events(spark, root, "task_id", "ts", "worker", "state", "retries"))
 
 
 def runtime_percentiles_by_task(spark: SparkSession, root: str) -> DataFrame:
-    ev = events(spark, root).where(F.col("state") == "SUCCESS")
+    ev = events(spark, root, "state", "name", "runtime_s").where(F.col("state") == "SUCCESS")
     return te.exact_percentiles(ev, "runtime_s", "name")
 
 
 def approx_runtime_percentiles(spark: SparkSession, root: str) -> DataFrame:
-    ev = events(spark, root).where(F.col("state") == "SUCCESS")
+    ev = events(spark, root, "state", "name", "runtime_s").where(F.col("state") == "SUCCESS")
     return te.approx_percentiles(ev, "runtime_s", "name")
 
 
 def runtime_quantiles_from_buckets(spark: SparkSession, root: str) -> DataFrame:
-    return te.quantile_from_buckets(events(spark, root), "runtime_s", "name", 0.95)
+    return te.quantile_from_buckets(events(spark, root, "ts", "name", "state", "runtime_s"), "runtime_s", "name", 0.95)
 
 
 def exception_top_messages(spark: SparkSession, root: str) -> DataFrame:
-    return te.top_error_classes(events(spark, root), 5)
+    return te.top_error_classes(events(spark, root, "state", "name", "exception"), 5)
 
 
 def late_event_report(spark: SparkSession, root: str) -> DataFrame:
-    return te.late_event_report(events(spark, root))
+    return te.late_event_report(events(spark, root, "ts", "state"))
 
 
 def chunk_task_outcomes(spark: SparkSession, root: str) -> DataFrame:
-    return te.chunk_task_outcomes(events(spark, root))
+    return te.chunk_task_outcomes(events(spark, root, "name", "task_id", "state", "kwargs"))
 
 
 def worker_count_from_heartbeats(spark: SparkSession, root: str) -> DataFrame:
@@ -132,4 +135,4 @@ def processed_rate_from_counters(spark: SparkSession, root: str) -> DataFrame:
 
 def scraped_counter_rate(spark: SparkSession, root: str) -> DataFrame:
     """Per-state rates as the dashboard's metric store computes them from 5-second scrapes."""
-    return te.scraped_counter_rate(events(spark, root))
+    return te.scraped_counter_rate(events(spark, root, "ts", "name", "state"))
