@@ -47,7 +47,7 @@ def classify_files(files: DataFrame, required: Sequence[str] = REQUIRED_COLUMNS)
     """
     req = F.array(*[F.lit(c) for c in required])
     missing = F.array_join(F.filter(req, lambda c: ~F.array_contains(F.col("header"), c)), ",")
-    extra = F.array_join(F.filter(F.col("header"), lambda c: ~F.array_contains(req, c)), ",")
+    extra = F.array_join(F.filter(F.col("header"), lambda c: (c != "") & ~F.array_contains(req, c)), ",")
     return files.withColumn("missing", missing).withColumn("extra", extra).withColumn(
         "status",
         F.when(F.col("missing") != "", "invalid").when(F.col("records") == 0, "empty").otherwise("ok"),

@@ -49,7 +49,10 @@ from feedloom.sources.tables import (
     ensure_table,
     new_run_id,
     read_table,
+    move_in,
     replace_table,
+    settle_table,
+    swap_in,
     write_csv,
 )
 
@@ -72,6 +75,8 @@ def scan_landing(spark: SparkSession, landing: str | Sequence[str], arrivals: Da
     """
     scan = scan_feed(spark, landing, FEED_COLUMNS, **scan_options)
     files = scan.files
+    if twice := files.groupBy("file_name").count().where("count > 1").first():
+        raise ValueError(f"{twice['count']} files are named {twice['file_name']}; files are told apart by name")
     if arrivals is not None:
         files = files.join(arrivals.select("file_name", "arrived_at"), "file_name", "left")
     else:
@@ -113,8 +118,13 @@ def quarantine_invalid(spark: SparkSession, files: DataFrame, quarantine: str) -
 
 
 def _record_applied(files: DataFrame, log_path: str, run_id: str) -> None:
+    """Log the valid files, in one file so that the entry is written whole or not at all.
+
+    An invalid file stays unlogged, so its corrected version loads later.
+    """
+    applied = files.where("status <> 'invalid'")
     append_table(
-        files.select("file_name", F.lit(run_id).alias("run_id"), F.current_timestamp().alias("applied_at")),
+        applied.select("file_name", F.lit(run_id).alias("run_id"), F.current_timestamp().alias("applied_at")).coalesce(1),
         log_path,
     )
 
@@ -161,6 +171,7 @@ def ingest(
     """
     run_id = new_run_id()
     log_path = f"{table}_applied"
+    settle_table(spark, table, log_path)
     ensure_table(spark, table, CATALOG_SCHEMA)
     _, files, records = _prepare(spark, landing, arrivals, log_path, None, scan_options)
     try:
@@ -171,8 +182,9 @@ def ingest(
         if quarantine:
             quarantine_invalid(spark, files, quarantine)
         rej_path = write_rejects(rejected, rejects_root, run_id)
-        append_table(inserted.select(*CATALOG_SCHEMA.fieldNames()), table)
+        create_table(inserted.select(*CATALOG_SCHEMA.fieldNames()), f"{table}.add-{run_id}")
         _record_applied(files, log_path, run_id)
+        move_in(spark, table, run_id)
         inserted.unpersist()
         return RunResult(run_id, counts, rej_path)
     finally:
@@ -199,10 +211,11 @@ def update(
     consecutive chunks of that many records, deduplicated per chunk. The new table is written
     completely, then swapped in.
     """
-    if not path_exists(spark, table):
-        raise FileNotFoundError(f"target table {table} does not exist")
     run_id = new_run_id()
     log_path = f"{table}_applied"
+    settle_table(spark, table, log_path)
+    if not path_exists(spark, table):
+        raise FileNotFoundError(f"target table {table} does not exist")
     _, files, records = _prepare(spark, landing, arrivals, log_path, chunk_size, scan_options)
     try:
         catalog = read_table(spark, table)
@@ -213,8 +226,9 @@ def update(
         if quarantine:
             quarantine_invalid(spark, files, quarantine)
         rej_path = write_rejects(rejected, rejects_root, run_id, per_chunk=bool(chunk_size))
-        replace_table(spark, apply_updates(catalog, kept, "file_name", keys, null_safe=null_safe), table, run_id)
+        create_table(apply_updates(catalog, kept, "file_name", keys, null_safe=null_safe), f"{table}.next-{run_id}")
         _record_applied(files, log_path, run_id)
+        swap_in(spark, table, run_id)
         kept.unpersist()
         return RunResult(run_id, counts, rej_path)
     finally:
@@ -229,9 +243,11 @@ def aggregate(spark: SparkSession, table: str, by: Sequence[str] | str = ("name"
     The grouping columns are resolved before anything is replaced, so an unknown column fails
     while the old aggregate stays intact.
     """
+    out = target or f"{table}_agg"
+    for path in (table, out):
+        settle_table(spark, path)
     df = read_table(spark, table)
     cols = resolve_columns(df, by)
-    out = target or f"{table}_agg"
     replace_table(spark, count_by(df, cols, alias), out)
     return out
 
@@ -240,7 +256,8 @@ def load(spark: SparkSession, landing: str | Sequence[str], tables_root: str, *,
          keys: Sequence[str] = DEFAULT_KEYS, **scan_options) -> DataFrame:
     """Copy each file with records into its own new table ``<tables_root>/<stem>``.
 
-    Every header column is kept as text, null markers become NULL, and when the file has all
+    Every header column is kept as text (one without a name of its own as ``_c<place>``), a record
+    longer than its header raises an error, null markers become NULL, and when the file has all
     key columns, records repeating a key keep the lowest position only. A file whose table
     exists fails alone; the others load. Returns one row per file: ``table_name``, ``path``,
     ``status`` (``created`` or ``exists``) and ``rows``.
@@ -249,13 +266,17 @@ def load(spark: SparkSession, landing: str | Sequence[str], tables_root: str, *,
     try:
         files = (
             scan.files.where(F.col("records") > 0)
-            .select("file_path", file_stem(F.col("file_name")).alias("table_name"), "header")
+            .select("file_path", file_stem(F.col("file_name")).alias("table_name"), "header", "widest")
             .collect()
         )
         pos = scan.positional
         results = []
         for f in files:
-            header = list(f.header)
+            if f.widest > len(f.header):
+                raise ValueError(f"{f.file_path}: a record has {f.widest} fields, the header has {len(f.header)}")
+            lowered = [h.lower() for h in f.header]
+            # a column without a name of its own is called by its place
+            header = [h if h and lowered.index(h.lower()) == i else f"_c{i}" for i, h in enumerate(f.header)]
             name = f.table_name
             path = f"{tables_root}/{name}"
             recs = pos.where(F.col("file_path") == f.file_path).select(
@@ -267,7 +288,7 @@ def load(spark: SparkSession, landing: str | Sequence[str], tables_root: str, *,
                 results.append((name, path, "exists", None))
                 continue
             create_table(recs, path)
-            results.append((name, path, "created", None))
+            results.append((name, path, "created", spark.read.parquet(path).count()))
         return spark.createDataFrame(results, "table_name string, path string, status string, rows long")
     finally:
         scan.release()

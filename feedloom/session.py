@@ -77,12 +77,13 @@ def rename_path(spark: SparkSession, src: str, dst: str) -> None:
         raise OSError(f"could not rename {src} to {dst}")
 
 
-def delete_path(spark: SparkSession, path: str) -> None:
-    """Recursively delete a folder this package created itself during the same run."""
+def names_beside(spark: SparkSession, path: str) -> list[str]:
+    """Names in the folder that holds ``path``, the latest changed first."""
     jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    fs.delete(p, True)
+    parent = jvm.org.apache.hadoop.fs.Path(path).getParent()
+    fs = parent.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = fs.listStatus(parent) if fs.exists(parent) else []
+    return [f.getPath().getName() for f in sorted(found, key=lambda f: -f.getModificationTime())]
 
 
 def local_path(path: str) -> str:
@@ -101,6 +102,6 @@ __all__ = [
     "fresh_dir",
     "path_exists",
     "rename_path",
-    "delete_path",
+    "names_beside",
     "local_path",
 ]

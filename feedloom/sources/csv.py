@@ -43,7 +43,8 @@ class FeedScan:
     ``records``: one row per data record -- ``file_path``, ``file_name``, ``row_no`` (1-based
     position in the file) and one text column per requested name (NULL when the file's header
     lacks it). ``files``: one row per file -- ``file_path``, ``file_name``, ``header`` (array of
-    column names in file order) and ``records`` (data records, header excluded).
+    column names in file order, a missing name as empty text), ``records`` (data records, header
+    excluded) and ``widest`` (fields of the longest record).
     """
 
     records: DataFrame
@@ -95,7 +96,30 @@ def csv_reader_options(multiline: bool = True, keep_empty_text: bool = False, li
     return opts
 
 
-def positional_schema(max_columns: int = 32) -> str:
+def header_width(spark: SparkSession, paths: str | Sequence[str], line_sep: str | None = None) -> int:
+    """Number of fields in the longest header line of these files (1 when all are empty).
+
+    The files are read as plain lines for this, which splits even multi-line CSV files over tasks.
+    A header name holding a comma only makes the scan wider than needed.
+    """
+    reader = spark.read.option("lineSep", line_sep) if line_sep else spark.read
+    lines = reader.text(paths if isinstance(paths, str) else list(paths)).select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("id"),
+        (F.length("value") - F.length(F.replace("value", F.lit(","), F.lit("")))).alias("commas"),
+        (F.length(F.replace("value", F.lit('"'), F.lit('""'))) - F.length("value")).alias("quotes"),
+    )
+    firsts = lines.where("split = 0").groupBy("file").agg(
+        F.min_by("commas", "id").alias("commas"), F.min_by("quotes", "id").alias("quotes")
+    )
+    widest = firsts.agg(F.max("commas").alias("commas"), F.max(F.col("quotes") % 2).alias("open")).first()
+    if widest["open"]:
+        raise ValueError("a header has a line break inside a quoted name; pass max_columns")
+    return (widest["commas"] or 0) + 1
+
+
+def positional_schema(max_columns: int) -> str:
     return ", ".join(f"_c{i} STRING" for i in range(max_columns))
 
 
@@ -127,7 +151,7 @@ def scan_feed(
     *,
     multiline: bool = True,
     keep_empty_text: bool = False,
-    max_columns: int = 32,
+    max_columns: int | None = None,
     line_sep: str | None = None,
     encoding: str = "UTF-8",
     storage_level: StorageLevel = StorageLevel.MEMORY_AND_DISK,
@@ -136,8 +160,10 @@ def scan_feed(
 
     An empty field reads as NULL. With ``keep_empty_text=True`` a quoted empty field ``""``
     reads as empty text instead, so exports that distinguish NULL from empty text round-trip.
-    ``max_columns`` bounds the number of fields per record that are kept.
+    The widest header decides how many fields are read, unless ``max_columns`` does. Zero-byte
+    files are listed in ``files`` with an empty header.
     """
+    max_columns = max_columns or header_width(spark, paths, line_sep) + 1  # one more shows overlong records
     raw = _raw_scan(
         spark,
         paths,
@@ -147,10 +173,24 @@ def scan_feed(
         line_sep=line_sep,
         encoding=encoding,
     )
-    return bind_headers(raw, columns, max_columns, storage_level)
+    scan = bind_headers(raw, columns, max_columns, storage_level)
+    # Spark's scans skip files without a byte, so these are found in its file listing
+    listed = spark.createDataFrame([(f,) for f in spark.read.text(paths if isinstance(paths, str) else list(paths)).inputFiles()], "file_path string")
+    plain = lambda path: F.regexp_replace(path, "^(\\w+):/+", "$1:/")  # file:/ and file:/// are the same
+    read = scan.files.select(plain("file_path").alias("read"))
+    blank = listed.join(read, plain("file_path") == F.col("read"), "left_anti").select(
+        "file_path",
+        F.element_at(F.split("file_path", "/"), -1).alias("file_name"),
+        F.lit(None).cast("timestamp").alias("modified_at"),
+        F.array().cast("array<string>").alias("header"),
+        F.lit(0).cast("long").alias("records"),
+        F.lit(0).alias("widest"),
+    )
+    scan.files = scan.files.unionByName(blank)
+    return scan
 
 
-def bind_headers(raw: DataFrame, columns: Iterable[str] = FEED_COLUMNS, max_columns: int = 32,
+def bind_headers(raw: DataFrame, columns: Iterable[str], max_columns: int,
                  storage_level: StorageLevel | None = StorageLevel.MEMORY_AND_DISK,
                  max_broadcast_splits: int = 100_000) -> FeedScan:
     """Bind positional records (see :func:`with_positions`) to names by each file's header.
@@ -174,6 +214,7 @@ def bind_headers(raw: DataFrame, columns: Iterable[str] = FEED_COLUMNS, max_colu
         F.max("modified_at").alias("modified_at"),
         F.count(F.lit(1)).alias("_n"),
         F.min("_id").alias("_first_id"),
+        F.max(F.greatest(F.lit(0), *[F.when(v.isNotNull(), i + 1) for i, v in enumerate(values)])).alias("_widest"),
     )
     # The header is the first record of each file's first split: one row per file.
     first_ids = splits.where(F.col("_split") == 0).select(F.col("_first_id").alias("_id"))
@@ -188,13 +229,16 @@ def bind_headers(raw: DataFrame, columns: Iterable[str] = FEED_COLUMNS, max_colu
         F.coalesce(F.sum("_n").over(by_file.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"),
         "_header_raw",
         F.sum("_n").over(Window.partitionBy("file_path")).alias("_total"),
+        F.max("_widest").over(Window.partitionBy("file_path")).alias("widest"),
     )
-    header = F.filter(F.col("_header_raw"), lambda x: x.isNotNull())
+    # a blank name keeps its place in the header; blanks after the last name are the reader's padding
+    named = F.transform("_header_raw", lambda x, i: F.when(x.isNotNull(), i + 1).otherwise(0))
+    header = F.transform(F.slice("_header_raw", 1, F.array_max(named)), lambda x: F.coalesce(x, F.lit("")))
 
     files = (
         splits.where(F.col("_split") == 0)
         .select("file_path", "file_name", "modified_at", header.alias("header"),
-                (F.col("_total") - 1).alias("records"))
+                (F.col("_total") - 1).alias("records"), "widest")
     )
 
     # One row per input split: broadcast it when the count proves it small, else a shuffle join.
@@ -236,9 +280,9 @@ def infer_column_types(scan: FeedScan, null_tokens: Sequence[str]) -> DataFrame:
     pass over the positional fields computes all tests for every position of every file; only
     the per-file result is unpivoted and matched to header names by position.
     """
-    int_re = r"^[+-]?[0-9]+$"
-    dbl_re = (r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-              r"|^[+-]?([iI][nN][fF]|[iI][nN][fF][iI][nN][iI][tT][yY])$")
+    int_re = r"^[+-]?[0-9]+\z"
+    dbl_re = (r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+              r"|^[+-]?([iI][nN][fF]|[iI][nN][fF][iI][nN][iI][tT][yY])\z")
     bools = ["True", "TRUE", "true", "False", "FALSE", "false"]
     aggs = []
     for i in range(scan.width):
@@ -271,6 +315,7 @@ def infer_column_types(scan: FeedScan, null_tokens: Sequence[str]) -> DataFrame:
     return (
         scan.files.where(F.col("records") > 0)
         .select("file_path", "file_name", F.posexplode("header").alias("pos", "column_name"))
+        .where("column_name <> ''")
         .join(typed, ["file_path", "pos"])
         .select("file_name", "column_name", "inferred_type")
     )

@@ -1,9 +1,11 @@
 """Path-based Parquet tables and the CSV dumps the jobs write.
 
-A table is a folder of Parquet files. Appends go through Spark's job commit. A replacement is
-written beside the table and swapped in with two renames, so a run that fails while writing
-leaves the old table readable; the replaced version is kept as ``<table>.prev-<run>`` for
-recovery and removed only by the operator's retention policy. One writer per table is assumed.
+A table is a folder of Parquet files. A run first writes its whole change beside the table: new rows
+to ``<table>.add-<run>``, a new version to ``<table>.next-<run>``. Feed jobs then log the run, which
+decides that the change counts, and move it in. A run that stops before the log changes nothing; one
+that stops after it is finished by the next (:func:`settle_table`). A replaced version is kept as
+``<table>.prev-<run>`` for recovery and removed only by the operator's retention policy. One writer
+per table is assumed.
 """
 
 from __future__ import annotations
@@ -13,7 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from feedloom.session import path_exists, rename_path
+from feedloom.session import names_beside, path_exists, rename_path
 
 CATALOG_SCHEMA = T.StructType(
     [
@@ -23,14 +25,6 @@ CATALOG_SCHEMA = T.StructType(
     ]
 )
 
-APPLIED_SCHEMA = T.StructType(
-    [
-        T.StructField("file_name", T.StringType()),
-        T.StructField("run_id", T.StringType()),
-        T.StructField("applied_at", T.TimestampType()),
-    ]
-)
-
 # Options that make Spark's CSV writer and reader round-trip text exactly: doubled quotes,
 # no trimming of blanks, NULL as an empty field and empty text as a quoted empty field.
 CSV_WRITE_OPTIONS = {
@@ -80,16 +74,48 @@ def replace_table(spark: SparkSession, df: DataFrame, path: str, run_id: str | N
     previous version was kept (empty text when there was none).
     """
     run_id = run_id or new_run_id()
-    staged = f"{path}.next-{run_id}"
-    df.write.mode("errorifexists").parquet(staged)
+    df.write.mode("errorifexists").parquet(f"{path}.next-{run_id}")
+    return swap_in(spark, path, run_id)
+
+
+def swap_in(spark: SparkSession, path: str, run_id: str) -> str:
+    """Put the version that ``run_id`` wrote in place of the table."""
     previous = ""
     if table_exists(spark, path):
         previous = f"{path}.prev-{run_id}"
         rename_path(spark, path, previous)
-    rename_path(spark, staged, path)
+    rename_path(spark, f"{path}.next-{run_id}", path)
     return previous
 
 
+def move_in(spark: SparkSession, path: str, run_id: str) -> None:
+    """Add the files that ``run_id`` wrote to the table; those already moved are not there any more."""
+    staged = f"{path}.add-{run_id}"
+    for name in names_beside(spark, f"{staged}/x"):
+        if name.startswith("part-"):
+            rename_path(spark, f"{staged}/{name}", f"{path}/{name}")
+
+
+def settle_table(spark: SparkSession, path: str, log_path: str | None = None) -> None:
+    """Finish or undo what a stopped run left, before the table is read again."""
+    name = path.rstrip("/").rsplit("/", 1)[-1]
+    beside = names_beside(spark, path)
+    runs = {kind: [n[len(name) + len(kind) + 2 :] for n in beside if n.startswith(f"{name}.{kind}-")]
+            for kind in ("add", "next", "prev")}
+    if name not in beside and runs["prev"]:  # stopped between the two renames of a swap
+        last = runs["prev"][0]
+        rename_path(spark, f"{path}.{'next' if last in runs['next'] else 'prev'}-{last}", path)
+        runs["next"] = [run for run in runs["next"] if run != last]
+    if log_path and (runs["add"] or runs["next"]) and path_exists(spark, log_path):
+        logged = {r.run_id for r in spark.read.parquet(log_path).select("run_id").distinct().collect()}
+        for run in runs["next"]:
+            if run in logged:
+                swap_in(spark, path, run)
+        for run in runs["add"]:
+            if run in logged:
+                move_in(spark, path, run)
+
+
 def write_csv(df: DataFrame, path: str, partition_by: str | list[str] | None = None,
               mode: str = "errorifexists") -> None:
     """Headed CSV that reads back to the same texts (see ``CSV_WRITE_OPTIONS``)."""
@@ -111,8 +137,3 @@ def read_csv_dump(spark: SparkSession, path: str, schema: T.StructType) -> DataF
         .option("lineSep", "\n")
         .csv(path)
     )
-
-
-def applied_files(spark: SparkSession, log_path: str) -> DataFrame:
-    """Files a job already applied to a table (empty when the log does not exist)."""
-    return read_table(spark, log_path, APPLIED_SCHEMA)

@@ -116,3 +116,67 @@ def test_invalid_file_changes_nothing(spark, scratch):
     assert spark.read.parquet(table).count() == 0
     assert [r.status for r in res.counts.collect()] == ["invalid"]
     assert "bad.csv" in os.listdir(os.path.join(scratch, "q"))
+
+
+def test_wide_file_with_keys_last(spark, scratch):
+    land = os.path.join(scratch, "in")
+    os.makedirs(land)
+    names = [f"c{i}" for i in range(197)] + ["name", "", "sku", "description"]
+    _write(land, "wide.csv", ",".join(names) + "\n" + ",".join(map(str, range(201))) + "\n", 1_000)
+    _write(land, "nothing.csv", "", 1_000)
+    jobs.ingest(spark, land, os.path.join(scratch, "t"), os.path.join(scratch, "rejects"))
+    assert [tuple(r) for r in spark.read.parquet(os.path.join(scratch, "t")).collect()] == [("199", "197", "200")]
+    assert {r.file_name: len(r.header) for r in scan_feed(spark, land).files.collect()} == {"wide.csv": 201, "nothing.csv": 0}
+    jobs.load(spark, land, os.path.join(scratch, "tables"))
+    row = spark.read.parquet(os.path.join(scratch, "tables", "wide")).first()
+    assert (row["c0"], row["name"], row["_c198"], row["sku"], row["description"]) == ("0", "197", "198", "199", "200")
+
+
+def test_load_refuses_records_longer_than_their_header(spark, scratch):
+    _write(scratch, "long.csv", "a,b\n1,2,3\n", 1_000)
+    with pytest.raises(ValueError, match="3 fields"):
+        jobs.load(spark, os.path.join(scratch, "long.csv"), os.path.join(scratch, "tables"))
+
+
+@pytest.mark.parametrize("job", ["ingest", "update"])
+@pytest.mark.parametrize("step", ["create_table", "_record_applied", "rename"])
+def test_a_stopped_run_is_finished_or_repeated_once(spark, scratch, monkeypatch, job, step):
+    land, table, rejects = (os.path.join(scratch, x) for x in ("in", "t", "rejects"))
+    os.makedirs(land)
+    _write(land, "changes.csv", CHANGES, 1_000)
+    create_table(spark.createDataFrame([("s1", "Anvil", "old")], "sku string, name string, description string"), table)
+
+    def stopped(*args, **kwargs):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as m:
+        if step == "rename":
+            m.setattr("feedloom.sources.tables.rename_path", stopped)
+        else:
+            m.setattr(jobs, step, stopped)
+        with pytest.raises(KeyboardInterrupt):
+            getattr(jobs, job)(spark, land, table, rejects)
+    getattr(jobs, job)(spark, land, table, rejects)
+    got = spark.read.parquet(table)
+    assert got.count() == 5 and got.where("name IS NULL").count() == 1
+    assert got.where("sku = 's1'").first()["description"] == ("old" if job == "ingest" else "revised")
+
+
+def test_a_table_moved_aside_comes_back(spark, scratch):
+    table = os.path.join(scratch, "t")
+    rows = spark.createDataFrame([("s1", "Anvil", "old")], "sku string, name string, description string")
+    create_table(rows, table + ".prev-run1")
+    os.makedirs(os.path.join(scratch, "in"))
+    _write(os.path.join(scratch, "in"), "changes.csv", CHANGES, 1_000)
+    jobs.ingest(spark, os.path.join(scratch, "in"), table, os.path.join(scratch, "rejects"))
+    assert spark.read.parquet(table).where("description = 'old'").count() == 1
+
+
+def test_corrected_file_loads(spark, scratch):
+    land, table, rejects = (os.path.join(scratch, x) for x in ("in", "t", "rejects"))
+    os.makedirs(land)
+    _write(land, "a.csv", "name,description\nX,y\n", 1_000)
+    jobs.ingest(spark, land, table, rejects)
+    _write(land, "a.csv", "name,sku,description\nX,s,y\n", 2_000)
+    jobs.ingest(spark, land, table, rejects)
+    assert spark.read.parquet(table).count() == 1
