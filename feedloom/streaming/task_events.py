@@ -4,9 +4,8 @@ Two stages, each with its own checkpoint:
 
 1. :func:`start_event_dedup` reads the collector's event stream and passes every event exactly
    once: per ``event_id`` it emits the earliest-received copy the first time the id is seen and
-   drops later copies. The seen ids are kept only within an event-time horizon, so the state
-   is released once no copy can still arrive. The deduplicated events are appended to a table,
-   one folder per batch.
+   drops later copies, however late. The deduplicated events are appended to a table, one folder
+   per batch, which is also what later copies are looked up in.
 2. Metric streams read that table as a file stream, in order, and use Spark's windowed
    aggregation with a watermark on ``ts``: window state is dropped once no on-time event can
    still reach it. Events arriving more than ``late_seconds`` after their event time are
@@ -35,44 +34,33 @@ EVENT_SCHEMA = ("event_id long, task_id string, ts timestamp, received_at timest
                 "state string, runtime_s double, latency_s double, retries int, exception string")
 
 
-def start_event_dedup(events: DataFrame, output: str, checkpoint: str, *, horizon: str = "12 hours",
-                      available_now: bool = True) -> StreamingQuery:
+def start_event_dedup(events: DataFrame, output: str, checkpoint: str, *, available_now: bool = True) -> StreamingQuery:
     """Append each event of the ``events`` stream once (earliest-received copy) to ``output``.
 
-    Inside a micro-batch the earliest copy of each event id comes from a grouped minimum; ids
-    passed by earlier batches are removed with an anti-join against the seen-id state, a
-    Parquet table in the stream's checkpoint folder. The state keeps only ids whose event time
-    is within ``horizon`` of the latest event time seen, so it stays bounded; ``horizon`` must
-    exceed the longest delay between an event's time and its last copy's arrival.
+    Inside a micro-batch the earliest copy of each event id comes from a grouped minimum. Ids passed
+    by earlier batches are removed with an anti-join against the output itself. Copies share their
+    event time, so only output within the batch's range of event times is read; the statistics of
+    the Parquet files skip the rest. A copy is therefore dropped however late it arrives.
 
-    The state alternates between two slots: batch ``n`` reads slot ``(n - 1) % 2`` and writes
-    slot ``n % 2``, so a replayed batch reads the same state and rewrites the same output.
+    A batch looks only at the folders of earlier batches, so a replayed one writes the same output.
     """
-    horizon_us = int(pd.Timedelta(horizon).total_seconds() * 1_000_000)
-    state_root = f"{checkpoint}/seen-ids"
 
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        first = dedup_events(batch.select(*EVENT_COLUMNS))
-        prev = f"{state_root}/slot={(batch_id - 1) % 2}"
-        if batch_id > 0 and path_exists(spark, prev):
-            seen = spark.read.parquet(prev)
-            fresh = first.join(seen.select("event_id"), "event_id", "left_anti")
-        else:
-            seen = spark.createDataFrame([], "event_id long, ts_us long")
-            fresh = first
-        fresh = fresh.persist()
+        first = dedup_events(batch.select(*EVENT_COLUMNS)).persist()
+        span = first.agg(F.min("ts").alias("low"), F.max("ts").alias("high")).first()
+        fresh = first
+        if span["low"] is not None and batch_id > 0 and path_exists(spark, output):
+            passed = spark.read.schema(EVENT_SCHEMA + ", batch int").parquet(output)
+            passed = passed.where((F.col("batch") < batch_id) & F.col("ts").between(span["low"], span["high"]))
+            fresh = first.join(passed.select("event_id"), "event_id", "left_anti")
         # One file per micro-batch, in received order: downstream metric streams read one file per
         # trigger, so each of their triggers holds one whole, contiguous range of arrivals and an
-        # event-time watermark never overtakes on-time events of the next trigger. A micro-batch
-        # is bounded by the source's trigger size, so one writer per batch stays bounded.
+        # event-time watermark never overtakes on-time events of the next trigger. Bound the
+        # source's trigger size (maxFilesPerTrigger) so that this one writer stays small.
         fresh.coalesce(1).sortWithinPartitions("received_at").write.mode("overwrite").parquet(
             f"{output}/batch={batch_id}")
-        ids = seen.unionByName(fresh.select("event_id", F.unix_micros("ts").alias("ts_us")))
-        latest = ids.select(F.max("ts_us")).scalar()
-        ids.where(F.col("ts_us") >= latest - F.lit(horizon_us)).write.mode("overwrite").parquet(
-            f"{state_root}/slot={batch_id % 2}")
-        fresh.unpersist()
+        first.unpersist()
 
     w = events.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="30 seconds")
