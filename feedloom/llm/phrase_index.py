@@ -2,17 +2,18 @@
 
 Every benchmark item is cut into windows of consecutive words. The index stores where the words of
 these windows stand in the training texts, one list of positions per word and text. It leaves out
-places that no window can cover because too few of the words around them occur in any window.
+places that no window can cover because too few of the words around them follow each other in any.
 
-A window is looked up from its rarest word: its positions, less the word's offset in the window, are
-the possible starts. They are intersected with those of the second rarest word, and the few that
-remain are compared word by word. All words equal is a phrase match; up to ``slack`` different words
-is a proximity match.
+A window is looked up from its rarest words: the positions of a word, less its offset in the window,
+are possible starts. Starts on which the lists of two words meet are compared word by word. All words
+equal is a phrase match; up to ``slack`` different words is a proximity match. With the ``slack + 2``
+rarest words looked up, two of them are in place in any such match, so none is missed.
 """
 
 from __future__ import annotations
 
 from functools import reduce
+from itertools import repeat
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -57,16 +58,46 @@ def _covered(known: np.ndarray, width: int, least: int) -> np.ndarray:
     return np.cumsum(edges[:-1]) > 0
 
 
-def _passages(terms: dict[int, set[bytes]], slack: int):
-    """For text_function: each text's number of words and the stretches that a window could match."""
+def _neighbours(windows: DataFrame) -> dict[int, set[tuple[bytes, bytes]]]:
+    """By width of the window, which words follow each other; a window of one word has (word, empty)."""
+    pairs = F.expr("transform(sequence(1, greatest(width - 1, 1)), i -> struct(words[i - 1] AS a, get(words, i) AS b))")
+    found: dict[int, set[tuple[bytes, bytes]]] = {}
+    for row in windows.select("width", F.explode(pairs).alias("p")).distinct().toLocalIterator():
+        found.setdefault(row["width"], set()).add((row["p"]["a"].encode(), (row["p"]["b"] or "").encode()))
+    return found
+
+
+def _passages(neighbours: dict[int, set[tuple[bytes, bytes]]], slack: int):
+    """For each text the number of words and the stretches that some window could match.
+
+    A stretch must hold as many pairs of neighbours from the windows as a match has at least: each
+    differing word breaks two pairs.
+    """
 
     def start():
+        number = {b"": 0}
+        for pairs in neighbours.values():
+            for pair in pairs:
+                for word in pair:
+                    number.setdefault(word, len(number))
+        known = {
+            width: np.unique([number[x] * len(number) + number[y] for x, y in pairs])
+            for width, pairs in neighbours.items()
+        }
+
         def find(text):
             words = alphanumeric_words(text)
+            codes = np.fromiter(map(number.get, words, repeat(0)), np.int64, len(words))
+            pairs = codes[:-1] * len(number) + codes[1:]
             useful = np.zeros(len(words), bool)
-            for width, own in terms.items():
-                known = np.fromiter((w in own for w in words), bool, len(words))
-                useful |= _covered(known, width, max(2, width - slack) if width > 2 else width)
+            for width, own in known.items():
+                if width == 1:
+                    useful |= np.isin(codes * len(number), own)
+                    continue
+                held = own[np.minimum(np.searchsorted(own, pairs), len(own) - 1)] == pairs
+                inside = _covered(held, width - 1, width - 1 - 2 * _allowed(width, slack))
+                useful[:-1] |= inside
+                useful[1:] |= inside
             edges = np.flatnonzero(np.diff(useful, prepend=False, append=False)).tolist()
             passages = [
                 {"first": a, "words": [w.decode("utf-8", "replace") for w in words[a:b]]}
@@ -83,6 +114,11 @@ def _passages(terms: dict[int, set[bytes]], slack: int):
     return text_function("n_words long, passages array<struct<first:int,words:array<string>>>", start)
 
 
+def _allowed(width: int, slack: int) -> int:
+    """Words that may differ in a proximity match; short windows must match in full."""
+    return slack if width > 4 * slack else 0
+
+
 def _search(texts: DataFrame, windows: DataFrame, where: str, slack: int) -> DataFrame:
     """Match windows with ``texts`` (``digest``, ``passages``): ``digest``, ``items``, ``width``, and the start
     positions of phrase and of proximity matches."""
@@ -98,17 +134,11 @@ def _search(texts: DataFrame, windows: DataFrame, where: str, slack: int) -> Dat
     common = postings.groupBy("term").agg(F.sum(F.size("positions")).alias("n"))
     terms = windows.select("words", F.posexplode("words").alias("offset", "term")).join(common, "term")
     ranked = terms.groupBy("words").agg(F.array_sort(F.collect_list(F.struct("n", "offset", "term"))).alias("by_n"))
-    rare = ranked.select("words", F.col("by_n")[0].alias("a"), F.coalesce(F.get("by_n", F.lit(1)), F.col("by_n")[0]).alias("b"))
-    lookups = windows.join(rare, "words")
-
-    first = lookups.join(postings, F.col("a.term") == F.col("term")).select(
-        "digest", "words", "items", "width", "b", F.expr("transform(positions, p -> p - a.offset)").alias("starts")
-    )
-    second = postings.select("digest", F.col("term").alias("b_term"), F.col("positions").alias("b_positions"))
-    both = first.join(second, (first["digest"] == second["digest"]) & (F.col("b.term") == F.col("b_term"))).select(
-        first["digest"], "words", "items", "width",
-        F.expr("array_intersect(starts, transform(b_positions, p -> p - b.offset))").alias("starts"),
-    )
+    rare = ranked.select("words", F.explode(F.slice("by_n", 1, slack + 2)).alias("rare"))
+    lists = rare.join(postings, F.col("rare.term") == F.col("term")).groupBy("digest", "words")
+    starts = lists.agg(F.flatten(F.collect_list(F.expr("transform(positions, p -> p - rare.offset)"))).alias("all"))
+    meeting = F.expr("filter(array_distinct(all), s -> size(filter(all, x -> x = s)) >= least(2, size(words)))")
+    both = starts.select("digest", "words", meeting.alias("starts")).join(windows, "words")
     # how many words differ at each start; a start outside the stored passages has no answer
     compared = F.expr(
         """flatten(transform(passages, p -> transform(
@@ -120,7 +150,7 @@ def _search(texts: DataFrame, windows: DataFrame, where: str, slack: int) -> Dat
     return near.select(
         "digest", "items", "width",
         F.expr("filter(found, f -> f.other = 0).start").alias("phrases"),
-        F.expr(f"filter(found, f -> f.other BETWEEN 1 AND {slack}).start").alias("near"),
+        F.expr(f"filter(found, f -> f.other BETWEEN 1 AND {slack} AND width > {4 * slack}).start").alias("near"),
     ).where("size(phrases) + size(near) > 0")
 
 
@@ -141,11 +171,8 @@ def find_passages(docs: DataFrame, items: DataFrame, length: int = 13, slack: in
     found = []
     for i in range(passes):
         part = windows.where(F.pmod(F.xxhash64("words"), F.lit(passes)) == i)
-        terms: dict[int, set[bytes]] = {}
-        for row in part.select("width", F.explode("words").alias("term")).distinct().toLocalIterator():
-            terms.setdefault(row["width"], set()).add(row["term"].encode())
         digest = F.unhex(F.md5(F.coalesce("text", F.lit("")))).alias("digest")
-        scanned = docs.select("doc_id", digest, _passages(terms, slack)(F.col("text").cast("binary")).alias("own"))
+        scanned = docs.select("doc_id", digest, _passages(_neighbours(part), slack)(F.col("text").cast("binary")).alias("own"))
         scanned.select("doc_id", "digest", "own.*").write.parquet(f"{where}/{i}/texts")
         texts = spark.read.parquet(f"{where}/{i}/texts")
         useful = texts.where(F.size("passages") > 0).select("digest", "passages").dropDuplicates(["digest"])

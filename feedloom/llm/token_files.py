@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from feedloom.llm import token_coder
 from feedloom.llm.batches import WordTable
 
-FRAME_IDS = 1 << 23  # a frame is closed once it has this many ids
+FRAME_IDS = 1 << 22  # a frame is closed once it has this many ids
 _FRAME = "shard int, frame int, doc_ids array<long>, tokens array<int>, blocks array<binary>"
 _STEM = re.compile(rb"(.*[A-Za-z0-9])([^A-Za-z0-9'\x80-\xff]+)", re.S)
 
@@ -57,7 +57,7 @@ def _encoder(tokenizer_file: str, drops_blanks: bool) -> Callable[[list[bytes]],
         known.update(zip(parts, ids(parts)))
         return [known[stem] + known[signs] for stem, signs in split]
 
-    table = WordTable(words, limit=600_000)
+    table = WordTable(words, limit=300_000)
 
     def texts_to_ids(texts: list[bytes]) -> list[np.ndarray]:
         found = table.look_up([text.split() for text in texts])
