@@ -151,7 +151,7 @@ def _search(texts: DataFrame, windows: DataFrame, where: str, slack: int) -> Dat
         "digest", "items", "width",
         F.expr("filter(found, f -> f.other = 0).start").alias("phrases"),
         F.expr(f"filter(found, f -> f.other BETWEEN 1 AND {slack} AND width > {4 * slack}).start").alias("near"),
-    ).where("size(phrases) + size(near) > 0")
+    ).where("size(phrases) + size(near) > 0")
 
 
 def find_passages(docs: DataFrame, items: DataFrame, length: int = 13, slack: int = 2) -> DataFrame:
@@ -195,4 +195,4 @@ def find_passages(docs: DataFrame, items: DataFrame, length: int = 13, slack: in
         F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
         F.coalesce("items", F.array().cast("array<string>")).alias("items"),
         F.coalesce("n_near", F.lit(0)).alias("n_near"),
-    )
+    )

@@ -22,7 +22,7 @@ from feedloom.llm.batches import text_function
 MEASURES = (
     "letters", "capitals", "digits", "blanks", "line_breaks", "stops", "other_signs", "word_length",
     "distinct_words", "repeated_words", "distinct_lines", "words_a_line", "signs_a_word", "byte_entropy", "log_words",
-)
+)
 _CLASS = np.zeros(256, np.int64)  # 0: other signs
 _CLASS[[*range(97, 123), *range(128, 256)]] = 1
 _CLASS[65:91] = 2

@@ -70,7 +70,7 @@ def test_exact_duplicates_keep_the_largest_id_and_earlier_batches(spark, odd_doc
         rows = digest_index.deduplicate(odd_docs, index, 2).collect()
         assert len(rows) == 9
         assert sorted((r.doc_id, r.keep_id, r.group_size, r.kept) for r in rows if r.doc_id in (3, 4, 6)) == [
-            (3, 4, 2, False), (4, 4, 2, True), (6, 6, 2, False), (6, 6, 2, True)]
+            (3, 4, 2, False), (4, 4, 2, True), (6, 6, 2, False), (6, 6, 2, True)]
         assert {r.text_sha256 for r in rows if r.doc_id == 4} == {hashlib.sha256(b"").hexdigest()}
     later = spark.createDataFrame([(99, "")], "doc_id long, text string")
     assert digest_index.deduplicate(later, index, 2).first().keep_id == 4
@@ -82,11 +82,11 @@ def test_benchmark_passages(spark, odd_docs):
     altered = passage.replace("five", "5")
     docs = spark.createDataFrame(
         [(1, f"x {passage.upper()} y"), (2, passage.replace("seven", "7th")), (3, None), (4, f"{altered} one"), (5, "tiny item tiny")],
-        "doc_id long, text string")
+        "doc_id long, text string")
     items = spark.createDataFrame([(10, passage), (9, "tiny"), (8, None), (7, passage)], "item_id long, text string")
     got = {r.doc_id: (r.n_words, r.n_hit, r["items"], r.n_near > 0) for r in phrase_index.find_passages(docs, items).collect()}
     assert got == {1: (16, 14, ["10", "7"], False), 2: (14, 0, [], True), 3: (0, 0, [], False),
-                   4: (15, 0, [], True), 5: (3, 2, ["9"], False)}
+                   4: (15, 0, [], True), 5: (3, 2, ["9"], False)}
     assert phrase_index.find_passages(odd_docs, items.where("false")).where("n_hit > 0").count() == 0
 
 

@@ -17,7 +17,7 @@ from feedloom.session import fresh_dir
 def test_blocks_round_trip(size, kind):
     draw = np.random.default_rng(size)
     ids = {"random": draw.integers(0, token_coder.MOST_ID + 1, size), "repeated": np.arange(size) % 3,
-           "skewed": draw.zipf(1.3, size) % 50_000}[kind]
+           "skewed": draw.zipf(1.3, size) % 50_000}[kind]
     blocks = token_coder.encode(ids, 1000)
     assert token_coder.decode(blocks).tolist() == ids.tolist()
     if len(blocks) > 1:  # blocks do not depend on each other
@@ -65,7 +65,7 @@ def test_rules(spark):
     rules = {"net/": "block", "example.net/en/": "allow"}
     urls = {"http://A.Example.net/en/1?x": ("example.net/en/", "allow"), "http://a.example.net/de": ("net/", "block"),
             "https://x.org/": (None, "allow"), "http://b.net": (None, "allow"), "b.net/": (None, "allow"), None: (None, "allow"),
-            "ftp://q.net/#://z.org/": ("net/", "block")}
+            "ftp://q.net/#://z.org/": ("net/", "block")}
     pages = spark.createDataFrame([(i, u, "x") for i, u in enumerate(urls)], "page_id long, url string, host string")
     got = {r.page_id: (r.rule, r.verdict) for r in url_filter.filter_urls(pages, rules).collect()}
     assert got == dict(enumerate(urls.values()))
