@@ -7,7 +7,7 @@ confidences in this block. The rest of the range holds the order-0 prediction: a
 classes, which are narrow for small ids, and even odds inside a class.
 
 All blocks of a call are coded side by side, one NumPy lane each. Layout of a coded block, in
-little-endian order: magic ``TIDC``, number of ids, CRC-32 of the ids as 32-bit integers, number of
+little-endian order: magic ``TIDR``, number of ids, CRC-32 of the ids as 32-bit integers, number of
 16-bit code words (each 4 bytes), then the code words.
 """
 
@@ -18,14 +18,14 @@ import zlib
 
 import numpy as np
 
-MAGIC = b"TIDC"
+MAGIC = b"TIDR"
 MOST_ID = (1 << 20) - 1
 _HEADER = struct.Struct("<4sIII")
-_LARGEST, _SMALL = 1 << 63, np.uint64(1 << 47)  # the range stays between these
-_WORD, _FRONT = np.uint64(16), np.uint64(48)
-_RATE_BITS, _CLASS_BITS = 16, 14
-_SLOTS = 2048  # contexts that an order remembers in a block
-_CLASSES = 256
+_LARGEST, _SMALL = 1 << 62, 1 << 46  # the range stays between these
+_FRONT = 46  # the bits of the range below its first code word
+_CLASS_BITS = 12
+_UNIT_BITS = 16 + _CLASS_BITS  # a prediction cuts the range into this many bits
+_SLOTS = 1024  # contexts that an order remembers in a block
 
 
 def _class_tables() -> tuple[np.ndarray, np.ndarray]:
@@ -35,12 +35,12 @@ def _class_tables() -> tuple[np.ndarray, np.ndarray]:
         for eighth in range(8):
             first.append((8 + eighth) << (power - 3))
             extra.append(power - 3)
-    unused = _CLASSES - len(first)
-    return np.array(first + [MOST_ID + 1] * unused, np.int32), np.array(extra + [0] * unused)
+    return np.array(first), np.array(extra)
 
 
 _FIRST, _EXTRA = _class_tables()
-_CLASS = (np.searchsorted(_FIRST, np.arange(MOST_ID + 1, dtype=np.int32), side="right") - 1).astype(np.int16)
+_CLASSES = len(_FIRST)
+_CLASS = (np.searchsorted(_FIRST, np.arange(MOST_ID + 1), side="right") - 1).astype(np.uint8)
 
 
 class _Order:
@@ -49,62 +49,61 @@ class _Order:
     def __init__(self, lanes: int):
         self.base = np.arange(lanes) * _SLOTS
         self.rate_base = np.arange(lanes) * 8
-        self.memory = np.zeros(lanes * _SLOTS, np.int64)  # id * 8 + confidence
+        self.memory = np.zeros(lanes * _SLOTS, np.int32)  # id * 8 + confidence
         self.rates = np.tile(np.arange(8) * 8000, lanes)  # how often this confidence was right, of 65536
 
     def predict(self, context: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         self.at = self.base + (context & (_SLOTS - 1))
-        self.held = self.memory[self.at]
-        self.id = self.held >> 3
+        self.held = self.memory.take(self.at).astype(np.int64)
         self.rate_at = self.rate_base + (self.held & 7)
-        self.rate = self.rates[self.rate_at]
-        return self.id, self.rate + 16
+        self.rate = self.rates.take(self.rate_at)
+        return self.held >> 3, self.rate + 16
 
-    def learn(self, ids: np.ndarray) -> None:
-        hit = self.id == ids
-        self.rates[self.rate_at] = self.rate + ((hit * 65536 - self.rate) >> 5)
-        # a hit adds confidence, a miss takes two steps, and who has none left is replaced
-        trust = (self.held & 7) + hit * 3 - 2
-        self.memory[self.at] = np.where(trust > 0, (self.held & -8) + np.minimum(trust, 7), ids * 8 + 1)
+    def learn(self, hit: np.ndarray, fresh: np.ndarray) -> None:
+        """A hit adds confidence, a miss takes the place of what was held with ``fresh``."""
+        self.rates[self.rate_at] = self.rate + (((hit.astype(np.int64) << 16) - self.rate) >> 5)
+        self.memory[self.at] = np.where(hit, np.minimum(self.held + 1, self.held | 7), fresh)
 
 
 class _Model:
     def __init__(self, lanes: int):
-        self.lanes = lanes
-        self.orders = _Order(lanes), _Order(lanes)
+        self.two, self.one = _Order(lanes), _Order(lanes)
         self.last = np.zeros(lanes, np.int64)
         self.before = np.zeros(lanes, np.int64)
-        self.counts = np.tile(np.where(_FIRST <= MOST_ID, 1 + _EXTRA, 0), (lanes, 1)).astype(np.int32)
+        self.counts = np.tile(1 + _EXTRA, (lanes, 1))
         self.flat_counts, self.count_base = self.counts.ravel(), np.arange(lanes) * _CLASSES
-        self.sum_base = np.arange(lanes) * (_CLASSES + 1)
-        self.sums = np.zeros((lanes, _CLASSES + 1), np.int64)
-        self.flat_sums = self.sums.ravel()
+        self.shares = np.zeros((lanes, _CLASSES), np.int64)
+        self.begins = np.zeros((lanes, _CLASSES), np.int64)
+        self.flat_shares, self.flat_begins = self.shares.ravel(), self.begins.ravel()
         self.step, self.renew = 0, 0
 
+    def renewed(self) -> bool:
+        """Let the class frequencies follow the counts, in growing steps."""
+        if self.step < self.renew:
+            return False
+        room = (1 << _CLASS_BITS) - _CLASSES
+        self.shares[:] = self.counts * (room / self.counts.sum(axis=1, keepdims=True))
+        self.shares += 1
+        self.shares[:, -1] += (1 << _CLASS_BITS) - self.shares.sum(axis=1)
+        np.cumsum(self.shares[:, :-1], axis=1, out=self.begins[:, 1:])
+        self.renew += max(16, min(self.step, 512))
+        return True
+
     def predict(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Ids of order 2 and order 1, and where their shares of the range end (of 65536)."""
-        if self.step == self.renew:  # class frequencies follow the counts in growing steps
-            room = (1 << _CLASS_BITS) - _CLASSES
-            share = (self.counts * (room / self.counts.sum(axis=1, keepdims=True))).astype(np.int64) + 1
-            np.cumsum(share, axis=1, out=self.sums[:, 1:])
-            self.sums[:, -1] = 1 << _CLASS_BITS
-            self.renew += max(16, min(self.step, 512))
-        two, rate_two = self.orders[0].predict(self.last * 40503 + self.before * 30011)
-        one, rate_one = self.orders[1].predict(self.last + (self.last >> 11) * 977)
+        two, rate_two = self.two.predict(self.last * 40503 + self.before * 30011)
+        one, rate_one = self.one.predict(self.last + (self.last >> 10) * 977)
         return two, one, rate_two, rate_two + ((65536 - rate_two) * rate_one >> 16)
 
-    def learn(self, ids: np.ndarray, classes: np.ndarray, gain: np.ndarray) -> None:
-        for order in self.orders:
-            order.learn(ids)
-        self.flat_counts[self.count_base + classes] += gain
+    def learn(self, ids: np.ndarray, class_at: np.ndarray, other: np.ndarray, hit_two: np.ndarray, hit_one: np.ndarray) -> None:
+        fresh = ids << 3
+        self.two.learn(hit_two, fresh)
+        self.one.learn(hit_one, fresh)
+        self.flat_counts[class_at] += other * 24
         self.before, self.last = self.last, ids
         self.step += 1
 
 
-def _u(x: np.ndarray) -> np.ndarray:
-    return x.astype(np.uint64)
-
-
 def encode(ids: np.ndarray, block: int = 4096) -> list[bytes]:
     """Cut ids (0 to ``MOST_ID``) into blocks of ``block`` ids, the last one shorter, and code each."""
     ids = np.asarray(ids)
@@ -118,65 +117,55 @@ def encode(ids: np.ndarray, block: int = 4096) -> list[bytes]:
     steps[: len(ids)] = ids
     steps = np.ascontiguousarray(steps.reshape(lanes, block).T)
     model = _Model(lanes)
-    low, size = np.zeros(lanes, np.uint64), np.full(lanes, _LARGEST, np.uint64)
-    # code words in the order of writing, with their lanes; the first word of a lane only takes carries
-    words, owners, written = [np.zeros(lanes, np.int32)], [np.arange(lanes, dtype=np.int32)], lanes
-    newest, carries = np.arange(lanes), []
+    low, size = np.zeros(lanes, np.int64), np.full(lanes, _LARGEST)
+    # each lane has room for its code words, at most three for an id; bit 16 of a word is a carry to the
+    # word before, and the first word of a lane only takes carries
+    room = 3 * block + 5
+    words, begins = np.zeros(lanes * room, np.int32), np.arange(lanes) * room
+    ends = begins + 1
 
     for now in steps:
         now = now.astype(np.int64)
-        classes = _CLASS[now].astype(np.int64)
+        classes = _CLASS.take(now)
+        class_at = model.count_base + classes
+        model.renewed()
         two, one, end_two, end_one = model.predict()
-        hit_two = two == now
-        hit_one = ~hit_two & (one == now) & (end_one > end_two)
-        other = ~(hit_two | hit_one)
-        begin = np.where(hit_two, 0, np.where(hit_one, end_two, end_one))
-        end = np.where(hit_two, end_two, np.where(hit_one, end_one, 65536))
-        old = low
-        size >>= np.uint64(_RATE_BITS)
-        low = low + _u(begin) * size
-        size *= _u(end - begin)
-
-        at = model.sum_base + classes
-        begin = model.flat_sums[at] * other
-        end = np.where(other, model.flat_sums[at + 1], 1 << _CLASS_BITS)
-        size >>= np.uint64(_CLASS_BITS)
-        low += _u(begin) * size
-        size *= _u(end - begin)
-        size >>= _u(_EXTRA[classes] * other)
-        low += _u((now - _FIRST[classes]) * other) * size
-
-        if len(over := np.flatnonzero(low < old)):
-            carries.append(newest[over])
-        while len(small := np.flatnonzero(size <= _SMALL)):
-            own = low[small]
-            words.append((own >> _FRONT).astype(np.int32))
-            owners.append(small.astype(np.int32))
-            newest[small] = written + np.arange(len(small))
-            written += len(small)
-            low[small] = own << _WORD
-            size[small] <<= _WORD
-        model.learn(now, classes, other * 24)
+        same_two, same_one = two == now, one == now
+        hit_one = same_one & (end_one > end_two)
+        other = ~(same_two | hit_one)
+        left = 65536 - end_one
+        begin = np.where(other, (end_one << _CLASS_BITS) + left * model.flat_begins.take(class_at), end_two << _CLASS_BITS)
+        begin[same_two] = 0
+        width = np.where(other, left * model.flat_shares.take(class_at), (end_one - end_two) << _CLASS_BITS)
+        np.copyto(width, end_two << _CLASS_BITS, where=same_two)
+
+        size >>= _UNIT_BITS
+        low += begin * size
+        size *= width
+        size >>= _EXTRA.take(classes) * other
+        low += (now - _FIRST.take(classes)) * other * size
+        small = np.flatnonzero(size <= _SMALL)
+        while len(small):
+            own, at = low.take(small), ends.take(small)
+            words[at] = own >> _FRONT
+            ends[small] = at + 1
+            low[small] = (own & (_SMALL - 1)) << 16
+            size[small] = grown = size.take(small) << 16
+            small = small[grown <= _SMALL]
+        model.learn(now, class_at, other, same_two, same_one)
 
     for _ in range(4):
-        words.append((low >> _FRONT).astype(np.int32))
-        owners.append(np.arange(lanes, dtype=np.int32))
-        low = low << _WORD
-    flat, owner = np.concatenate(words), np.concatenate(owners)
-    for places in carries:
-        flat[places] += 1
-    order = np.argsort(owner, kind="stable")
-    flat = flat[order]
-    while len(over := np.flatnonzero(flat > 0xFFFF)):
-        flat[over] -= 0x10000
-        np.add.at(flat, over - 1, 1)
-    ends = np.cumsum(np.bincount(owner, minlength=lanes))
-    coded, begin = [], 0
-    for lane, end in enumerate(ends.tolist()):
+        words[ends] = low >> _FRONT
+        ends += 1
+        low = (low & (_SMALL - 1)) << 16
+    while len(over := np.flatnonzero(words > 0xFFFF)):
+        words[over] -= 0x10000
+        words[over - 1] += 1
+    coded = []
+    for lane, (begin, end) in enumerate(zip(begins.tolist(), ends.tolist())):
         own = ids[lane * block : (lane + 1) * block].astype("<u4")
-        data = flat[begin + 1 : end].astype("<u2").tobytes()
+        data = words[begin + 1 : end].astype("<u2").tobytes()
         coded.append(_HEADER.pack(MAGIC, len(own), zlib.crc32(own.tobytes()), len(data) // 2) + data)
-        begin = end
     return coded
 
 
@@ -189,50 +178,52 @@ def decode(blocks: list[bytes]) -> np.ndarray:
         if magic != MAGIC or len(data) != _HEADER.size + 2 * n:
             raise ValueError("not a block of token ids")
     lanes, longest = len(blocks), max(h[1] for h in heads)
+    # a lane that has ended (or is damaged) reads on in bounds, and what it decodes is dropped
     flat = np.frombuffer(b"".join(b[_HEADER.size :] for b in blocks), "<u2")
     read = np.cumsum([0] + [h[3] for h in heads[:-1]])
-    stop = len(flat) - 1  # a lane that has ended reads on, and what it decodes is dropped
-    code, size = np.zeros(lanes, np.uint64), np.full(lanes, _LARGEST, np.uint64)
-    for _ in range(4):
-        code = (code << _WORD) | _u(flat[np.minimum(read, stop)])
+    # the range has 62 bits, so what follows its first 14 are the last 2 bits of a word and 14 of the next
+    code, size = flat.take(read, mode="clip").astype(np.int64) >> 2, np.full(lanes, _LARGEST)
+    flat = (flat << 14) | (np.append(flat[1:], flat[-1:]) >> 2)
+    for _ in range(3):
+        code = (code << 16) | flat.take(read, mode="clip")
         read += 1
     model, steps = _Model(lanes), np.zeros((longest, lanes), np.int32)
+    every_class = np.tile(np.arange(_CLASSES, dtype=np.uint8), lanes)
+    place_base = np.arange(lanes) << _CLASS_BITS
 
     for step in range(longest):
+        if model.renewed():  # the class at each place of the order-0 range
+            class_of = np.repeat(every_class, model.flat_shares)
         two, one, end_two, end_one = model.predict()
-        size >>= np.uint64(_RATE_BITS)
-        share = (code // size).astype(np.int64)
-        hit_two = share < end_two
-        hit_one = ~hit_two & (share < end_one)
-        other = ~(hit_two | hit_one)
-        begin = np.where(hit_two, 0, np.where(hit_one, end_two, end_one))
-        end = np.where(hit_two, end_two, np.where(hit_one, end_one, 65536))
-        code -= _u(begin) * size
-        size *= _u(end - begin)
-
-        size >>= np.uint64(_CLASS_BITS)
-        share = (code // size).astype(np.int64)
-        sums, found, jump = model.flat_sums, model.sum_base.copy(), _CLASSES // 2
-        while jump:
-            found += (sums[found + jump] <= share) * jump
-            jump //= 2
-        begin = sums[found] * other
-        end = np.where(other, sums[found + 1], 1 << _CLASS_BITS)
-        classes = found - model.sum_base
-        code -= _u(begin) * size
-        size *= _u(end - begin)
-        extra = _EXTRA[classes] * other
-        size >>= _u(extra)
-        rest = np.minimum((code // size).astype(np.int64), (1 << extra) - 1) * other
-        code -= _u(rest) * size
-
-        now = np.where(hit_two, two, np.where(hit_one, one, _FIRST[classes] + rest))
-        while len(small := np.flatnonzero(size <= _SMALL)):
-            code[small] = (code[small] << _WORD) | _u(flat[np.minimum(read[small], stop)])
-            read[small] += 1
-            size[small] <<= _WORD
+        size >>= _UNIT_BITS
+        wide = size << _CLASS_BITS
+        from_one, from_other = end_two * wide, end_one * wide
+        hit_two, other = code < from_one, code >= from_other
+        left = (65536 - end_one) * size
+        place = np.minimum((code - from_other) * other // left, (1 << _CLASS_BITS) - 1)
+        classes = class_of.take(place_base + place, mode="clip")
+        class_at = model.count_base + classes
+        begin = np.where(other, from_other + left * model.flat_begins.take(class_at), from_one)
+        begin[hit_two] = 0
+        code -= begin
+        size = np.where(other, left * model.flat_shares.take(class_at), from_other - from_one)
+        np.copyto(size, from_one, where=hit_two)
+        extra = _EXTRA.take(classes) * other
+        size >>= extra
+        rest = np.minimum(code // size, (1 << extra) - 1)
+        code -= rest * size
+
+        now = np.where(other, _FIRST.take(classes) + rest, one)
+        np.copyto(now, two, where=hit_two)
+        small = np.flatnonzero(size <= _SMALL)
+        while len(small):
+            at = read.take(small)
+            code[small] = (code.take(small) << 16) | flat.take(at, mode="clip")
+            read[small] = at + 1
+            size[small] = grown = size.take(small) << 16
+            small = small[grown <= _SMALL]
         steps[step] = now
-        model.learn(now, classes, other * 24)
+        model.learn(now, class_at, other, two == now, one == now)
 
     ids = np.ascontiguousarray(steps.T, "<u4")
     for lane, (_, n, checksum, _) in enumerate(heads):

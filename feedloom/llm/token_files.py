@@ -9,9 +9,7 @@ never spans two frames, so every frame can be read on its own.
 from __future__ import annotations
 
 import os
-import re
 import zlib
-from array import array
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 
@@ -22,11 +20,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from feedloom.llm import token_coder
-from feedloom.llm.batches import WordTable
 
 FRAME_IDS = 1 << 22  # a frame is closed once it has this many ids
+_KNOWN_WORDS = 500_000  # a worker process starts afresh once it knows more
 _FRAME = "shard int, frame int, doc_ids array<long>, tokens array<int>, blocks array<binary>"
-_STEM = re.compile(rb"(.*[A-Za-z0-9])([^A-Za-z0-9'\x80-\xff]+)", re.S)
+_SIGNS = bytes(b for b in range(128) if not chr(b).isalnum() and b != ord("'"))
 
 
 @lru_cache(maxsize=1)  # a worker process keeps the words it knows for its next tasks
@@ -37,31 +35,39 @@ def _encoder(tokenizer_file: str, drops_blanks: bool) -> Callable[[list[bytes]],
 
     tokenizer = Tokenizer.from_file(tokenizer_file)
 
-    def ids(texts: Iterable[bytes]) -> list[bytes]:
-        coded = tokenizer.encode_batch_fast([t.decode("utf-8", "replace") for t in texts], add_special_tokens=False)
-        return [array("I", x.ids).tobytes() for x in coded]
+    def ids(texts: list[str]) -> list[np.ndarray]:
+        return [np.array(x.ids, np.uint32) for x in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     if not drops_blanks:
-        return lambda texts: [np.frombuffer(x, np.uint32) for x in ids(texts)]
+        return lambda texts: ids([t.decode("utf-8", "replace") for t in texts])
 
     known: dict[bytes, bytes] = {b"": b""}
+    mark = np.array(tokenizer.encode("\x01", add_special_tokens=False).ids, np.uint32)
+
+    def learn(words: list[bytes]) -> None:
+        """Tokenize many words as one text, with a mark after each, and cut the ids at the marks."""
+        text = b" \x01 ".join([*words, b""]).decode("utf-8", "replace")
+        found = ids([text])[0]
+        ends, raw = (np.flatnonzero(found == mark[0]) * 4).tolist() if len(mark) == 1 else [], found.tobytes()
+        if len(ends) == len(words):
+            known.update(zip(words, [raw[a:b] for a, b in zip([0, *(end + 4 for end in ends)], ends)]))
+        else:  # a word holds the mark itself
+            known.update(zip(words, [x.tobytes() for x in ids([w.decode("utf-8", "replace") for w in words])]))
 
-    def words(new: list[bytes]) -> list[bytes]:
-        # signs after a letter or digit are tokens of their own, so the stem is looked up without them
-        split = [m.groups() if b"<|" not in w and (m := _STEM.fullmatch(w)) else (w, b"") for w in new]
-        parts = {part for pair in split for part in pair} - known.keys()
-        if len(known) > table.limit:
-            parts |= {part for pair in split for part in pair if part}
+    def texts_to_ids(texts: list[bytes]) -> list[np.ndarray]:
+        split = [text.split() for text in texts]
+        if len(known) > _KNOWN_WORDS:
             known.clear()
             known[b""] = b""
-        known.update(zip(parts, ids(parts)))
-        return [known[stem] + known[signs] for stem, signs in split]
-
-    table = WordTable(words, limit=300_000)
-
-    def texts_to_ids(texts: list[bytes]) -> list[np.ndarray]:
-        found = table.look_up([text.split() for text in texts])
-        return [np.frombuffer(b"".join([table.values[i] for i in own.tolist()]), np.uint32) for own in found]
+        new = set().union(*split).difference(known)
+        # signs after a letter or digit are tokens of their own, so such a word is put together from two
+        stems = {w: stem for w in new if (stem := w.rstrip(_SIGNS)) != w and stem[-1:].isalnum() and b"<|" not in w}
+        pairs = {w: (stem, w[len(stem) :]) for w, stem in stems.items()}
+        parts = list(new.difference(pairs).union(*pairs.values()).difference(known))
+        for i in range(0, len(parts), 500):
+            learn(parts[i : i + 500])
+        known.update({w: known[stem] + known[signs] for w, (stem, signs) in pairs.items()})
+        return [np.frombuffer(b"".join(map(known.__getitem__, words)), np.uint32) for words in split]
 
     return texts_to_ids
 
