@@ -54,13 +54,15 @@ def split_first(
     keys: Sequence[str],
     order: Sequence[Column | str],
     record_id: Sequence[str],
+    *,
+    latest: bool = False,
 ) -> tuple[DataFrame, DataFrame]:
-    """Split ``df`` into (kept, rejected): the first record of each key and all the others.
+    """Split ``df`` into (kept, rejected): the first record of each key (the last if ``latest``) and the others.
 
     ``record_id`` names columns that identify a record (for feeds: file and position).
     Together the two outputs partition the input exactly.
     """
-    winners = pick_per_key(df, keys, order, list(record_id))
+    winners = pick_per_key(df, keys, order, list(record_id), latest=latest)
     ids = winners.select(*record_id)
     kept = df.join(ids, list(record_id), "left_semi")
     rejected = df.join(ids, list(record_id), "left_anti")

@@ -18,6 +18,8 @@ loop of small jobs:
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -74,9 +76,20 @@ def prepare_records(records: DataFrame, files: DataFrame, file_col: str = "file_
 
 
 def split_per_batch(records: DataFrame, file_col: str = "file_name",
-                    keys: Sequence[str] = DEFAULT_KEYS) -> tuple[DataFrame, DataFrame]:
-    """(kept, rejected): per file and chunk, the lowest position wins among equal keys."""
-    return split_first(records, [file_col, "chunk", *keys], ["row_no"], [file_col, "row_no"])
+                    keys: Sequence[str] = DEFAULT_KEYS, keep: str | None = "first") -> tuple[DataFrame, DataFrame]:
+    """(kept, rejected): per file and chunk, one record of each key stays.
+
+    ``keep`` says which: the ``first`` or the ``last`` by position. With None nothing is rejected,
+    and a complete key that repeats inside a file and chunk raises ValueError.
+    """
+    batch_keys = [file_col, "chunk", *keys]
+    if keep is None:
+        if twice := records.where(~any_null(keys)).groupBy(*batch_keys).count().where("count > 1").first():
+            raise ValueError(f"{twice[file_col]} holds the key {[twice[k] for k in keys]} {twice['count']} times")
+        return records, records.where(F.lit(False))
+    if keep not in ("first", "last"):
+        raise ValueError("keep must be 'first', 'last' or None")
+    return split_first(records, batch_keys, ["row_no"], [file_col, "row_no"], latest=keep == "last")
 
 
 def batch_order(file_col: str = "file_name") -> list[Column]:
@@ -134,27 +147,29 @@ def ingest_counts(files: DataFrame, rejected: DataFrame, inserted: DataFrame, fi
 
 def update_counts(files: DataFrame, catalog: DataFrame, kept: DataFrame, rejected: DataFrame,
                   file_col: str = "file_name", keys: Sequence[str] = DEFAULT_KEYS,
-                  value: str = "description") -> DataFrame:
+                  value: str = "description", null_safe: bool = False) -> DataFrame:
     """Per file: status, rows_read, rows_rejected, rows_inserted, rows_matched, rows_changed.
 
-    A kept record with a complete key matches when the catalog holds its key or an earlier batch
+    A kept record with a complete key (any key if ``null_safe``) matches when the catalog holds its key or an earlier batch
     inserted it; it changes something when its value differs from a matched stored value (the
     previous batch's value, else any of the catalog's values for the key).
     """
-    stored = catalog.where(~any_null(keys)).groupBy(*keys).agg(
+    partial = F.lit(False) if null_safe else any_null(keys)
+    stored = catalog.where(~partial).groupBy(*[F.col(k).alias(f"_key_{k}") for k in keys]).agg(
         F.lit(True).alias("_in_catalog"),
         F.max(F.col(value).isNull()).alias("_has_null"),
         F.max(F.col(value).isNotNull()).alias("_has_text"),
         F.min(value).alias("_lo"),
         F.max(value).alias("_hi"),
     )
-    complete = kept.where(~any_null(keys))
+    same_key = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_key_{k}")) for k in keys])
+    complete = kept.where(~partial)
     w = Window.partitionBy(*keys).orderBy(*batch_order(file_col))
     seq = complete.select(
         file_col, *keys, value,
         F.lag(F.lit(True)).over(w).alias("_seen"),
         F.lag(F.col(value)).over(w).alias("_prev"),
-    ).join(stored, list(keys), "left")
+    ).join(stored, same_key, "left")
     v = F.col(value)
     all_equal = F.when(v.isNull(), ~F.col("_has_text")).otherwise(
         ~F.col("_has_null") & (F.col("_lo") == v) & (F.col("_hi") == v)
@@ -167,7 +182,7 @@ def update_counts(files: DataFrame, catalog: DataFrame, kept: DataFrame, rejecte
         F.count_if(F.col("_m")).alias("rows_matched"),
         F.count_if(F.col("_c")).alias("rows_changed"),
     )
-    partial_counts = kept.where(any_null(keys)).groupBy(file_col).agg(F.count(F.lit(1)).alias("_np"))
+    partial_counts = kept.where(partial).groupBy(file_col).agg(F.count(F.lit(1)).alias("_np"))
     rej = rejected.groupBy(file_col).agg(F.count(F.lit(1)).alias("rows_rejected"))
     zero = F.lit(0).cast("long")
     st = F.when(F.col("status") == "ok", "loaded").otherwise(F.col("status"))

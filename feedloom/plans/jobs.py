@@ -22,6 +22,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -71,8 +72,10 @@ def scan_landing(spark: SparkSession, landing: str | Sequence[str], arrivals: Da
     """Scan the landing folder; return the scan and its classified files with arrival times.
 
     Files listed in ``applied_log`` are left out of the file table, so their records are
-    skipped by every later step.
+    skipped by every later step. They are not parsed either.
     """
+    if applied_log is not None and path_exists(spark, applied_log):
+        landing = _not_applied(spark, landing, applied_log)
     scan = scan_feed(spark, landing, FEED_COLUMNS, **scan_options)
     files = scan.files
     if twice := files.groupBy("file_name").count().where("count > 1").first():
@@ -87,6 +90,19 @@ def scan_landing(spark: SparkSession, landing: str | Sequence[str], arrivals: Da
     return scan, classify_files(files)
 
 
+def _not_applied(spark: SparkSession, landing: str | Sequence[str], applied_log: str) -> str | Sequence[str]:
+    """Paths of the landed files whose names ``applied_log`` lacks, or one file if it has them all.
+
+    A name with a glob character can't be read as a path of its own; then the whole folder is.
+    """
+    folders = landing if isinstance(landing, str) else list(landing)
+    paths = [unquote(path) for path in spark.read.text(folders).inputFiles()]
+    named = spark.createDataFrame([(path, path.rsplit("/", 1)[-1]) for path in paths], "path string, file_name string")
+    done = spark.read.parquet(applied_log).select("file_name")
+    new = [r["path"] for r in named.join(done, "file_name", "left_anti").collect()] or paths[:1]
+    return landing if any(c in path for path in new for c in "*?[]{}\\") else new
+
+
 def _with_mtime(spark: SparkSession, landing, files: DataFrame) -> DataFrame:
     """Fill missing arrival times from file modification times."""
     meta = (
@@ -104,7 +120,7 @@ def quarantine_invalid(spark: SparkSession, files: DataFrame, quarantine: str) -
     Returns the invalid files. Only their paths pass through the driver.
     """
     bad = files.where(F.col("status") == "invalid").select("file_path", "file_name")
-    paths = [r.file_path for r in bad.collect()]
+    paths = [unquote(r.file_path) for r in bad.collect()]
     if paths:
         jvm = spark.sparkContext._jvm
         conf = spark.sparkContext._jsc.hadoopConfiguration()
@@ -161,12 +177,14 @@ def ingest(
     quarantine: str | None = None,
     keys: Sequence[str] = DEFAULT_KEYS,
     null_safe: bool = False,
+    keep: str | None = "first",
     **scan_options,
 ) -> RunResult:
     """Insert-only load of every file under ``landing`` into the table at ``table``.
 
     Creates the table if absent, appends only new keys, writes rejects per file and run, and
-    logs applied files. Returns per-file counts (status, rows_read, rows_rejected,
+    logs applied files. Of records repeating a key inside a file, ``keep`` (``first`` or ``last``)
+    stays; with None such a file raises an error. Returns per-file counts (status, rows_read, rows_rejected,
     rows_inserted), materialised before the table changes.
     """
     run_id = new_run_id()
@@ -176,7 +194,7 @@ def ingest(
     _, files, records = _prepare(spark, landing, arrivals, log_path, None, scan_options)
     try:
         catalog = read_table(spark, table)
-        kept, rejected = split_per_batch(records, "file_name", keys)
+        kept, rejected = split_per_batch(records, "file_name", keys, keep)
         inserted = inserted_by_ingest(catalog, kept.drop("category"), "file_name", keys, null_safe).persist()
         counts = _materialise(spark, ingest_counts(files, rejected, inserted), run_id, "ingest-counts")
         if quarantine:
@@ -202,13 +220,14 @@ def update(
     quarantine: str | None = None,
     keys: Sequence[str] = DEFAULT_KEYS,
     null_safe: bool = False,
+    keep: str | None = "first",
     chunk_size: int | None = None,
     **scan_options,
 ) -> RunResult:
     """Upsert every file under ``landing`` into the existing table at ``table``.
 
     Fails when the table does not exist. With ``chunk_size``, each file is applied as
-    consecutive chunks of that many records, deduplicated per chunk. The new table is written
+    consecutive chunks of that many records, deduplicated per chunk by ``keep`` as in :func:`ingest`. The new table is written
     completely, then swapped in.
     """
     run_id = new_run_id()
@@ -219,10 +238,10 @@ def update(
     _, files, records = _prepare(spark, landing, arrivals, log_path, chunk_size, scan_options)
     try:
         catalog = read_table(spark, table)
-        kept, rejected = split_per_batch(records, "file_name", keys)
+        kept, rejected = split_per_batch(records, "file_name", keys, keep)
         kept = kept.drop("category").persist()
-        counts = _materialise(spark, update_counts(files, catalog, kept, rejected, "file_name", keys), run_id,
-                              "update-counts")
+        counts = _materialise(spark, update_counts(files, catalog, kept, rejected, "file_name", keys, null_safe=null_safe),
+                              run_id, "update-counts")
         if quarantine:
             quarantine_invalid(spark, files, quarantine)
         rej_path = write_rejects(rejected, rejects_root, run_id, per_chunk=bool(chunk_size))

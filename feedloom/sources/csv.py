@@ -128,7 +128,7 @@ def with_positions(raw: DataFrame, max_columns: int) -> DataFrame:
     return raw.select(
         *[F.col(f"_c{i}") for i in range(max_columns)],
         F.col("_metadata.file_path").alias("file_path"),
-        F.col("_metadata.file_name").alias("file_name"),
+        plain_name(F.col("_metadata.file_name")).alias("file_name"),
         F.col("_metadata.file_block_start").alias("_split"),
         F.col("_metadata.file_modification_time").alias("modified_at"),
         F.monotonically_increasing_id().alias("_id"),
@@ -144,6 +144,11 @@ def _bind(header: Column, values: Sequence[Column], name: str) -> Column:
     return expr
 
 
+def plain_name(name: Column) -> Column:
+    """A file name as it was given; Spark reports a blank in it as ``%20``."""
+    return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+
+
 def scan_feed(
     spark: SparkSession,
     paths: str | Sequence[str],
@@ -180,7 +185,7 @@ def scan_feed(
     read = scan.files.select(plain("file_path").alias("read"))
     blank = listed.join(read, plain("file_path") == F.col("read"), "left_anti").select(
         "file_path",
-        F.element_at(F.split("file_path", "/"), -1).alias("file_name"),
+        plain_name(F.element_at(F.split("file_path", "/"), -1)).alias("file_name"),
         F.lit(None).cast("timestamp").alias("modified_at"),
         F.array().cast("array<string>").alias("header"),
         F.lit(0).cast("long").alias("records"),

@@ -103,7 +103,7 @@ def merge_into(spark: SparkSession, source: DataFrame, url: str, target: str, ke
     Returns the staging table's name (already dropped when this returns normally).
     """
     staging = f"{target}_staging_{new_run_id()}"
-    write_jdbc(source, url, staging, mode="errorifexists", properties=properties, num_partitions=num_partitions)
+    write_jdbc(source, url, quote_ident(staging, quote), mode="errorifexists", properties=properties, num_partitions=num_partitions)
     drop = f"DROP TABLE {quote_ident(staging, quote)}"
     try:
         run_in_transaction(spark, url, [merge_sql(target, staging, keys, source.columns, quote), drop], properties)

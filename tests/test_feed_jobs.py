@@ -180,3 +180,38 @@ def test_corrected_file_loads(spark, scratch):
     _write(land, "a.csv", "name,sku,description\nX,s,y\n", 2_000)
     jobs.ingest(spark, land, table, rejects)
     assert spark.read.parquet(table).count() == 1
+
+
+def test_applied_files_are_not_parsed_again(spark, scratch):
+    land, table, rejects = (os.path.join(scratch, x) for x in ("in", "t", "rejects"))
+    os.makedirs(land)
+    _write(land, "first file.csv", PRODUCTS, 1_000)
+    jobs.ingest(spark, land, table, rejects)
+    _write(land, "second file.csv", "name,sku,description\nSaw,s9,new\n", 2_000)
+    scan, files = jobs.scan_landing(spark, land, applied_log=f"{table}_applied")
+    assert [r.file_name for r in scan.files.collect()] == [r.file_name for r in files.collect()] == ["second file.csv"]
+    scan.release()
+    jobs.ingest(spark, land, table, rejects)
+    assert spark.read.parquet(table).count() == 6
+
+
+def test_choice_of_the_record_that_stays(spark, scratch):
+    land, rejects = (os.path.join(scratch, x) for x in ("in", "rejects"))
+    os.makedirs(land)
+    _write(land, "products.csv", PRODUCTS, 1_000)
+    jobs.ingest(spark, land, os.path.join(scratch, "t"), rejects, keep="last")
+    kept = spark.read.parquet(os.path.join(scratch, "t"))
+    assert {r.description for r in kept.where("sku IN ('s1', 's4')").collect()} == {"second", "shared sku", "no name again"}
+    with pytest.raises(ValueError, match="2 times"):
+        jobs.ingest(spark, land, os.path.join(scratch, "u"), rejects, keep=None)
+
+
+def test_null_safe_update_counts_matches(spark, scratch):
+    land, table = (os.path.join(scratch, x) for x in ("up", "t"))
+    os.makedirs(land)
+    _write(land, "changes.csv", "name,sku,description\n,s4,changed\n,s5,new\n", 1_000)
+    create_table(spark.createDataFrame([("s4", None, "old")], "sku string, name string, description string"), table)
+    res = jobs.update(spark, land, table, os.path.join(scratch, "rejects"), null_safe=True)
+    row = res.counts.first()
+    assert (row.rows_inserted, row.rows_matched, row.rows_changed) == (1, 1, 1)
+    assert spark.read.parquet(table).count() == 2
