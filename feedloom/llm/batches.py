@@ -64,7 +64,10 @@ class WordTable:
         self.values: list = []
 
     def look_up(self, texts: Iterable[list]) -> list[np.ndarray]:
-        """For each list of words, the positions of these words in ``values``."""
+        """For each list of words, the positions of these words in ``values``.
+
+        Give the lists as a generator, so that the words of only one text are held at a time.
+        """
         if len(self.values) > self.limit:
             self._clear()
         number = self.numbers.__getitem__

@@ -140,11 +140,11 @@ def identify_language(text: Column, samples: dict[str, list[str]]) -> Column:
             _parsers.clear()
             _parsers[key] = CrossParser(samples)
         parser = _parsers[key]
-        table, bits = WordTable(_of_words(parser)), np.array(parser.bits)
+        table, bits = WordTable(_of_words(parser), limit=200_000), np.array(parser.bits)
 
         def work(texts):
             best, score = [], []
-            found = table.look_up([text.split() if text else [] for text in texts])
+            found = table.look_up(text.split() if text else [] for text in texts)
             values = np.array(table.values, np.int32).reshape(-1, 1 + len(languages))
             for own in found:
                 total = values[own].sum(axis=0, dtype=np.int64)

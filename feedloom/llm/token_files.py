@@ -11,7 +11,6 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Callable, Iterable, Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,12 +21,11 @@ from pyspark.sql import functions as F
 from feedloom.llm import token_coder
 
 FRAME_IDS = 1 << 22  # a frame is closed once it has this many ids
-_KNOWN_WORDS = 500_000  # a worker process starts afresh once it knows more
+_KNOWN_WORDS = 300_000  # a task starts afresh once it knows more
 _FRAME = "shard int, frame int, doc_ids array<long>, tokens array<int>, blocks array<binary>"
 _SIGNS = bytes(b for b in range(128) if not chr(b).isalnum() and b != ord("'"))
 
 
-@lru_cache(maxsize=1)  # a worker process keeps the words it knows for its next tasks
 def _encoder(tokenizer_file: str, drops_blanks: bool) -> Callable[[list[bytes]], list[np.ndarray]]:
     """A function from texts to arrays of token ids, without special tokens of its own."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already uses every core

@@ -74,7 +74,7 @@ def count_tokens(text: Column, vocabulary: dict[str, float]) -> Column:
         table = WordTable(lambda words: [counter.count(_BLANK + w.decode("utf-8", "replace")) for w in words])
 
         def work(texts):
-            found = table.look_up([text.split() if text else [] for text in texts])
+            found = table.look_up(text.split() if text else [] for text in texts)
             counts = np.array(table.values, np.int64)
             return {"tokens": [int(counts[own].sum()) for own in found]}
 
