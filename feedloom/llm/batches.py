@@ -16,6 +16,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+_ROWS = 2_000  # texts held as Python objects at a time
 _UPPER = bytes(range(65, 91))
 #: Bytes of `[^\x00-\x2F\x3A-\x60\x7B-\x7F]` after A-Z became a-z; every other byte becomes a blank.
 _WORD_BYTES = bytes(
@@ -31,8 +32,8 @@ def alphanumeric_words(text: bytes | None) -> list[bytes]:
 def text_function(returns: str, start: Callable[[], Callable[[list], dict]]) -> Callable[..., Column]:
     """A function of one column that returns a struct with the fields of ``returns`` (a DDL string).
 
-    ``start`` runs once per task and returns the function that does the work: it takes the values
-    of one batch as a list and returns a list or array for each field.
+    ``start`` runs once per task and returns the function that does the work: it takes some
+    values of a batch as a list and returns a list or array for each field.
     """
     from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -42,8 +43,12 @@ def text_function(returns: str, start: Callable[[], Callable[[list], dict]]) ->
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         work = start()
         for batch in batches:
-            out = work(batch.to_pylist())
-            yield pa.StructArray.from_arrays([pa.array(out[f.name], type=f.type) for f in fields], fields=list(fields))
+            parts = []
+            for i in range(0, max(1, len(batch)), _ROWS):
+                out = work(batch.slice(i, _ROWS).to_pylist())
+                columns = [pa.array(out[f.name], type=f.type) for f in fields]
+                parts.append(pa.StructArray.from_arrays(columns, fields=list(fields)))
+            yield pa.concat_arrays(parts)
 
     return run
 
