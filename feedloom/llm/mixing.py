@@ -69,13 +69,43 @@ def mix_sources(
 ) -> DataFrame:
     """How many words of each row of ``docs`` (``doc_id``, ``text``, ``source``) the mix takes.
 
+    Writes the pieces of :func:`schedule_pieces`, which has the same parameters, and sums them.
+
+    Returns ``doc_id``, ``text_hash``, ``size``, ``source_size``, ``target`` (of the source) and
+    ``taken``. Texts without words, NULL ones too, have size 0 and are never taken. Repeated rows
+    are taken each on their own.
+    """
+    spark = docs.sparkSession
+    where = fresh_dir(spark, "mix-pieces")
+    documents, pieces = schedule_pieces(docs, weights, total, most, block, part_rows)
+    pieces.write.parquet(where)
+    words = F.sum(F.col("last_word") - F.col("first_word") + 1)
+    taken = spark.read.parquet(where).groupBy("row").agg(words.alias("taken"))
+    return documents.join(taken, "row", "left").select(
+        "doc_id", "text_hash", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken")
+    )
+
+
+def schedule_pieces(
+    docs: DataFrame,
+    weights: tuple[float, ...] = (5, 2, 1),
+    total: float = 1.5,
+    most: float = 2.0,
+    block: int = 2048,
+    part_rows: int = 20_000,
+) -> tuple[DataFrame, DataFrame]:
+    """The mix itself: which words of which rows of ``docs`` follow each other.
+
     Sources are ordered by code point, NULL last, and given ``weights`` in turn. The mix holds
     ``total`` times all words; no source gives more than ``most`` times its own. ``block`` is the
     length of a block in words. Reruns take the same words: the shuffle is a hash of id and text.
+    The sources' names and totals pass through Spark's driver.
 
-    Returns ``doc_id``, ``text_hash``, ``size``, ``source_size``, ``target`` (of the source) and
-    ``taken``. Texts without words, NULL ones too, have size 0 and are never taken. Repeated rows
-    are taken each on their own. The sources' names and totals pass through Spark's driver.
+    Returns two tables, linked by ``row``. The first has one line per row of ``docs``: ``row``,
+    ``doc_id``, ``text_hash``, ``size``, ``source_size`` and ``target``. The second has the pieces:
+    ``slot``, ``place``, ``source``, ``row``, ``doc_id``, ``text_hash``, ``first_word`` and
+    ``last_word`` (from 0, both included). Sorted by ``slot`` and ``place``, the word of the slot
+    at which a piece begins, the pieces are the mix.
     """
     spark = docs.sparkSession
     where = fresh_dir(spark, "mix")
@@ -86,34 +116,38 @@ def mix_sources(
 
     sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("rows"))
     sources = sources.orderBy(F.col("source").asc_nulls_last()).collect()
-    if not sources:
-        return sized.select("doc_id", "text_hash", "size", F.lit(0).cast("long").alias("source_size"),
-                            F.lit(0.0).alias("target"), F.lit(0).cast("long").alias("taken"))
     targets = share_out([s["source_size"] for s in sources], weights, total, most)
     plan = spark.createDataFrame(
         [(i, s["source"], s["source_size"], t, int(t)) for i, (s, t) in enumerate(zip(sources, targets))],
         "source_no int, name string, source_size long, target double, words long",
     )
-    bits = max(1, math.ceil(math.log2(max(s["rows"] for s in sources) / part_rows + 1)))
+    bits = max(1, math.ceil(math.log2(max((s["rows"] for s in sources), default=0) / part_rows + 1)))
 
     # each document's place in the stream of its source
-    known = sized.join(plan, F.col("source").eqNullSafe(F.col("name"))).drop("name", "source")
+    known = sized.join(plan, F.col("source").eqNullSafe(F.col("name"))).drop("name")
     part = F.shiftrightunsigned(F.col("text_hash").bitwiseXOR(F.lit(-(1 << 63))), 64 - bits).alias("part")
     stream = _before(known.select("*", part), "part", ["text_hash", "row"], "size").where("size > 0")
     again = F.explode(F.sequence(F.lit(0), F.lit(math.ceil(most) - 1))).alias("turn")
     begins = (F.col("before") + F.col("turn") * F.col("source_size")).alias("begins")
-    pieces = stream.select("*", again).select("row", "source_no", "size", "words", begins).where("begins < words")
+    of_row = ["source", "row", "doc_id", "text_hash"]
+    pieces = stream.select("*", again).select(*of_row, "source_no", "size", "words", begins).where("begins < words")
     ends = F.least(F.col("begins") + F.col("size"), F.col("words"))
-    pieces = pieces.select("row", "source_no", "begins", ends.alias("ends"))
+    pieces = pieces.select(*of_row, "source_no", "begins", ends.alias("ends"))
     first, last = F.expr(f"begins div {block}"), F.expr(f"(ends - 1) div {block}")
     pieces = pieces.select("*", F.explode(F.sequence(first, last)).alias("rank"))
 
-    taken = pieces.join(_schedule(spark, [int(t) for t in targets], block), ["source_no", "rank"])
-    overlap = F.least("ends", (F.col("rank") + 1) * block) - F.greatest("begins", F.col("rank") * block)
-    taken = taken.groupBy("row").agg(F.sum(overlap).alias("taken"))
-    return known.join(taken, "row", "left").select(
-        "doc_id", "text_hash", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken")
+    # the slot of a block gives the block its place in the mix
+    pieces = pieces.join(_schedule(spark, [int(t) for t in targets], block), ["source_no", "rank"])
+    start = F.greatest("begins", F.col("rank") * block)
+    end = F.least("ends", (F.col("rank") + 1) * block)
+    pieces = pieces.select(
+        "slot",
+        (start - F.col("rank") * block).alias("place"),
+        *of_row,
+        (start - F.col("begins")).alias("first_word"),
+        (end - F.col("begins") - 1).alias("last_word"),
     )
+    return known.select("row", "doc_id", "text_hash", "size", "source_size", "target"), pieces
 
 
 def _schedule(spark, words: list[int], block: int) -> DataFrame:
@@ -129,7 +163,7 @@ def _schedule(spark, words: list[int], block: int) -> DataFrame:
     passed = F.size(F.filter(F.array(*map(F.lit, ends[:-1])), lambda end: end <= point)) if ends[:-1] else F.lit(0)
     slots = slots.select("slot", passed.alias("source_no"), F.expr("slot div 65536").alias("part"), F.lit(1).alias("one"))
     ranked = _before(slots, "part", ["slot"], "one")
-    wanted = F.array(*map(F.lit, need))
+    wanted = F.array(*map(F.lit, need or [0]))
     return ranked.where(F.col("before") < F.get(wanted, F.col("source_no"))).select(
         "slot", "source_no", F.col("before").alias("rank")
     )

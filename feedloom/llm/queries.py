@@ -116,6 +116,6 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
-    """Words that a mix of 150% of the corpus takes from every document, by source weights 5, 2, 1."""
+    """Write a mix of 150% of the corpus by source weights 5, 2, 1; report the words taken from every document."""
     mixed = mixing.mix_sources(_table(spark, root, "documents"), weights=(5, 2, 1), total=1.5, most=2.0)
     return mixed.drop("text_hash")

@@ -156,6 +156,25 @@ def test_mix_reaches_its_targets(spark, odd_docs, no_docs):
     assert mixing.mix_sources(odd_docs).count() == 9 and mixing.mix_sources(no_docs).count() == 0
 
 
+def test_mix_interleaves_its_sources(spark):
+    docs = spark.createDataFrame(
+        [(i, "w " * (1 + i * 7 % 90), "abc"[min(i % 7, 2)]) for i in range(900)], "doc_id long, text string, source string")
+    documents, pieces = mixing.schedule_pieces(docs, block=50, part_rows=40)
+    size = {r.doc_id: r.size for r in documents.collect()}
+    pieces = pieces.orderBy("slot", "place").collect()
+    words = {}  # of the pieces of each slot, without gaps or overlaps
+    for p in pieces:
+        assert p.place == words.get(p.slot, 0) and 0 <= p.first_word <= p.last_word < size[p.doc_id]
+        words[p.slot] = p.place + p.last_word - p.first_word + 1
+    assert sum(n < 50 for n in words.values()) <= 3 and max(words.values()) == 50
+    slots = sorted({(p.slot, p.source) for p in pieces})
+    assert len(slots) == len(words)
+    for source in "abc":
+        share = sum(s == source for _, s in slots) / len(slots)
+        for i in range(0, len(slots) // 2, 40):  # every stretch has the sources near their shares
+            assert abs(sum(s == source for _, s in slots[i : i + 40]) - 40 * share) <= 4
+
+
 def test_shares_stop_at_the_limit():
     assert mixing.share_out([100, 100, 100], (5, 2, 1), 1.5, 2) == pytest.approx([200, 500 / 3, 250 / 3])
 
