@@ -18,8 +18,13 @@ from feedloom.session import fresh_dir
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a recognisable language: NULL, empty or without a letter."""
+    """Drop documents without a recognisable language: NULL, empty or without a letter.
+
+    If no document has a language to learn from, every text with a letter stays.
+    """
     samples = language_parse.learn_samples(docs, F.lit(True))
+    if not samples:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     language = language_parse.identify_language(F.col("text"), samples)["lang_pred"]
     return docs.where(language != language_parse.UNDETERMINED)
 
