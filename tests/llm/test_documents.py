@@ -117,6 +117,29 @@ def test_licence_notices(spark, odd_docs):
     assert license_scan.scan_licenses(odd_docs).count() == 9
 
 
+@pytest.mark.parametrize(("text", "labels"), [
+    ("This work is licensed under a Creative Commons Attribution 4.0 International License.", ["cc-by-4.0"]),
+    ("Licensed under a Creative Commons Attribution-NonCommercial 4.0 International License", ["cc-by-nc-4.0"]),
+    ("under the Creative Commons Attribution-Non-Commercial-ShareAlike 3.0 Unported License", ["cc-by-nc-sa-3.0"]),
+    ("Photo: CC BY-SA 4.0", ["cc-by-sa-4.0"]),
+    ("This work is licensed under the GNU General Public License, version 2.", ["gpl-2.0"]),
+    ("This work is licensed under the GNU General Public License, version 3.", ["gpl-3.0"]),
+    ("This work is licensed under the GNU General Public License.", ["gpl"]),
+    ("you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by "
+     "the Free Software Foundation; either version 2.1 of the License, or any later version", ["lgpl-2.1"]),
+    ("GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007", ["agpl-3.0"]),
+    ("Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+     "granted, provided that the above copyright notice appears in all copies", ["isc"]),
+    ("Released under the BSD License.", ["bsd"]),
+    ("Released under the Foo License.", []),
+    ("Licensed under the MIT License or the Apache License, Version 2.0", ["apache-2.0", "mit"]),
+    ("SPDX-License-Identifier: GPL-2.0-or-later", ["gpl-2.0"]),
+])
+def test_related_licences_are_told_apart(text, labels):
+    scanner = license_scan.LicenseScanner(license_scan.PHRASES, license_scan.TEMPLATES, 3, 8, 0.6)
+    assert [span[0] for span in scanner.scan(f"Some words before. {text} And more words after.".encode())[2]] == labels
+
+
 def test_languages(odd_docs, no_docs):
     learnt = language_parse.learn_samples(odd_docs, F.lit(True), documents=10**6)
     found = odd_docs.select("doc_id", language_parse.identify_language(F.col("text"), learnt).alias("f")).collect()
