@@ -32,13 +32,13 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each near-duplicate group.
 
-    Of rows that repeat id and text, one stays.
+    Of rows that repeat id and text, one stays. Groups stay apart if their ids are NULL or shared.
     """
     where = fresh_dir(spark, "fingerprints")
     text_hash = F.xxhash64("doc_id", "text")
     docs.select("doc_id", text_hash.alias("_row"), simhash.simhash(F.col("text"), 4).alias("fingerprint")).write.parquet(where)
     grouped = simhash.name_groups(spark.read.parquet(where), distance=4)
-    first = grouped.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy("component_id")
+    first = grouped.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy("root")
     first = first.agg(F.min("_row").alias("_row"), F.count("*").alias("rows"))
     first.write.parquet(f"{where}-kept")
     first = spark.read.parquet(f"{where}-kept")

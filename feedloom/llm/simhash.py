@@ -171,9 +171,12 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4) -> Dat
 
 
 def name_groups(prints: DataFrame, distance: int = 4) -> DataFrame:
-    """Add ``component_id`` to rows with ``doc_id`` and ``fingerprint`` (a long)."""
+    """Add ``component_id`` and ``root`` to rows with ``doc_id`` and ``fingerprint`` (a long).
+
+    ``root``, the smallest fingerprint of the group, tells groups apart whatever their ids are.
+    """
     smallest = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("smallest"))
     roots = smallest.join(group_fingerprints(prints, distance), "fingerprint", "left")
     roots = roots.select("fingerprint", "smallest", F.coalesce("root", "fingerprint").alias("root"))
     names = roots.groupBy("root").agg(F.min("smallest").alias("component_id"))
-    return prints.join(roots.join(names, "root").select("fingerprint", "component_id"), "fingerprint")
+    return prints.join(roots.join(names, "root").select("fingerprint", "component_id", "root"), "fingerprint")

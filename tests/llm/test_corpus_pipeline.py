@@ -7,3 +7,11 @@ def test_unlabelled_texts_pass_the_language_stage(spark, odd_docs):
     unlabelled = odd_docs.selectExpr("doc_id", "text", "source", "CAST(NULL AS STRING) AS lang")
     kept = corpus_pipeline.keep_known_languages(spark, unlabelled, "")
     assert sorted(str(r.doc_id) for r in kept.collect()) == ["1", "2", "6", "6", "7", "None"]
+
+
+def test_groups_with_null_or_shared_ids_keep_a_text_each(spark):
+    texts = ["a red fox ran over the hill", "my blue boat lies at the old pier", "we bake bread each morning at six"]
+    rows = [(i, text) for i in (None, 5) for text in texts[:2]] + [(None, texts[2])] * 2
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert sorted((r.text, r.doc_id) for r in kept) == [(texts[0], 5), (texts[1], 5), (texts[2], None)]
