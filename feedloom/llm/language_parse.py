@@ -14,6 +14,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
+from zlib import crc32
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -24,6 +25,7 @@ from feedloom.llm.suffix_automaton import SuffixAutomaton
 
 UNDETERMINED = "und"
 _LETTERS = re.compile(r"[^\W\d_]+")
+_SPOTS = 1_000_000_000  # a text's hash puts it on one of them
 _LONGEST = 48  # longer runs of letters are parsed in pieces of this length
 
 
@@ -91,28 +93,41 @@ def _of_words(parser: CrossParser):
     return compute
 
 
+def _stretches(longest: int, parts: int = 4) -> Column:
+    """The whole ``text``, or if it is too long, a stretch of each quarter at a place given by ``hash``."""
+    size = longest // parts
+    quarter = F.floor(F.length("text") / parts)
+    begin = F.pmod("hash", quarter - size + 1)
+    cut = [F.col("text").substr((begin + i * quarter + 1).cast("int"), F.lit(size)) for i in range(parts)]
+    return F.when(F.length("text") <= longest, F.col("text")).otherwise(F.concat_ws(" ", *cut))
+
+
 def learn_samples(
     docs: DataFrame, learn: Column, documents: int = 300, characters: int = 20_000, longest: int = 20_000
 ) -> dict[str, list[str]]:
     """Sample words per value of ``lang``, from the rows where ``learn`` holds.
 
-    The sample is bounded: about ``documents`` texts per language, chosen by a hash of the text
-    and read up to ``longest`` characters each. The words of these texts are taken by falling
-    frequency until they hold ``characters`` characters, the same for all languages.
+    The sample is bounded: about ``documents`` different texts per language, at least one, chosen
+    by a hash of the text. Of a text longer than ``longest`` characters, as many are read, in
+    stretches from all over it. The words of these texts are taken by falling frequency until they
+    hold ``characters`` characters, the same for all languages; a hash orders equally frequent ones.
     """
-    known = docs.where(learn & F.col("lang").isNotNull() & F.col("text").isNotNull())
-    sizes = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
+    known = docs.where(learn & F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    known = known.select("lang", "text", F.xxhash64("text").alias("hash"))
+    spot = F.pmod("hash", F.lit(_SPOTS))
+    sizes = known.groupBy("lang").agg(F.approx_count_distinct("hash").alias("texts"), F.min(spot).alias("first")).collect()
     if not sizes:
         return {}
-    part = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, documents / n)])[F.col("lang")]
-    chosen = known.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < part * 1_000_000)
-    counts: dict[str, Counter] = {lang: Counter() for lang in sizes}
-    for row in chosen.select("lang", F.substring("text", 1, longest).alias("text")).toLocalIterator():
+    last = {r["lang"]: max(r["first"], int(documents / r["texts"] * _SPOTS)) for r in sizes}
+    chosen = known.where(spot <= F.create_map(*[F.lit(x) for pair in last.items() for x in pair])[F.col("lang")])
+    chosen = chosen.select("lang", _stretches(longest).alias("text")).distinct()
+    counts: dict[str, Counter] = {lang: Counter() for lang in last}
+    for row in chosen.toLocalIterator():
         counts[row["lang"]].update(_pieces(row["text"]))
     samples = {}
     for lang, words in counts.items():
         room, taken = characters, []
-        for word, _ in sorted(words.items(), key=lambda x: (-x[1], x[0])):
+        for word, _ in sorted(words.items(), key=lambda x: (-x[1], crc32(x[0].encode()), x[0])):
             if room < len(word):
                 break
             taken.append(word)

@@ -150,6 +150,17 @@ def test_languages(odd_docs, no_docs):
     assert [r[0] for r in nothing] == ["und"]
 
 
+def test_language_samples_come_from_all_texts_and_places(spark):
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    copies = [(f"copy {x}", x) for x in ("xa", "xb", "xc", "xd", "xe") for _ in range(200)]  # one text per language
+    pairs = " ".join(x + y for x in letters for y in letters)
+    docs = spark.createDataFrame([*copies, ("long", "alpha " * 5000 + "omega " * 5000), ("pairs", pairs)], "lang string, text string")
+    learnt = language_parse.learn_samples(docs, F.lit(True), documents=1, characters=400)
+    assert learnt["copy xa"] == [" xa "] and len(learnt) == 7
+    assert {" alpha ", " omega "} <= set(learnt["long"])
+    assert len({word[1] for word in learnt["pairs"]}) > 13
+
+
 def test_phrase_counts_equal_a_greedy_parse():
     samples = {"x": [" abab ", " bca "], "y": [" ccc "]}
     parser = language_parse.CrossParser(samples)
