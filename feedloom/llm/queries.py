@@ -16,6 +16,7 @@ from feedloom.llm import (
     digest_index,
     language_parse,
     license_scan,
+    merkle,
     mixing,
     phrase_index,
     quality_model,
@@ -119,3 +120,20 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """Write a mix of 150% of the corpus by source weights 5, 2, 1; report the words taken from every document."""
     mixed = mixing.mix_sources(_table(spark, root, "documents"), weights=(5, 2, 1), total=1.5, most=2.0)
     return mixed.drop("text_hash")
+
+
+def document_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """Merkle tree of all documents by language, and a check of a copy in which some rows were changed.
+
+    In every seventh document, by a checksum of its id, the copy has one character more in
+    ``n_chars``. The proofs of these must lead to another root.
+    """
+    doc_id, text, n_chars = F.col("doc_id"), F.col("text"), F.col("n_chars")
+    leaf = merkle.row_digest(doc_id, F.col("source"), F.col("lang"), n_chars, text)
+    other = merkle.row_digest(doc_id, F.col("source"), F.col("lang"), n_chars + 1, text)
+    changed = n_chars.isNotNull() & (F.crc32(doc_id.cast("string")) % 7 == 0)
+    leaves = _table(spark, root, "documents").select("doc_id", "lang", leaf.alias("leaf"), F.when(changed, other).alias("other"))
+    proved = merkle.prove_rows(leaves, "lang", "doc_id", "leaf")
+    folded = merkle.fold(F.coalesce("other", "leaf"), F.col("path")).alias("folded_root")
+    proved = proved.select("doc_id", "leaf", "subroot", "root", F.sha2(merkle.siblings(F.col("path")), 256).alias("proof_sha256"), folded)
+    return proved.withColumn("verified", F.col("folded_root") == F.col("root"))
