@@ -24,6 +24,7 @@ from feedloom.llm import (
     token_files,
     unigram_counts,
     url_filter,
+    whitening,
 )
 from feedloom.session import fresh_dir
 
@@ -137,3 +138,24 @@ def document_manifest(spark: SparkSession, root: str) -> DataFrame:
     folded = merkle.fold(F.coalesce("other", "leaf"), F.col("path")).alias("folded_root")
     proved = proved.select("doc_id", "leaf", "subroot", "root", F.sha2(merkle.siblings(F.col("path")), 256).alias("proof_sha256"), folded)
     return proved.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """All embeddings on the 32 strongest components of their covariance, a row for each component."""
+    vectors = _table(spark, root, "embeddings").where(whitening.finite(F.col("embedding")))
+    vectors = vectors.select("vec_id", whitening.fixed_point(F.col("embedding"), 64, 1_000_000).alias("x"))
+    model = whitening.fit_whitening(vectors, "x", most=32)
+    if model is None or not len(model.variances):
+        return spark.createDataFrame([], "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double")
+    error = whitening.identity_error(vectors, "x", model)
+    found = vectors.select("vec_id", whitening.whiten(F.col("x"), model).alias("found"))
+    found = found.select("vec_id", "found.deviation", F.posexplode("found.whitened").alias("place", "whitened"))
+    return found.select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(model.n).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(F.array(*map(F.lit, model.explained)), F.col("place")).alias("explained"),
+        F.lit(error).alias("identity_error"),
+    )
