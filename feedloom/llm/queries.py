@@ -18,6 +18,7 @@ from feedloom.llm import (
     license_scan,
     merkle,
     mixing,
+    packing,
     phrase_index,
     quality_model,
     simhash,
@@ -159,3 +160,14 @@ def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
         F.get(F.array(*map(F.lit, model.explained)), F.col("place")).alias("explained"),
         F.lit(error).alias("identity_error"),
     )
+
+
+def packed_documents(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
+    """All documents in sequences of 4096 tokens, with the place and checksum of every piece.
+
+    ``tokenizers`` is the folder with ``word_bpe_49k.json``, by default ``$TOKENIZER_DIR``.
+    """
+    file = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    pieces = packing.pack_documents(_table(spark, root, "documents"), file, window=4096, end_id=2)
+    length = F.expr("octet_length(ids) div 4").alias("length")
+    return pieces.select("doc_id", "start", length, F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")

@@ -26,7 +26,7 @@ _FRAME = "shard int, frame int, doc_ids array<long>, tokens array<int>, blocks a
 _SIGNS = bytes(b for b in range(128) if not chr(b).isalnum() and b != ord("'"))
 
 
-def _encoder(tokenizer_file: str, drops_blanks: bool) -> Callable[[list[bytes]], list[np.ndarray]]:
+def text_encoder(tokenizer_file: str, drops_blanks: bool) -> Callable[[list[bytes]], list[np.ndarray]]:
     """A function from texts to arrays of token ids, without special tokens of its own."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already uses every core
     from tokenizers import Tokenizer
@@ -86,7 +86,7 @@ def write_tokens(
     fields = to_arrow_schema(StructType.fromDDL(_FRAME))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = _encoder(tokenizer_file, drops_blanks)
+        encode = text_encoder(tokenizer_file, drops_blanks)
         shard, frame, ids, held, size = TaskContext.get().partitionId(), 0, [], [], 0
 
         def close() -> pa.RecordBatch:
