@@ -14,6 +14,7 @@ a window, then the rest. The place of a piece on this line gives its sequence.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,14 @@ _PARTS = 4  # windows of full size down to an eighth
 _GRID = 1 << 19  # the square of a window's size over this is the step of the grid
 
 
+_KNOWN_WORDS = 800_000  # words that a Python worker remembers from one task to the next, in about 200 MB
+
+
+@lru_cache(1)
+def _encoder(tokenizer_file: str):
+    return text_encoder(tokenizer_file, drops_blanks=True, most_known=_KNOWN_WORDS)
+
+
 def combinations(counts: np.ndarray, window: int) -> np.ndarray:
     """Rows of up to three lengths (0: none) that fill a window or a part of it exactly."""
     there, found = counts > 0, []
@@ -126,7 +135,7 @@ def write_chunks(docs: DataFrame, path: str, tokenizer_file: str, window: int, e
     fields = pa.schema([("doc_id", pa.int64()), ("doc_tokens", pa.int64()), ("start", pa.int64()), ("ids", pa.binary())])
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = text_encoder(tokenizer_file, drops_blanks=True)
+        encode = _encoder(tokenizer_file)
         for batch in batches:
             doc_ids, texts = batch.column(0).to_pylist(), batch.column(1).to_pylist()
             for i in range(0, len(texts), 500):

@@ -26,8 +26,11 @@ _FRAME = "shard int, frame int, doc_ids array<long>, tokens array<int>, blocks a
 _SIGNS = bytes(b for b in range(128) if not chr(b).isalnum() and b != ord("'"))
 
 
-def text_encoder(tokenizer_file: str, drops_blanks: bool) -> Callable[[list[bytes]], list[np.ndarray]]:
-    """A function from texts to arrays of token ids, without special tokens of its own."""
+def text_encoder(tokenizer_file: str, drops_blanks: bool, most_known: int = _KNOWN_WORDS) -> Callable[[list[bytes]], list[np.ndarray]]:
+    """A function from texts to arrays of token ids, without special tokens of its own.
+
+    It remembers up to about ``most_known`` words.
+    """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already uses every core
     from tokenizers import Tokenizer
 
@@ -40,6 +43,7 @@ def text_encoder(tokenizer_file: str, drops_blanks: bool) -> Callable[[list[byte
         return lambda texts: ids([t.decode("utf-8", "replace") for t in texts])
 
     known: dict[bytes, bytes] = {b"": b""}
+    ignores_case = "Lowercase" in repr(tokenizer.normalizer)
     mark = np.array(tokenizer.encode("\x01", add_special_tokens=False).ids, np.uint32)
 
     def learn(words: list[bytes]) -> None:
@@ -53,8 +57,9 @@ def text_encoder(tokenizer_file: str, drops_blanks: bool) -> Callable[[list[byte
             known.update(zip(words, [x.tobytes() for x in ids([w.decode("utf-8", "replace") for w in words])]))
 
     def texts_to_ids(texts: list[bytes]) -> list[np.ndarray]:
-        split = [text.split() for text in texts]
-        if len(known) > _KNOWN_WORDS:
+        # the tokenizer ignores case, but for the names of special tokens
+        split = [(text.lower() if ignores_case and b"<|" not in text else text).split() for text in texts]
+        if len(known) > most_known:
             known.clear()
             known[b""] = b""
         new = set().union(*split).difference(known)
