@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from feedloom.functions.time import seconds_between
 from feedloom.operators import heartbeats as hb
 from feedloom.operators import task_events as te
+from feedloom.operators import task_load, worker_sessions
 
 
 def task_log(spark: SparkSession, root: str) -> DataFrame:
@@ -136,3 +137,13 @@ def processed_rate_from_counters(spark: SparkSession, root: str) -> DataFrame:
 def scraped_counter_rate(spark: SparkSession, root: str) -> DataFrame:
     """Per-state rates as the dashboard's metric store computes them from 5-second scrapes."""
     return te.scraped_counter_rate(events(spark, root, "ts", "name", "state"))
+
+
+def task_queue_backlog(spark: SparkSession, root: str) -> DataFrame:
+    """Per 5-minute window, the most task attempts waiting and the most running at any one moment."""
+    return task_load.queue_backlog(events(spark, root, "task_id", "ts", "state", "retries"))
+
+
+def worker_session_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """Task attempts per worker session, by how they ended."""
+    return worker_sessions.session_outcomes(beats(spark, root), events(spark, root, "task_id", "ts", "worker", "state", "retries"))

@@ -77,6 +77,12 @@ def rename_path(spark: SparkSession, src: str, dst: str) -> None:
         raise OSError(f"could not rename {src} to {dst}")
 
 
+def make_path(spark: SparkSession, path: str) -> None:
+    """Create a folder, and those above it, unless it exists."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(hpath)
+
+
 def names_beside(spark: SparkSession, path: str) -> list[str]:
     """Names in the folder that holds ``path``, the latest changed first."""
     jvm = spark.sparkContext._jvm
@@ -102,6 +108,7 @@ __all__ = [
     "fresh_dir",
     "path_exists",
     "rename_path",
+    "make_path",
     "names_beside",
     "local_path",
 ]
