@@ -16,16 +16,14 @@ Two stages, each with its own checkpoint:
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from feedloom.functions.time import seconds_between
-from feedloom.operators.task_events import BUCKET_BOUNDS, WINDOW_SECONDS, dedup_events
+from feedloom.operators.task_events import BUCKET_BOUNDS, OUTCOME_STATES, WINDOW_SECONDS, dedup_events
 from feedloom.session import path_exists
 
 EVENT_COLUMNS = ("event_id", "task_id", "ts", "received_at", "name", "worker", "state", "runtime_s", "latency_s",
@@ -175,61 +173,40 @@ def start_failure_counts(deduped: DataFrame, changelog: str, checkpoint: str, *,
     return _changelog_sink(agg, changelog, checkpoint, "update", available_now)
 
 
-LIFECYCLE_SCHEMA = ("task_id string, name string, outcome string, finished_at timestamp, attempts int, "
-                    "first_received timestamp")
-LIFECYCLE_STATE = ("name string, outcome string, finished_at timestamp, outcome_id long, max_retries int, "
-                   "first_received timestamp")
-
-
-def _lifecycle(grace_ms: int):
-    def fn(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        pdf = pd.concat(list(batches), ignore_index=True)
-        if state.exists:
-            name, outcome, fin, oid, max_retries, first_rec = state.get
-        else:
-            name = outcome = fin = oid = max_retries = first_rec = None
-        ends = pdf[pdf["state"].isin(["SUCCESS", "FAILURE", "REVOKED"])]
-        if len(ends):
-            last = ends.sort_values(["ts", "event_id"]).iloc[-1]
-            if fin is None or (pd.Timestamp(last["ts"]), int(last["event_id"])) > (pd.Timestamp(fin), int(oid)):
-                name, outcome, fin, oid = last["name"], last["state"], last["ts"], int(last["event_id"])
-        r = int(pdf["retries"].max())
-        max_retries = r if max_retries is None else max(int(max_retries), r)
-        rec = pdf.loc[pdf["state"] == "RECEIVED", "ts"]
-        if len(rec):
-            m = rec.min()
-            first_rec = m if first_rec is None or pd.Timestamp(m) < pd.Timestamp(first_rec) else first_rec
-        state.update((name, outcome, fin, oid, max_retries, first_rec))
-        if outcome is not None:
-            state.setTimeoutTimestamp(int(pd.Timestamp(fin).value // 1_000_000 + grace_ms))
-            yield pd.DataFrame([{
-                "task_id": key[0], "name": name, "outcome": outcome, "finished_at": fin,
-                "attempts": max_retries + 1, "first_received": first_rec,
-            }])
-        else:
-            state.setTimeoutTimestamp(int(pdf["ts"].max().value // 1_000_000 + grace_ms * 24))
-
-    return fn
-
-
-def start_task_lifecycle(deduped: DataFrame, changelog: str, checkpoint: str, *, grace: str = "12 hours",
+def start_task_lifecycle(deduped: DataFrame, summaries: str, checkpoint: str, *,
                          available_now: bool = True) -> StreamingQuery:
-    """Emit a task's summary row when its outcome arrives (again if later events change it).
+    """Summarise the tasks of every micro-batch in the table ``summaries``.
 
-    Per-task state lives until ``grace`` of event time after the outcome (or a day-long multiple
-    of it without one) and is then released.
+    Summaries of one task can be merged in any order, so no state is kept in memory and no watermark
+    drops an event, however late it comes. :func:`task_lifecycles` reads the tasks with an outcome; a task
+    is there as soon as the batch with its outcome is written. A replayed batch replaces its own summaries.
     """
-    grace_ms = int(pd.Timedelta(grace).total_seconds() * 1000)
-    out = (
-        deduped.withWatermark("ts", grace)
-        .groupBy("task_id")
-        .applyInPandasWithState(_lifecycle(grace_ms), LIFECYCLE_SCHEMA, LIFECYCLE_STATE, "update",
-                                GroupStateTimeout.EventTimeTimeout)
+    ended = F.col("state").isin(*OUTCOME_STATES)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.groupBy("task_id").agg(
+            F.max(F.when(ended, F.struct("ts", "event_id", "state", "name"))).alias("outcome"),
+            F.max("retries").alias("retries"),
+            F.min(F.when(F.col("state") == "RECEIVED", F.col("ts"))).alias("first_received"),
+        ).write.mode("overwrite").parquet(f"{summaries}/b={batch_id}")
+
+    w = deduped.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="30 seconds")
+    return w.start()
+
+
+def task_lifecycles(spark: SparkSession, summaries: str) -> DataFrame:
+    """One row per task with an outcome: the last one, its time, the attempts and when the task was first received."""
+    tasks = spark.read.parquet(summaries).groupBy("task_id").agg(
+        F.max("outcome").alias("last"), F.max("retries").alias("retries"), F.min("first_received").alias("first_received"))
+    return tasks.where("last IS NOT NULL").select(
+        "task_id",
+        F.col("last.name").alias("name"),
+        F.col("last.state").alias("outcome"),
+        F.col("last.ts").alias("finished_at"),
+        (F.col("retries") + 1).cast("int").alias("attempts"),
+        "first_received",
     )
-    return _changelog_sink(out, changelog, checkpoint, "update", available_now)
 
 
 __all__ = [
@@ -242,5 +219,6 @@ __all__ = [
     "explode_buckets",
     "start_failure_counts",
     "start_task_lifecycle",
+    "task_lifecycles",
     "latest_rows",
 ]
