@@ -58,13 +58,16 @@ def classify_files(files: DataFrame, required: Sequence[str] = REQUIRED_COLUMNS)
 
 def prepare_records(records: DataFrame, files: DataFrame, file_col: str = "file_name",
                     columns: Sequence[str] = ("name", "sku", "description"),
-                    chunk_size: int | None = None, tokens: Sequence[str] = NULL_TOKENS) -> DataFrame:
+                    chunk_size: int | None = None, tokens: Sequence[str] = NULL_TOKENS,
+                    optional: Sequence[str] = ()) -> DataFrame:
     """Records of valid files with null markers as NULL and the feed order attached.
 
     ``files`` needs ``file_col``, ``arrived_at`` and ``status``. Adds ``arrived_at`` and ``chunk``
-    (position block of ``chunk_size`` records, 0 when files are not chunked).
+    (position block of ``chunk_size`` records, 0 when files are not chunked), and for each column in
+    ``optional`` whether the file has it, as ``has_<column>``.
     """
-    ok = files.where(F.col("status") != "invalid").select(file_col, "arrived_at")
+    has = [F.array_contains("header", c).alias(f"has_{c}") for c in optional]
+    ok = files.where(F.col("status") != "invalid").select(file_col, "arrived_at", *has)
     chunk = F.lit(0).cast("long") if not chunk_size else F.floor((F.col("row_no") - 1) / F.lit(chunk_size)).cast("long")
     return records.join(ok, file_col).select(
         file_col,
@@ -72,6 +75,7 @@ def prepare_records(records: DataFrame, files: DataFrame, file_col: str = "file_
         chunk.alias("chunk"),
         "row_no",
         *[null_token_to_null(F.col(c), tokens).alias(c) for c in columns],
+        *[f"has_{c}" for c in optional],
     )
 
 
@@ -202,6 +206,50 @@ def update_counts(files: DataFrame, catalog: DataFrame, kept: DataFrame, rejecte
     )
 
 
+def fold_columns(catalog: DataFrame, kept: DataFrame, keys: Sequence[str], columns: Sequence[str],
+                 file_col: str = "file_name") -> DataFrame:
+    """The catalog after upserts by files that may lack some of ``columns``.
+
+    Each column takes the value of the last file that has it (``has_<column>``), even NULL. A new key has
+    NULL in columns that no file gave it. ``kept`` has complete keys, once in a file.
+    """
+    def last(c: str) -> Column:
+        return F.max(F.when(F.col(f"has_{c}"), F.struct(*batch_order(file_col), c))).alias(f"_new_{c}")
+
+    folded = kept.groupBy(*keys).agg(*[last(c) for c in columns])
+    merged = catalog.join(folded, list(keys), "full")
+    values = {c: F.when(F.col(f"_new_{c}").isNotNull(), F.col(f"_new_{c}.{c}")).otherwise(F.col(c)).alias(c) for c in columns}
+    return merged.select(*[values.get(c, c) for c in catalog.columns])
+
+
+def fold_counts(files: DataFrame, catalog: DataFrame, kept: DataFrame, rejected: DataFrame, keys: Sequence[str],
+                columns: Sequence[str], file_col: str = "file_name") -> DataFrame:
+    """Per file what :func:`fold_columns` does, as in :func:`update_counts`.
+
+    A record changes something if one of its file's columns differs from what the key had before.
+    """
+    stored = catalog.groupBy(*keys).agg(F.first(F.struct(*columns)).alias("_stored"))
+    seen = kept.join(stored, list(keys), "left")
+    earlier = Window.partitionBy(*keys).orderBy(*batch_order(file_col)).rowsBetween(Window.unboundedPreceding, -1)
+    changed = F.lit(False)
+    for c in columns:
+        before = F.last(F.when(F.col(f"has_{c}"), F.struct(c)), ignorenulls=True).over(earlier)
+        value = F.when(before.isNotNull(), before[c]).otherwise(F.col(f"_stored.{c}"))
+        changed = changed | (F.col(f"has_{c}") & ~value.eqNullSafe(F.col(c)))
+    matched = F.col("_stored").isNotNull() | (F.count("*").over(earlier) > 0)
+    records = seen.select(file_col, matched.alias("_matched"), (matched & changed).alias("_changed"))
+    done = records.groupBy(file_col).agg(
+        F.count_if(~F.col("_matched")).alias("rows_inserted"),
+        F.count_if("_matched").alias("rows_matched"),
+        F.count_if("_changed").alias("rows_changed"),
+    )
+    out = rejected.groupBy(file_col).agg(F.count("*").alias("rows_rejected"))
+    status = F.when(F.col("status") == "ok", "loaded").otherwise(F.col("status")).alias("status")
+    counts = [F.coalesce(c, F.lit(0)).alias(c) for c in ("rows_rejected", "rows_inserted", "rows_matched", "rows_changed")]
+    return files.join(out, file_col, "left").join(done, file_col, "left").select(
+        file_col, status, F.col("records").alias("rows_read"), *counts)
+
+
 def quality_report(records: DataFrame, file_col: str = "file_name") -> DataFrame:
     """Per file with records: counts of records, NULL fields, repeated keys and exact repeats.
 

@@ -26,12 +26,17 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from feedloom.operators.aggregates import count_by, resolve_columns
 from feedloom.operators.dedup import DEFAULT_KEYS, split_first
 from feedloom.operators.feeds import (
+    REQUIRED_COLUMNS,
+    any_null,
     apply_updates,
     classify_files,
+    fold_columns,
+    fold_counts,
     ingest_counts,
     inserted_by_ingest,
     prepare_records,
@@ -41,16 +46,18 @@ from feedloom.operators.feeds import (
 )
 from feedloom.functions.nulls import null_token_to_null
 from feedloom.functions.text import file_stem
-from feedloom.session import path_exists
+from feedloom.session import names_beside, path_exists
 from feedloom.sources.csv import FEED_COLUMNS, FeedScan, scan_feed
 from feedloom.sources.tables import (
     CATALOG_SCHEMA,
     append_table,
     create_table,
+    create_table_by,
     ensure_table,
     new_run_id,
     read_table,
     move_in,
+    move_in_by,
     replace_table,
     settle_table,
     swap_in,
@@ -68,7 +75,8 @@ class RunResult:
 
 
 def scan_landing(spark: SparkSession, landing: str | Sequence[str], arrivals: DataFrame | None = None,
-                 applied_log: str | None = None, **scan_options) -> tuple[FeedScan, DataFrame]:
+                 applied_log: str | None = None, columns: Sequence[str] = FEED_COLUMNS,
+                 required: Sequence[str] = REQUIRED_COLUMNS, **scan_options) -> tuple[FeedScan, DataFrame]:
     """Scan the landing folder; return the scan and its classified files with arrival times.
 
     Files listed in ``applied_log`` are left out of the file table, so their records are
@@ -76,7 +84,7 @@ def scan_landing(spark: SparkSession, landing: str | Sequence[str], arrivals: Da
     """
     if applied_log is not None and path_exists(spark, applied_log):
         landing = _not_applied(spark, landing, applied_log)
-    scan = scan_feed(spark, landing, FEED_COLUMNS, **scan_options)
+    scan = scan_feed(spark, landing, columns, **scan_options)
     files = scan.files
     if twice := files.groupBy("file_name").count().where("count > 1").first():
         raise ValueError(f"{twice['count']} files are named {twice['file_name']}; files are told apart by name")
@@ -87,7 +95,7 @@ def scan_landing(spark: SparkSession, landing: str | Sequence[str], arrivals: Da
     if applied_log is not None and path_exists(spark, applied_log):
         done = spark.read.parquet(applied_log).select("file_name")
         files = files.join(done, "file_name", "left_anti")
-    return scan, classify_files(files)
+    return scan, classify_files(files, required)
 
 
 def _not_applied(spark: SparkSession, landing: str | Sequence[str], applied_log: str) -> str | Sequence[str]:
@@ -153,20 +161,36 @@ def write_rejects(rejected: DataFrame, rejects_root: str, run_id: str, per_chunk
     return path
 
 
-def _prepare(spark, landing, arrivals, applied_log, chunk_size, scan_options):
+def _prepare(spark, landing, arrivals, applied_log, chunk_size, scan_options, columns, required, optional):
     """Scan and bind once; the file table and the prepared records are persisted for the
     several outputs of a run (counts, rejects, table write) and the parse is released."""
-    scan, files = scan_landing(spark, landing, arrivals, applied_log, **scan_options)
+    fields = tuple(dict.fromkeys([*FEED_COLUMNS, *columns]))
+    scan, files = scan_landing(spark, landing, arrivals, applied_log, fields, required, **scan_options)
     if arrivals is None:
         files = _with_mtime(spark, landing, files)
     files = files.persist()
-    records = prepare_records(scan.records, files, "file_name", ("name", "sku", "description", "category"),
-                              chunk_size=chunk_size).persist()
+    records = prepare_records(scan.records, files, "file_name", fields, chunk_size=chunk_size, optional=optional).persist()
     records.count()
     scan.release()
     return scan, files, records
 
 
+def _split(records: DataFrame, keys: Sequence[str], keep: str | None, columns: Sequence[str],
+           optional: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """(kept, rejected) records; with ``optional`` columns, those with a NULL in their key are rejected too."""
+    kept, rejected = split_per_batch(records, "file_name", keys, keep)
+    flags = [f"has_{c}" for c in optional]
+    if optional:
+        rejected = rejected.unionByName(kept.where(any_null(keys)))
+        kept = kept.where(~any_null(keys))
+    return kept.select("file_name", "arrived_at", "chunk", "row_no", *columns, *flags), rejected.drop(*flags)
+
+
+def _optional(keys: Sequence[str], columns: Sequence[str], required: Sequence[str]) -> list[str]:
+    """Columns besides the keys, if files may lack any of them."""
+    return [c for c in columns if c not in keys] if set(columns) - set(required) else []
+
+
 def ingest(
     spark: SparkSession,
     landing: str | Sequence[str],
@@ -178,10 +202,16 @@ def ingest(
     keys: Sequence[str] = DEFAULT_KEYS,
     null_safe: bool = False,
     keep: str | None = "first",
+    columns: Sequence[str] = tuple(CATALOG_SCHEMA.fieldNames()),
+    required: Sequence[str] = REQUIRED_COLUMNS,
     **scan_options,
 ) -> RunResult:
     """Insert-only load of every file under ``landing`` into the table at ``table``.
 
+    The table has ``columns``, all text, among them the ``keys``. A file is invalid without the
+    ``required`` columns, NULL stands for others that it lacks. If files may lack a column of the table,
+    records with a NULL in their key are rejected.
+
     Creates the table if absent, appends only new keys, writes rejects per file and run, and
     logs applied files. Of records repeating a key inside a file, ``keep`` (``first`` or ``last``)
     stays; with None such a file raises an error. Returns per-file counts (status, rows_read, rows_rejected,
@@ -190,17 +220,18 @@ def ingest(
     run_id = new_run_id()
     log_path = f"{table}_applied"
     settle_table(spark, table, log_path)
-    ensure_table(spark, table, CATALOG_SCHEMA)
-    _, files, records = _prepare(spark, landing, arrivals, log_path, None, scan_options)
+    ensure_table(spark, table, StructType([StructField(c, StringType()) for c in columns]))
+    optional = _optional(keys, columns, required)
+    _, files, records = _prepare(spark, landing, arrivals, log_path, None, scan_options, columns, required, optional)
     try:
         catalog = read_table(spark, table)
-        kept, rejected = split_per_batch(records, "file_name", keys, keep)
-        inserted = inserted_by_ingest(catalog, kept.drop("category"), "file_name", keys, null_safe).persist()
+        kept, rejected = _split(records, keys, keep, columns, optional)
+        inserted = inserted_by_ingest(catalog, kept, "file_name", keys, null_safe).persist()
         counts = _materialise(spark, ingest_counts(files, rejected, inserted), run_id, "ingest-counts")
         if quarantine:
             quarantine_invalid(spark, files, quarantine)
         rej_path = write_rejects(rejected, rejects_root, run_id)
-        create_table(inserted.select(*CATALOG_SCHEMA.fieldNames()), f"{table}.add-{run_id}")
+        create_table(inserted.select(*columns), f"{table}.add-{run_id}")
         _record_applied(files, log_path, run_id)
         move_in(spark, table, run_id)
         inserted.unpersist()
@@ -222,10 +253,15 @@ def update(
     null_safe: bool = False,
     keep: str | None = "first",
     chunk_size: int | None = None,
+    columns: Sequence[str] = tuple(CATALOG_SCHEMA.fieldNames()),
+    required: Sequence[str] = REQUIRED_COLUMNS,
     **scan_options,
 ) -> RunResult:
     """Upsert every file under ``landing`` into the existing table at ``table``.
 
+    ``columns`` and ``required`` are as in :func:`ingest`. If files may lack a column of the table, each
+    column of a stored key takes the value of the last file that has it.
+
     Fails when the table does not exist. With ``chunk_size``, each file is applied as
     consecutive chunks of that many records, deduplicated per chunk by ``keep`` as in :func:`ingest`. The new table is written
     completely, then swapped in.
@@ -235,17 +271,22 @@ def update(
     settle_table(spark, table, log_path)
     if not path_exists(spark, table):
         raise FileNotFoundError(f"target table {table} does not exist")
-    _, files, records = _prepare(spark, landing, arrivals, log_path, chunk_size, scan_options)
+    optional = _optional(keys, columns, required)
+    _, files, records = _prepare(spark, landing, arrivals, log_path, chunk_size, scan_options, columns, required, optional)
     try:
         catalog = read_table(spark, table)
-        kept, rejected = split_per_batch(records, "file_name", keys, keep)
-        kept = kept.drop("category").persist()
-        counts = _materialise(spark, update_counts(files, catalog, kept, rejected, "file_name", keys, null_safe=null_safe),
-                              run_id, "update-counts")
+        kept, rejected = _split(records, keys, keep, columns, optional)
+        kept = kept.persist()
+        if optional:
+            counts, updated = fold_counts(files, catalog, kept, rejected, keys, optional), fold_columns(catalog, kept, keys, optional)
+        else:
+            counts = update_counts(files, catalog, kept, rejected, "file_name", keys, null_safe=null_safe)
+            updated = apply_updates(catalog, kept, "file_name", keys, null_safe=null_safe)
+        counts = _materialise(spark, counts, run_id, "update-counts")
         if quarantine:
             quarantine_invalid(spark, files, quarantine)
         rej_path = write_rejects(rejected, rejects_root, run_id, per_chunk=bool(chunk_size))
-        create_table(apply_updates(catalog, kept, "file_name", keys, null_safe=null_safe), f"{table}.next-{run_id}")
+        create_table(updated, f"{table}.next-{run_id}")
         _record_applied(files, log_path, run_id)
         swap_in(spark, table, run_id)
         kept.unpersist()
@@ -313,6 +354,57 @@ def load(spark: SparkSession, landing: str | Sequence[str], tables_root: str, *,
         scan.release()
 
 
+def load_ranges(spark: SparkSession, landing: str | Sequence[str], tables_root: str, headers: DataFrame, *,
+                offset: int | None = None, limit: int | None = None, **scan_options) -> DataFrame:
+    """Append a range of each headerless file's records to its own table ``<tables_root>/<stem>``.
+
+    ``headers`` has ``file_name`` and ``header``, the names of the file's columns; other files are left
+    alone. The range skips ``offset`` records and holds ``limit``, or all others. Without ``offset`` a
+    file is resumed after the last record that its table holds, so a repeated run adds nothing.
+
+    Tables keep ``row_no``, the position in the file, and ``load_no``, the number of the load that wrote
+    the row. Nothing is deduplicated, and null markers become NULL. Files with equal columns are written
+    at once. Rows are moved in by rising position, so a stopped load is resumed in the right place.
+    Returns ``table_name`` and ``rows`` of the tables that grew.
+    """
+    widest = headers.agg(F.max(F.size("header"))).first()[0] or 1
+    scan = scan_feed(spark, landing, (), headed=False, max_columns=widest + 1, **scan_options)
+    try:
+        stem = file_stem(F.col("file_name")).alias("table_name")
+        names = headers.select("file_name", stem, F.col("header").alias("names"))
+        there = [f"{tables_root}/{name}" for name in names_beside(spark, f"{tables_root}/x") if ".load-" not in name]
+        earlier = spark.createDataFrame([], "table_name string, last long, loads int")
+        if there:
+            table = F.url_decode(F.element_at(F.split(F.col("_metadata.file_path"), "/"), -2)).alias("table_name")
+            held = spark.read.schema("row_no long, load_no int").parquet(*there).select(table, "row_no", "load_no")
+            earlier = held.groupBy("table_name").agg(F.max("row_no").alias("last"), F.max("load_no").alias("loads"))
+        start = F.lit(offset) if offset is not None else F.coalesce("last", F.lit(0))
+        rows = scan.positional.join(names.join(earlier, "table_name", "left"), "file_name").where(F.col("row_no") > start)
+        if limit is not None:
+            rows = rows.where(F.col("row_no") <= start + limit)
+        rows = rows.withColumn("load_no", (F.coalesce("loads", F.lit(0)) + 1).cast("int"))
+
+        staged, grown = f"{tables_root}/.load-{new_run_id()}", []
+        for number, (header,) in enumerate(names.select("names").distinct().collect()):
+            fields = [null_token_to_null(F.col(f"_c{i}")).alias(c) for i, c in enumerate(header)]
+            own = rows.where(F.col("names") == F.array(*map(F.lit, header))).select(F.col("table_name").alias("_table"), "row_no", "load_no", *fields)
+            own = own.repartitionByRange("_table", "row_no").sortWithinPartitions("_table", "row_no")
+            create_table_by(own, "_table", f"{staged}/{number}")
+            grown.append(f"{staged}/{number}")
+        counts = None
+        for folder in grown:
+            written = spark.read.option("basePath", folder).schema("row_no long, _table string").parquet(folder)
+            written = written.groupBy(F.col("_table").alias("table_name")).agg(F.count("*").alias("rows"))
+            counts = written if counts is None else counts.unionByName(written)
+        empty = spark.createDataFrame([], "table_name string, rows long")
+        counts = _materialise(spark, empty if counts is None else counts, new_run_id(), "load-counts")
+        for folder in grown:
+            move_in_by(spark, folder, "_table", tables_root)
+        return counts
+    finally:
+        scan.release()
+
+
 def _materialise(spark: SparkSession, df: DataFrame, run_id: str, purpose: str) -> DataFrame:
     """Write a small result into the checkpoint folder and read it back (cuts lineage)."""
     from feedloom.session import checkpoint_root

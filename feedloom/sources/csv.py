@@ -159,10 +159,14 @@ def scan_feed(
     max_columns: int | None = None,
     line_sep: str | None = None,
     encoding: str = "UTF-8",
+    headed: bool = True,
     storage_level: StorageLevel = StorageLevel.MEMORY_AND_DISK,
 ) -> FeedScan:
     """Scan headed CSV files, binding fields to ``columns`` by each file's own header.
 
+    With ``headed=False`` the first line of a file is a record. Its fields have no names then, so use
+    ``positional``, pass ``max_columns``, and leave ``columns`` empty.
+
     An empty field reads as NULL. With ``keep_empty_text=True`` a quoted empty field ``""``
     reads as empty text instead, so exports that distinguish NULL from empty text round-trip.
     The widest header decides how many fields are read, unless ``max_columns`` does. Zero-byte
@@ -178,7 +182,7 @@ def scan_feed(
         line_sep=line_sep,
         encoding=encoding,
     )
-    scan = bind_headers(raw, columns, max_columns, storage_level)
+    scan = bind_headers(raw, columns, max_columns, storage_level, headed=headed)
     # Spark's scans skip files without a byte, so these are found in its file listing
     listed = spark.createDataFrame([(f,) for f in spark.read.text(paths if isinstance(paths, str) else list(paths)).inputFiles()], "file_path string")
     plain = lambda path: F.regexp_replace(path, "^(\\w+):/+", "$1:/")  # file:/ and file:/// are the same
@@ -197,7 +201,7 @@ def scan_feed(
 
 def bind_headers(raw: DataFrame, columns: Iterable[str], max_columns: int,
                  storage_level: StorageLevel | None = StorageLevel.MEMORY_AND_DISK,
-                 max_broadcast_splits: int = 100_000) -> FeedScan:
+                 max_broadcast_splits: int = 100_000, headed: bool = True) -> FeedScan:
     """Bind positional records (see :func:`with_positions`) to names by each file's header.
 
     Works on a batch read and on one micro-batch of a file stream alike. The split table (one
@@ -239,11 +243,14 @@ def bind_headers(raw: DataFrame, columns: Iterable[str], max_columns: int,
     # a blank name keeps its place in the header; blanks after the last name are the reader's padding
     named = F.transform("_header_raw", lambda x, i: F.when(x.isNotNull(), i + 1).otherwise(0))
     header = F.transform(F.slice("_header_raw", 1, F.array_max(named)), lambda x: F.coalesce(x, F.lit("")))
+    lines = int(headed)  # before the first record
+    if not headed:
+        header = F.array().cast("array<string>")
 
     files = (
         splits.where(F.col("_split") == 0)
         .select("file_path", "file_name", "modified_at", header.alias("header"),
-                (F.col("_total") - 1).alias("records"), "widest")
+                (F.col("_total") - lines).alias("records"), "widest")
     )
 
     # One row per input split: broadcast it when the count proves it small, else a shuffle join.
@@ -251,7 +258,7 @@ def bind_headers(raw: DataFrame, columns: Iterable[str], max_columns: int,
     if split_side.count() <= max_broadcast_splits:
         split_side = F.broadcast(split_side)
     positioned = raw.join(split_side, ["file_path", "_split"])
-    row_no = F.col("_before") + (F.col("_id") - F.col("_first_id"))
+    row_no = F.col("_before") + (F.col("_id") - F.col("_first_id")) + (1 - lines)
     positioned = positioned.where(row_no > 0).select(
         "file_path", "file_name", row_no.alias("row_no"), "_header_raw", *values
     )

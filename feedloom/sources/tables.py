@@ -11,11 +11,12 @@ per table is assumed.
 from __future__ import annotations
 
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from feedloom.session import names_beside, path_exists, rename_path
+from feedloom.session import make_path, names_beside, path_exists, rename_path
 
 CATALOG_SCHEMA = T.StructType(
     [
@@ -63,6 +64,11 @@ def create_table(df: DataFrame, path: str) -> None:
     df.write.mode("errorifexists").parquet(path)
 
 
+def create_table_by(df: DataFrame, column: str, path: str) -> None:
+    """Write a new table with one folder for each value of ``column``."""
+    df.write.mode("errorifexists").partitionBy(column).parquet(path)
+
+
 def append_table(df: DataFrame, path: str) -> None:
     df.write.mode("append").parquet(path)
 
@@ -96,6 +102,17 @@ def move_in(spark: SparkSession, path: str, run_id: str) -> None:
             rename_path(spark, f"{staged}/{name}", f"{path}/{name}")
 
 
+def move_in_by(spark: SparkSession, staged: str, column: str, root: str) -> None:
+    """Add the files of :func:`create_table_by` to one table for each value in ``root``, in the order they were written."""
+    for folder in sorted(names_beside(spark, f"{staged}/x")):
+        if folder.startswith(f"{column}="):
+            table = f"{root}/{unquote(folder[len(column) + 1 :])}"
+            make_path(spark, table)
+            for name in sorted(names_beside(spark, f"{staged}/{folder}/x")):
+                if name.startswith("part-"):
+                    rename_path(spark, f"{staged}/{folder}/{name}", f"{table}/{name}")
+
+
 def settle_table(spark: SparkSession, path: str, log_path: str | None = None) -> None:
     """Finish or undo what a stopped run left, before the table is read again."""
     name = path.rstrip("/").rsplit("/", 1)[-1]

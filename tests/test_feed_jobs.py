@@ -215,3 +215,39 @@ def test_null_safe_update_counts_matches(spark, scratch):
     row = res.counts.first()
     assert (row.rows_inserted, row.rows_matched, row.rows_changed) == (1, 1, 1)
     assert spark.read.parquet(table).count() == 2
+
+
+def test_columns_that_files_may_lack(spark, scratch):
+    for folder, name, text, mtime in [
+        ("in", "a.csv", "sku,name,category\ns1,Anvil,iron\ns1,Anvil 2,iron\n,None,x\ns2,Bolt,\n", 1_000),
+        ("in", "b.csv", "name,category\nCog,iron\n", 1_500),
+        ("up", "c.csv", "sku,category\ns1,steel\ns3,brass\n", 2_000),
+        ("up", "d.csv", "sku,name\ns1,\ns2,Bolt\ns3,Drill\n", 3_000),
+    ]:
+        os.makedirs(os.path.join(scratch, folder), exist_ok=True)
+        _write(os.path.join(scratch, folder), name, text, mtime)
+    table, rejects = os.path.join(scratch, "products"), os.path.join(scratch, "rejects")
+    options = {"keys": ["sku"], "columns": ["sku", "name", "category"], "required": ["sku"], "keep": "last"}
+    first = jobs.ingest(spark, os.path.join(scratch, "in"), table, rejects, **options)
+    assert _rows(spark.read.parquet(table)) == [("s1", "Anvil 2", "iron"), ("s2", "Bolt", None)]
+    assert _rows(first.counts.select("file_name", "status", "rows_read", "rows_rejected", "rows_inserted")) == [
+        ("a.csv", "loaded", 4, 2, 2), ("b.csv", "invalid", 1, 0, 0)]
+    second = jobs.update(spark, os.path.join(scratch, "up"), table, rejects, **options)
+    assert _rows(spark.read.parquet(table)) == [("s1", None, "steel"), ("s2", "Bolt", None), ("s3", "Drill", "brass")]
+    counts = ["file_name", "rows_inserted", "rows_matched", "rows_changed"]
+    assert _rows(second.counts.select(*counts)) == [("c.csv", 1, 1, 1), ("d.csv", 0, 3, 2)]
+
+
+def test_headerless_files_are_loaded_from_where_their_table_ends(spark, scratch):
+    land, tables = os.path.join(scratch, "land"), os.path.join(scratch, "tables")
+    os.makedirs(land)
+    _write(land, "a.csv", 's1,007\ns1,007\ns2,"two\nlines"\ns3,NA\n', 1_000)
+    _write(land, "b.csv", "x\n", 1_000)
+    _write(land, "unnamed.csv", "y\n", 1_000)
+    names = spark.createDataFrame([("a.csv", ["sku", "name"]), ("b.csv", ["name"])], "file_name string, header array<string>")
+    counts = [_rows(jobs.load_ranges(spark, land, tables, names, limit=limit).select("table_name", "rows")) for limit in (3, None, None)]
+    assert counts == [[("a", 3), ("b", 1)], [("a", 1)], []]
+    loaded = spark.read.parquet(f"{tables}/a")
+    assert _rows(loaded.select("row_no", "load_no", "sku", "name")) == [
+        (1, 1, "s1", "007"), (2, 1, "s1", "007"), (3, 1, "s2", "two\nlines"), (4, 2, "s3", None)]
+    assert spark.read.parquet(f"{tables}/b").columns == ["row_no", "load_no", "name"]
