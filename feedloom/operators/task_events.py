@@ -12,6 +12,7 @@ rows per group with a window over already-aggregated counts, never over raw even
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -430,3 +431,30 @@ def scraped_counter_rate(events: DataFrame, *, scrape_seconds: int = 5, range_se
     per_series = pairs.select(*series, F.timestamp_micros(F.col("l") * F.lit(step_us)).alias("eval_time"),
                               rate.alias("_rate"))
     return per_series.groupBy("eval_time", *by).agg(F.sum("_rate").alias("rate"))
+
+
+def dashboard(events: DataFrame, seconds: int = WINDOW_SECONDS) -> DataFrame:
+    """All panels of the monitoring dashboard as rows of ``panel``, ``window_start``, ``series`` and ``value``.
+
+    ``events`` is read by every panel: give a stored table of the period, one row per event.
+    """
+    def rows(figures: DataFrame, panel: str | Column, value: str, series: str | None = None, timed: bool = True) -> DataFrame:
+        return figures.select(
+            (F.lit(panel) if isinstance(panel, str) else panel).alias("panel"),
+            (F.col("window_start") if timed else F.lit(None).cast("timestamp")).alias("window_start"),
+            (F.col(series) if series else F.lit(None).cast("string")).alias("series"),
+            F.col(value).cast("double").alias("value"),
+        )
+
+    def average(value: str) -> DataFrame:
+        return bucket_rate(events, value, seconds=seconds).where(F.col("le") == float("inf"))
+
+    panels = [
+        rows(event_rate(events, ["state"], seconds), "state_rate", "rate", "state"),
+        rows(event_rate(events, (), seconds), "rate", "rate"),
+        rows(average("runtime_s"), "runtime", "avg_rate"),
+        rows(average("latency_s"), "latency", "avg_rate"),
+        rows(worker_count(events, seconds), "workers", "workers"),
+        rows(top_tasks_by_state(events), F.col("state"), "events", "name", timed=False),
+    ]
+    return reduce(DataFrame.unionByName, panels)

@@ -7,6 +7,8 @@ row per event (the earliest-received copy); heartbeat metrics first drop redeliv
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,8 @@ from feedloom.functions.time import seconds_between
 from feedloom.operators import heartbeats as hb
 from feedloom.operators import task_events as te
 from feedloom.operators import task_load, worker_sessions
+from feedloom.session import fresh_dir
+from feedloom.sources.event_log import last_event, read_events, store_events
 
 
 def task_log(spark: SparkSession, root: str) -> DataFrame:
@@ -147,3 +151,28 @@ def task_queue_backlog(spark: SparkSession, root: str) -> DataFrame:
 def worker_session_outcomes(spark: SparkSession, root: str) -> DataFrame:
     """Task attempts per worker session, by how they ended."""
     return worker_sessions.session_outcomes(beats(spark, root), events(spark, root, "task_id", "ts", "worker", "state", "retries"))
+
+
+PANEL_COLUMNS = ("event_id", "received_at", "ts", "name", "worker", "state", "runtime_s", "latency_s")
+
+
+def dashboard_of_period(spark: SparkSession, path: str, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
+    """All dashboard panels for a period of the stored event log at ``path``.
+
+    By default the period is the three hours up to the end of the 5-minute window with the last event.
+    The events of the period are deduplicated once and kept for all panels.
+    """
+    if end is None:
+        last = last_event(spark, path) or datetime(1970, 1, 1)
+        end = last.replace(minute=last.minute // 5 * 5, second=0, microsecond=0) + timedelta(minutes=5)
+    kept = fresh_dir(spark, "panel-events")
+    period = read_events(spark, path, start or end - timedelta(hours=3), end).select(*PANEL_COLUMNS)
+    te.dedup_events(period).write.parquet(kept)
+    return te.dashboard(spark.read.parquet(kept))
+
+
+def dashboard_time_range(spark: SparkSession, root: str) -> DataFrame:
+    """Store the event log by time and draw the dashboard's last three hours from it."""
+    path = fresh_dir(spark, "event-log")
+    store_events(task_log(spark, root), path)
+    return dashboard_of_period(spark, path)
