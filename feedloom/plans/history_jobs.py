@@ -49,10 +49,10 @@ def roll_back_file(records: DataFrame, path: str, file_id: int, keys: Sequence[s
     create_table(differs.select(*keys, change, F.col("old").alias(f"old_{value}"), F.col("new").alias(f"new_{value}")), log)
 
     changed = spark.read.parquet(log)
-    numbers = touched_parts(changed, keys)
-    if numbers:
+    names = touched_parts(changed, keys)
+    if names:
         fixed = changed.select(*keys, "change", F.col(f"new_{value}").alias("new"))
-        whole = read_parts(spark, path, fields, numbers).join(fixed, list(keys), "left").where("change IS NULL OR change = 'restored'")
+        whole = read_parts(spark, path, fields, names).join(fixed, list(keys), "left").where("change IS NULL OR change = 'restored'")
         rows = whole.select(*keys, F.when(F.col("change").isNull(), F.col(value)).otherwise(F.col("new")).alias(value))
         stage_parts(rows, path, keys, run_id)
         settle_parts(spark, path)

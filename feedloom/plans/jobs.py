@@ -48,6 +48,7 @@ from feedloom.functions.nulls import null_token_to_null
 from feedloom.functions.text import file_stem
 from feedloom.session import names_beside, path_exists
 from feedloom.sources.csv import FEED_COLUMNS, FeedScan, scan_feed
+from feedloom.sources.parts import check_parts, read_parts, settle_parts, stage_parts, touched_parts
 from feedloom.sources.tables import (
     CATALOG_SCHEMA,
     append_table,
@@ -191,6 +192,24 @@ def _optional(keys: Sequence[str], columns: Sequence[str], required: Sequence[st
     return [c for c in columns if c not in keys] if set(columns) - set(required) else []
 
 
+def _logged_runs(spark: SparkSession, log_path: str) -> set[str]:
+    if not path_exists(spark, log_path):
+        return set()
+    return {row[0] for row in spark.read.parquet(log_path).select("run_id").distinct().collect()}
+
+
+def _settle(spark: SparkSession, table: str, log_path: str, parts: int) -> set[str]:
+    """Finish or undo what a stopped run left, and check how the table is split; returns the logged runs."""
+    runs = _logged_runs(spark, log_path)
+    check_parts(spark, table, parts)
+    if parts:
+        settle_parts(spark, table, runs)
+    else:
+        settle_table(spark, table, log_path)
+    check_parts(spark, table, parts)
+    return runs
+
+
 def ingest(
     spark: SparkSession,
     landing: str | Sequence[str],
@@ -204,6 +223,7 @@ def ingest(
     keep: str | None = "first",
     columns: Sequence[str] = tuple(CATALOG_SCHEMA.fieldNames()),
     required: Sequence[str] = REQUIRED_COLUMNS,
+    parts: int = 0,
     **scan_options,
 ) -> RunResult:
     """Insert-only load of every file under ``landing`` into the table at ``table``.
@@ -212,6 +232,9 @@ def ingest(
     ``required`` columns, NULL stands for others that it lacks. If files may lack a column of the table,
     records with a NULL in their key are rejected.
 
+    With ``parts`` the table is split by key into so many parts, the same number in every run, and only
+    parts that get rows are written. Read it with :func:`read_catalog`.
+
     Creates the table if absent, appends only new keys, writes rejects per file and run, and
     logs applied files. Of records repeating a key inside a file, ``keep`` (``first`` or ``last``)
     stays; with None such a file raises an error. Returns per-file counts (status, rows_read, rows_rejected,
@@ -219,21 +242,27 @@ def ingest(
     """
     run_id = new_run_id()
     log_path = f"{table}_applied"
-    settle_table(spark, table, log_path)
-    ensure_table(spark, table, StructType([StructField(c, StringType()) for c in columns]))
+    runs = _settle(spark, table, log_path, parts)
+    schema = StructType([StructField(c, StringType()) for c in columns])
+    if not parts:
+        ensure_table(spark, table, schema)
     optional = _optional(keys, columns, required)
     _, files, records = _prepare(spark, landing, arrivals, log_path, None, scan_options, columns, required, optional)
     try:
-        catalog = read_table(spark, table)
         kept, rejected = _split(records, keys, keep, columns, optional)
+        catalog = read_parts(spark, table, schema, touched_parts(kept, keys, parts), runs) if parts else read_table(spark, table)
         inserted = inserted_by_ingest(catalog, kept, "file_name", keys, null_safe).persist()
         counts = _materialise(spark, ingest_counts(files, rejected, inserted), run_id, "ingest-counts")
         if quarantine:
             quarantine_invalid(spark, files, quarantine)
         rej_path = write_rejects(rejected, rejects_root, run_id)
-        create_table(inserted.select(*columns), f"{table}.add-{run_id}")
+        if parts:
+            grown = read_parts(spark, table, schema, touched_parts(inserted, keys, parts), runs)
+            stage_parts(grown.unionByName(inserted.select(*columns)), table, keys, run_id, parts)
+        else:
+            create_table(inserted.select(*columns), f"{table}.add-{run_id}")
         _record_applied(files, log_path, run_id)
-        move_in(spark, table, run_id)
+        settle_parts(spark, table, [run_id]) if parts else move_in(spark, table, run_id)
         inserted.unpersist()
         return RunResult(run_id, counts, rej_path)
     finally:
@@ -255,6 +284,7 @@ def update(
     chunk_size: int | None = None,
     columns: Sequence[str] = tuple(CATALOG_SCHEMA.fieldNames()),
     required: Sequence[str] = REQUIRED_COLUMNS,
+    parts: int = 0,
     **scan_options,
 ) -> RunResult:
     """Upsert every file under ``landing`` into the existing table at ``table``.
@@ -262,21 +292,25 @@ def update(
     ``columns`` and ``required`` are as in :func:`ingest`. If files may lack a column of the table, each
     column of a stored key takes the value of the last file that has it.
 
+    With ``parts`` the table is split by key into so many parts, the same number in every run, and only
+    parts with a key of these files are read and written. Read it with :func:`read_catalog`.
+
     Fails when the table does not exist. With ``chunk_size``, each file is applied as
     consecutive chunks of that many records, deduplicated per chunk by ``keep`` as in :func:`ingest`. The new table is written
     completely, then swapped in.
     """
     run_id = new_run_id()
     log_path = f"{table}_applied"
-    settle_table(spark, table, log_path)
+    runs = _settle(spark, table, log_path, parts)
     if not path_exists(spark, table):
         raise FileNotFoundError(f"target table {table} does not exist")
     optional = _optional(keys, columns, required)
     _, files, records = _prepare(spark, landing, arrivals, log_path, chunk_size, scan_options, columns, required, optional)
     try:
-        catalog = read_table(spark, table)
         kept, rejected = _split(records, keys, keep, columns, optional)
         kept = kept.persist()
+        schema = StructType([StructField(c, StringType()) for c in columns])
+        catalog = read_parts(spark, table, schema, touched_parts(kept, keys, parts), runs) if parts else read_table(spark, table)
         if optional:
             counts, updated = fold_counts(files, catalog, kept, rejected, keys, optional), fold_columns(catalog, kept, keys, optional)
         else:
@@ -286,9 +320,12 @@ def update(
         if quarantine:
             quarantine_invalid(spark, files, quarantine)
         rej_path = write_rejects(rejected, rejects_root, run_id, per_chunk=bool(chunk_size))
-        create_table(updated, f"{table}.next-{run_id}")
+        if parts:
+            stage_parts(updated, table, keys, run_id, parts)
+        else:
+            create_table(updated, f"{table}.next-{run_id}")
         _record_applied(files, log_path, run_id)
-        swap_in(spark, table, run_id)
+        settle_parts(spark, table, [run_id]) if parts else swap_in(spark, table, run_id)
         kept.unpersist()
         return RunResult(run_id, counts, rej_path)
     finally:
@@ -296,6 +333,12 @@ def update(
         files.unpersist()
 
 
+def read_catalog(spark: SparkSession, table: str, columns: Sequence[str] = tuple(CATALOG_SCHEMA.fieldNames())) -> DataFrame:
+    """A table that the jobs split into parts, as the last finished run left it."""
+    schema = StructType([StructField(c, StringType()) for c in columns])
+    return read_parts(spark, table, schema, runs=_logged_runs(spark, f"{table}_applied"))
+
+
 def aggregate(spark: SparkSession, table: str, by: Sequence[str] | str = ("name",),
               alias: str = "no_of_products", target: str | None = None) -> str:
     """Rebuild ``<table>_agg`` (or ``target``) as row counts per ``by``; returns its path.
@@ -312,6 +355,25 @@ def aggregate(spark: SparkSession, table: str, by: Sequence[str] | str = ("name"
     return out
 
 
+def refresh(spark: SparkSession, ingests: str | Sequence[str], updates: str | Sequence[str], table: str, rejects_root: str,
+            **options) -> DataFrame:
+    """Run :func:`ingest`, then :func:`update`, and report what both did with each file.
+
+    The report is written to ``<table>_refreshes``. It has ``file_name``, ``kind``, ``status``,
+    ``rows_read``, ``rows_rejected``, ``rows_inserted``, ``rows_matched`` (the other kept ones) and
+    ``rows_changed``, 0 for ingests. ``options`` go to both jobs.
+    """
+    first = ingest(spark, ingests, table, rejects_root, **options)
+    matched = F.when(F.col("status") == "loaded", F.expr("rows_read - rows_rejected - rows_inserted")).otherwise(0)
+    reports = [first.counts.withColumn("rows_matched", matched).withColumn("rows_changed", F.lit(0)).withColumn("kind", F.lit("ingest")),
+               update(spark, updates, table, rejects_root, **options).counts.withColumn("kind", F.lit("update"))]
+    counts = [F.col(f"rows_{c}").cast("long") for c in ("read", "rejected", "inserted", "matched", "changed")]
+    report = reports[0].unionByName(reports[1]).select("file_name", "kind", "status", *counts)
+    path = f"{table}_refreshes/run={first.run_id}"
+    create_table(report, path)
+    return spark.read.parquet(path)
+
+
 def load(spark: SparkSession, landing: str | Sequence[str], tables_root: str, *,
          keys: Sequence[str] = DEFAULT_KEYS, **scan_options) -> DataFrame:
     """Copy each file with records into its own new table ``<tables_root>/<stem>``.

@@ -251,3 +251,38 @@ def test_headerless_files_are_loaded_from_where_their_table_ends(spark, scratch)
     assert _rows(loaded.select("row_no", "load_no", "sku", "name")) == [
         (1, 1, "s1", "007"), (2, 1, "s1", "007"), (3, 1, "s2", "two\nlines"), (4, 2, "s3", None)]
     assert spark.read.parquet(f"{tables}/b").columns == ["row_no", "load_no", "name"]
+
+
+def test_update_writes_only_touched_parts_and_survives_a_stop(spark, scratch, monkeypatch):
+    from feedloom import session
+    from feedloom.sources import parts
+
+    for folder, name, text in [("in", "a.csv", "sku,name,description\n" + "".join(f"s{i},n,old\n" for i in range(60))),
+                               ("up", "b.csv", "sku,name,description\ns7,n,new\n")]:
+        os.makedirs(os.path.join(scratch, folder))
+        _write(os.path.join(scratch, folder), name, text, 1_000)
+    table, rejects = os.path.join(scratch, "products"), os.path.join(scratch, "rejects")
+
+    def files():
+        return {os.path.join(d, f) for d, _, names in os.walk(table) for f in names if f.startswith("part-")}
+
+    jobs.ingest(spark, os.path.join(scratch, "in"), table, rejects, parts=8)
+    before, moves = files(), []
+    with pytest.raises(ValueError, match="8 parts"):
+        jobs.update(spark, os.path.join(scratch, "up"), table, rejects)
+
+    def stop(spark, source, target):
+        moves.append(target)
+        if len(moves) == 2:  # the old part is aside, the new one not yet in
+            raise OSError("stopped")
+        session.rename_path(spark, source, target)
+
+    monkeypatch.setattr(parts, "rename_path", stop)
+    with pytest.raises(OSError):
+        jobs.update(spark, os.path.join(scratch, "up"), table, rejects, parts=8)
+    monkeypatch.undo()
+    want = sorted((f"s{i}", "n", "new" if i == 7 else "old") for i in range(60))
+    assert _rows(jobs.read_catalog(spark, table)) == want
+    jobs.update(spark, os.path.join(scratch, "up"), table, rejects, parts=8)  # moves the rest in
+    assert _rows(jobs.read_catalog(spark, table)) == want
+    assert len(before - files()) == len(files() - before) == 1
