@@ -29,44 +29,52 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return docs.where(language != language_parse.UNDETERMINED)
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """Documents as one struct, ``doc``, beside a 128-bit ``key`` of id and text: no column of theirs can clash then."""
+    parts = [F.coalesce(F.concat(F.lit("="), F.col(c).cast("string")), F.lit("-")) for c in ("doc_id", "text")]
+    return docs.select(F.struct("*").alias("doc"), F.unhex(F.md5(F.concat_ws("\n", *parts))).alias("key"))
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each near-duplicate group.
 
     Of rows that repeat id and text, one stays. Groups stay apart if their ids are NULL or shared.
+    Texts without words, NULL and empty ones too, are one group.
     """
     where = fresh_dir(spark, "fingerprints")
-    text_hash = F.xxhash64("doc_id", "text")
-    docs.select("doc_id", text_hash.alias("_row"), simhash.simhash(F.col("text"), 4).alias("fingerprint")).write.parquet(where)
+    prints = _keyed(docs).select("doc.doc_id", "key", simhash.simhash(F.col("doc.text"), 4).alias("fingerprint"))
+    prints.write.parquet(where)
     grouped = simhash.name_groups(spark.read.parquet(where), distance=4)
     first = grouped.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy("root")
-    first = first.agg(F.min("_row").alias("_row"), F.count("*").alias("rows"))
-    first.write.parquet(f"{where}-kept")
+    first.agg(F.min("key").alias("key"), F.count("*").alias("rows")).write.parquet(f"{where}-kept")
     first = spark.read.parquet(f"{where}-kept")
-    kept = docs.withColumn("_row", text_hash).join(first.select("_row"), "_row", "left_semi")
+    kept = _keyed(docs).join(first.select("key"), "key", "left_semi")
     if first.where("rows > 1").limit(1).count():
-        kept = kept.dropDuplicates(["_row"])
-    return kept.select(docs.columns)
+        kept = kept.dropDuplicates(["key"])
+    return kept.select("doc.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents of which benchmark passages make up 5% or more."""
+    """Drop documents of which benchmark passages make up 5% or more; NULL and empty texts stay."""
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
     found = phrase_index.find_passages(docs, benchmark, length=13)
-    digest = F.unhex(F.md5(F.coalesce("text", F.lit(""))))
-    dirty = found.where(queries.contaminated()).select(F.col("digest").alias("_digest")).distinct()
-    return docs.join(dirty, digest == F.col("_digest"), "left_anti")
+    digest = F.unhex(F.md5(F.coalesce("text", F.lit("")))).alias("digest")
+    dirty = found.where(queries.contaminated()).select("digest").distinct()
+    return docs.select(F.struct("*").alias("doc"), digest).join(dirty, "digest", "left_anti").select("doc.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that the sources reach their target weights.
 
-    A document comes as often as the mix takes its words, rounded to whole documents.
+    A document comes as often as the mix takes its words, rounded to whole documents. Texts without
+    words, NULL and empty ones too, are left out.
     """
     taken = mixing.mix_sources(docs, weights=(5, 2, 1), total=1.5, most=2.0)
-    copies = F.round(F.max("taken") / F.max("size")).cast("int").alias("_copies")
-    taken = taken.where("taken > 0").groupBy(F.col("text_hash").alias("_row")).agg(copies).where("_copies > 0")
-    mixed = docs.withColumn("_row", F.xxhash64("doc_id", "text")).join(taken, "_row")
-    return mixed.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(docs.columns)
+    copies = F.round(F.max("taken") / F.max("size")).cast("int").alias("copies")
+    taken = taken.where("taken > 0").groupBy("text_hash").agg(copies).where("copies > 0")
+    keyed = docs.select(F.struct("*").alias("doc"), F.xxhash64("doc_id", "text").alias("text_hash"))
+    mixed = keyed.join(taken, "text_hash").select("doc", F.explode(F.sequence(F.lit(1), "copies")))
+    return mixed.select("doc.*")
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
