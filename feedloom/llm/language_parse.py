@@ -24,7 +24,9 @@ from feedloom.llm.batches import WordTable, text_function
 from feedloom.llm.suffix_automaton import SuffixAutomaton
 
 UNDETERMINED = "und"
-_LETTERS = re.compile(r"[^\W\d_]+")
+# signs such as a half or a Roman eight are word characters, but no letters
+_NUMBERS = "".join(x for x in map(chr, range(0x20000)) if x.isnumeric() and not x.isalpha() and not x.isdecimal())
+_LETTERS = re.compile(rf"[^\W\d_{_NUMBERS}]+")
 _SPOTS = 1_000_000_000  # a text's hash puts it on one of them
 _LONGEST = 48  # longer runs of letters are parsed in pieces of this length
 

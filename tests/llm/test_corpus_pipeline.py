@@ -15,3 +15,21 @@ def test_groups_with_null_or_shared_ids_keep_a_text_each(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     kept = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
     assert sorted((r.text, r.doc_id) for r in kept) == [(texts[0], 5), (texts[1], 5), (texts[2], None)]
+
+
+def test_stages_keep_columns_of_any_name(spark, odd_docs, no_docs, scratch):
+    passage = "the quick brown fox jumps over the lazy dog near the old river bank today"
+    spark.createDataFrame([("b1", passage)], "item_id string, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    names = ["doc", "key", "digest", "text_hash", "copies", "a.b", "_row", "_digest"]
+    kept = {}
+    for source in (odd_docs, no_docs):
+        docs = source.select("*", *[source.source.alias(name) for name in names])
+        for name, stage in corpus_pipeline.STAGES[:4]:
+            found = stage(spark, docs, scratch)
+            assert found.columns == docs.columns
+            kept.setdefault(name, sorted({str(r.doc_id) for r in found.collect()}))
+    everything = ["1", "2", "3", "4", "5", "6", "7", "None"]
+    assert kept["language"] == ["1", "2", "6", "7", "None"]
+    assert kept["near_duplicates"] == ["1", "3", "5", "6", "7", "None"]
+    assert kept["decontamination"] == [x for x in everything if x not in "12"]
+    assert set(kept["mixing"]) <= {"1", "2", "5", "6", "7", "None"}

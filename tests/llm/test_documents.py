@@ -249,3 +249,8 @@ def test_words_are_lower_cased_runs():
     text = "Één Two_3 \x00x`É~"
     lowered = re.sub("[A-Z]", lambda m: m[0].lower(), text)
     assert [w.decode() for w in alphanumeric_words(text.encode())] == re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lowered)
+
+
+def test_numbers_are_no_letters():
+    assert [language_parse._pieces(text) for text in ("½", "² ³ 7", "Ⅷ ①", "_!")] == [[]] * 4
+    assert language_parse._pieces("Ab½ñ 三") == [" ab ", " ñ ", " 三 "]
