@@ -24,16 +24,17 @@ from feedloom.llm.batches import WordTable, text_function
 from feedloom.llm.suffix_automaton import SuffixAutomaton
 
 UNDETERMINED = "und"
-# signs such as a half or a Roman eight are word characters, but no letters
-_NUMBERS = "".join(x for x in map(chr, range(0x20000)) if x.isnumeric() and not x.isalpha() and not x.isdecimal())
-_LETTERS = re.compile(rf"[^\W\d_{_NUMBERS}]+")
+_LETTERS = re.compile(r"[^\W\d_]+")
 _SPOTS = 1_000_000_000  # a text's hash puts it on one of them
 _LONGEST = 48  # longer runs of letters are parsed in pieces of this length
 
 
 def _pieces(text: str) -> list[str]:
     """Lower-case runs of letters, each between blanks that mark its ends."""
-    runs = (f" {run} " for run in _LETTERS.findall(text.lower()))
+    runs = _LETTERS.findall(text.lower())
+    if not all(map(str.isalpha, runs)):  # signs such as a half or a Roman eight count as word characters
+        runs = "".join(x if x.isalpha() else " " for x in " ".join(runs)).split()
+    runs = (f" {run} " for run in runs)
     return [run[i : i + _LONGEST] for run in runs for i in range(0, len(run), _LONGEST)]
 
 
