@@ -1,13 +1,14 @@
-"""A range coder for token ids with adaptive predictions of order 0 to 2.
+"""A range coder for token ids with mixed predictions of order 0 to 2.
 
-A block of ids is coded from an empty model, so it can be read on its own. The model predicts the
-next id from the last two ids (order 2) and from the last one (order 1), each with a confidence that
-follows its success. Their shares of the coding range are mixed from the hit rates of these
-confidences in this block. The rest of the range holds the order-0 prediction: adaptive frequencies of id
-classes, which are narrow for small ids, and even odds inside a class.
+Ids are cut into blocks, and each block is coded from the same first state, so it can be read
+without the others. The model predicts the next id from the last two ids (order 2) and from the last
+one (order 1), each with a confidence that follows its success. Their shares of the coding range
+are mixed from the hit rates of these confidences in this block. The rest of the range holds the
+order-0 prediction: how frequent each id is in all blocks of the call. These odds are stored once,
+as a table beside the blocks.
 
 All blocks of a call are coded side by side, one NumPy lane each. Layout of a coded block, in
-little-endian order: magic ``TIDR``, number of ids, CRC-32 of the ids as 32-bit integers, number of
+little-endian order: magic ``TIDS``, number of ids, CRC-32 of the ids as 32-bit integers, number of
 16-bit code words (each 4 bytes), then the code words.
 """
 
@@ -18,102 +19,89 @@ import zlib
 
 import numpy as np
 
-MAGIC = b"TIDR"
+MAGIC = b"TIDS"
 MOST_ID = (1 << 20) - 1
 _HEADER = struct.Struct("<4sIII")
 _LARGEST, _SMALL = 1 << 62, 1 << 46  # the range stays between these
 _FRONT = 46  # the bits of the range below its first code word
-_CLASS_BITS = 12
-_UNIT_BITS = 16 + _CLASS_BITS  # a prediction cuts the range into this many bits
+_ODDS_BITS = 20  # the order-0 odds of all ids add up to two to this power
 _SLOTS = 1024  # contexts that an order remembers in a block
+_LEARN_RATES = 4  # hit rates are updated at every fourth id
 
 
-def _class_tables() -> tuple[np.ndarray, np.ndarray]:
-    """First id and number of extra bits of each class: eight classes for each power of two."""
-    first, extra = list(range(16)), [0] * 16
-    for power in range(4, 20):
-        for eighth in range(8):
-            first.append((8 + eighth) << (power - 3))
-            extra.append(power - 3)
-    return np.array(first), np.array(extra)
+class _Model:
+    """Predictions of order 2 (first half of each array) and order 1 (second half) for each lane."""
 
+    def __init__(self, lanes: int):
+        self.lanes, self.step = lanes, 0
+        self.base = np.arange(2 * lanes) * _SLOTS
+        self.rate_base = np.arange(2 * lanes) * 8
+        self.memory = np.zeros(2 * lanes * _SLOTS, np.int32)  # id * 8 + confidence
+        self.rates = np.tile(np.arange(8) * 8000 + 16, 2 * lanes)  # how often this confidence was right, of 65536
+        self.last = np.zeros(lanes, np.int64)
+        self.context = np.zeros(2 * lanes, np.int64)
 
-_FIRST, _EXTRA = _class_tables()
-_CLASSES = len(_FIRST)
-_CLASS = (np.searchsorted(_FIRST, np.arange(MOST_ID + 1), side="right") - 1).astype(np.uint8)
+    def predict(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Predicted ids, and where the shares of order 2 and order 1 end (of 65536)."""
+        self.at = self.base + (self.context & (_SLOTS - 1))
+        self.held = self.memory.take(self.at)
+        self.rate_at = self.rate_base + (self.held & 7)
+        self.rate = self.rates.take(self.rate_at)
+        guess, n = self.held >> 3, self.lanes
+        end_two, rate_one = self.rate[:n], self.rate[n:] * (guess[:n] != guess[n:])
+        return guess, end_two, end_two + ((65536 - end_two) * rate_one >> 16)
+
+    def learn(self, ids: np.ndarray, hit: np.ndarray) -> None:
+        """A hit adds confidence; after a miss the id takes the place of what was held."""
+        if self.step % _LEARN_RATES == 0:
+            self.rates[self.rate_at] = np.clip(self.rate + (((hit.astype(np.int64) << 16) - self.rate) >> 4), 16, 65520)
+        fresh = (ids << 3).astype(np.int32)
+        self.memory[self.at] = np.where(hit, np.minimum(self.held + 1, self.held | 7), np.concatenate((fresh, fresh)))
+        self.context[: self.lanes] = ids * 40503 + self.last * 30011
+        self.context[self.lanes :] = ids + (ids >> 10) * 977
+        self.last = ids
+        self.step += 1
 
 
-class _Order:
-    """Remembers for each lane which id followed a context, with a confidence from 0 to 7."""
+def _make_odds(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ids and the odds of each, at least 1."""
+    counts = np.bincount(ids)
+    known = np.flatnonzero(counts)
+    odds = 1 + counts[known] * ((1 << _ODDS_BITS) - len(known)) // len(ids)
+    odds[odds.argmax()] += (1 << _ODDS_BITS) - odds.sum()
+    return known, odds
 
-    def __init__(self, lanes: int):
-        self.base = np.arange(lanes) * _SLOTS
-        self.rate_base = np.arange(lanes) * 8
-        self.memory = np.zeros(lanes * _SLOTS, np.int32)  # id * 8 + confidence
-        self.rates = np.tile(np.arange(8) * 8000, lanes)  # how often this confidence was right, of 65536
-
-    def predict(self, context: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        self.at = self.base + (context & (_SLOTS - 1))
-        self.held = self.memory.take(self.at).astype(np.int64)
-        self.rate_at = self.rate_base + (self.held & 7)
-        self.rate = self.rates.take(self.rate_at)
-        return self.held >> 3, self.rate + 16
 
-    def learn(self, hit: np.ndarray, fresh: np.ndarray) -> None:
-        """A hit adds confidence, a miss takes the place of what was held with ``fresh``."""
-        self.rates[self.rate_at] = self.rate + (((hit.astype(np.int64) << 16) - self.rate) >> 5)
-        self.memory[self.at] = np.where(hit, np.minimum(self.held + 1, self.held | 7), fresh)
+def _pack_odds(known: np.ndarray, odds: np.ndarray) -> bytes:
+    numbers = np.concatenate((np.diff(known, prepend=0), odds)).astype("<u4")
+    return zlib.compress(numbers.view(np.uint8).reshape(-1, 4).T.tobytes())
 
 
-class _Model:
-    def __init__(self, lanes: int):
-        self.two, self.one = _Order(lanes), _Order(lanes)
-        self.last = np.zeros(lanes, np.int64)
-        self.before = np.zeros(lanes, np.int64)
-        self.counts = np.tile(1 + _EXTRA, (lanes, 1))
-        self.flat_counts, self.count_base = self.counts.ravel(), np.arange(lanes) * _CLASSES
-        self.shares = np.zeros((lanes, _CLASSES), np.int64)
-        self.begins = np.zeros((lanes, _CLASSES), np.int64)
-        self.flat_shares, self.flat_begins = self.shares.ravel(), self.begins.ravel()
-        self.step, self.renew = 0, 0
-
-    def renewed(self) -> bool:
-        """Let the class frequencies follow the counts, in growing steps."""
-        if self.step < self.renew:
-            return False
-        room = (1 << _CLASS_BITS) - _CLASSES
-        self.shares[:] = self.counts * (room / self.counts.sum(axis=1, keepdims=True))
-        self.shares += 1
-        self.shares[:, -1] += (1 << _CLASS_BITS) - self.shares.sum(axis=1)
-        np.cumsum(self.shares[:, :-1], axis=1, out=self.begins[:, 1:])
-        self.renew += max(16, min(self.step, 512))
-        return True
-
-    def predict(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Ids of order 2 and order 1, and where their shares of the range end (of 65536)."""
-        two, rate_two = self.two.predict(self.last * 40503 + self.before * 30011)
-        one, rate_one = self.one.predict(self.last + (self.last >> 10) * 977)
-        return two, one, rate_two, rate_two + ((65536 - rate_two) * rate_one >> 16)
-
-    def learn(self, ids: np.ndarray, class_at: np.ndarray, other: np.ndarray, hit_two: np.ndarray, hit_one: np.ndarray) -> None:
-        fresh = ids << 3
-        self.two.learn(hit_two, fresh)
-        self.one.learn(hit_one, fresh)
-        self.flat_counts[class_at] += other * 24
-        self.before, self.last = self.last, ids
-        self.step += 1
+def _unpack_odds(table: bytes) -> tuple[np.ndarray, np.ndarray]:
+    try:
+        planes = np.frombuffer(zlib.decompress(table), np.uint8).reshape(4, -1)
+        gaps, odds = np.ascontiguousarray(planes.T).view("<u4").astype(np.int64).reshape(2, -1)
+    except (zlib.error, ValueError) as error:
+        raise ValueError("not a table of token ids") from error
+    return np.cumsum(gaps), odds
+
 
+def encode(ids: np.ndarray, block: int = 4096) -> tuple[bytes, list[bytes]]:
+    """Cut ids (0 to ``MOST_ID``) into blocks of ``block`` ids, the last one shorter, and code each.
 
-def encode(ids: np.ndarray, block: int = 4096) -> list[bytes]:
-    """Cut ids (0 to ``MOST_ID``) into blocks of ``block`` ids, the last one shorter, and code each."""
+    Returns the table of odds, which every block needs, and the blocks.
+    """
     ids = np.asarray(ids)
     if not len(ids):
-        return []
+        return b"", []
     if ids.min() < 0 or ids.max() > MOST_ID:
         raise ValueError(f"ids must lie between 0 and {MOST_ID}")
+    known, odds = _make_odds(ids)
+    odds_of, begin_of = np.zeros((2, known[-1] + 1), np.int64)
+    odds_of[known], begin_of[known] = odds, np.cumsum(odds) - odds
     block = min(block, len(ids))
     lanes = -(-len(ids) // block)
-    steps = np.zeros(lanes * block, np.int32)
+    steps = np.full(lanes * block, known[0], np.int32)
     steps[: len(ids)] = ids
     steps = np.ascontiguousarray(steps.reshape(lanes, block).T)
     model = _Model(lanes)
@@ -126,24 +114,22 @@ def encode(ids: np.ndarray, block: int = 4096) -> list[bytes]:
 
     for now in steps:
         now = now.astype(np.int64)
-        classes = _CLASS.take(now)
-        class_at = model.count_base + classes
-        model.renewed()
-        two, one, end_two, end_one = model.predict()
-        same_two, same_one = two == now, one == now
-        hit_one = same_one & (end_one > end_two)
-        other = ~(same_two | hit_one)
-        left = 65536 - end_one
-        begin = np.where(other, (end_one << _CLASS_BITS) + left * model.flat_begins.take(class_at), end_two << _CLASS_BITS)
-        begin[same_two] = 0
-        width = np.where(other, left * model.flat_shares.take(class_at), (end_one - end_two) << _CLASS_BITS)
-        np.copyto(width, end_two << _CLASS_BITS, where=same_two)
-
-        size >>= _UNIT_BITS
-        low += begin * size
-        size *= width
-        size >>= _EXTRA.take(classes) * other
-        low += (now - _FIRST.take(classes)) * other * size
+        guess, end_two, end_one = model.predict()
+        hit = guess == np.concatenate((now, now))
+        by_two = hit[:lanes]
+        guessed = np.flatnonzero(by_two | hit[lanes:] & (end_one > end_two))
+        size >>= 16
+        # ids that were guessed take the share of their order, all others a part of the rest
+        two, end, unit = by_two.take(guessed), end_two.take(guessed), size.take(guessed)
+        guessed_low = low.take(guessed) + np.where(two, 0, end) * unit
+        guessed_size = np.where(two, end, end_one.take(guessed) - end) * unit
+        low += end_one * size
+        size *= 65536 - end_one
+        size >>= _ODDS_BITS
+        low += begin_of.take(now) * size
+        size *= odds_of.take(now)
+        low[guessed], size[guessed] = guessed_low, guessed_size
+
         small = np.flatnonzero(size <= _SMALL)
         while len(small):
             own, at = low.take(small), ends.take(small)
@@ -152,7 +138,7 @@ def encode(ids: np.ndarray, block: int = 4096) -> list[bytes]:
             low[small] = (own & (_SMALL - 1)) << 16
             size[small] = grown = size.take(small) << 16
             small = small[grown <= _SMALL]
-        model.learn(now, class_at, other, same_two, same_one)
+        model.learn(now, hit)
 
     for _ in range(4):
         words[ends] = low >> _FRONT
@@ -166,17 +152,21 @@ def encode(ids: np.ndarray, block: int = 4096) -> list[bytes]:
         own = ids[lane * block : (lane + 1) * block].astype("<u4")
         data = words[begin + 1 : end].astype("<u2").tobytes()
         coded.append(_HEADER.pack(MAGIC, len(own), zlib.crc32(own.tobytes()), len(data) // 2) + data)
-    return coded
+    return _pack_odds(known, odds), coded
 
 
-def decode(blocks: list[bytes]) -> np.ndarray:
-    """The ids of these blocks, one after the other. Raises ValueError for damaged blocks."""
+def decode(table: bytes, blocks: list[bytes]) -> np.ndarray:
+    """The ids of these blocks, one after the other. Raises ValueError for damaged blocks or tables."""
     if not blocks:
         return np.zeros(0, np.uint32)
     heads = [_HEADER.unpack_from(b) for b in blocks]
     for (magic, _, _, n), data in zip(heads, blocks):
         if magic != MAGIC or len(data) != _HEADER.size + 2 * n:
             raise ValueError("not a block of token ids")
+    known, odds = _unpack_odds(table)
+    if odds.sum() != 1 << _ODDS_BITS or known[-1] > MOST_ID:
+        raise ValueError("not a table of token ids")
+    begin_of, number_at = np.cumsum(odds) - odds, np.repeat(np.arange(len(known), dtype=np.int32), odds)
     lanes, longest = len(blocks), max(h[1] for h in heads)
     # a lane that has ended (or is damaged) reads on in bounds, and what it decodes is dropped
     flat = np.frombuffer(b"".join(b[_HEADER.size :] for b in blocks), "<u2")
@@ -188,33 +178,26 @@ def decode(blocks: list[bytes]) -> np.ndarray:
         code = (code << 16) | flat.take(read, mode="clip")
         read += 1
     model, steps = _Model(lanes), np.zeros((longest, lanes), np.int32)
-    every_class = np.tile(np.arange(_CLASSES, dtype=np.uint8), lanes)
-    place_base = np.arange(lanes) << _CLASS_BITS
 
     for step in range(longest):
-        if model.renewed():  # the class at each place of the order-0 range
-            class_of = np.repeat(every_class, model.flat_shares)
-        two, one, end_two, end_one = model.predict()
-        size >>= _UNIT_BITS
-        wide = size << _CLASS_BITS
-        from_one, from_other = end_two * wide, end_one * wide
-        hit_two, other = code < from_one, code >= from_other
-        left = (65536 - end_one) * size
-        place = np.minimum((code - from_other) * other // left, (1 << _CLASS_BITS) - 1)
-        classes = class_of.take(place_base + place, mode="clip")
-        class_at = model.count_base + classes
-        begin = np.where(other, from_other + left * model.flat_begins.take(class_at), from_one)
-        begin[hit_two] = 0
-        code -= begin
-        size = np.where(other, left * model.flat_shares.take(class_at), from_other - from_one)
-        np.copyto(size, from_one, where=hit_two)
-        extra = _EXTRA.take(classes) * other
-        size >>= extra
-        rest = np.minimum(code // size, (1 << extra) - 1)
-        code -= rest * size
-
-        now = np.where(other, _FIRST.take(classes) + rest, one)
-        np.copyto(now, two, where=hit_two)
+        guess, end_two, end_one = model.predict()
+        size >>= 16
+        from_other = end_one * size
+        guessed = np.flatnonzero(code < from_other)
+        end, unit, own = end_two.take(guessed), size.take(guessed), code.take(guessed)
+        from_one = end * unit
+        two = own < from_one
+        guessed_size = np.where(two, from_one, from_other.take(guessed) - from_one)
+        code -= from_other
+        size *= 65536 - end_one
+        size >>= _ODDS_BITS
+        number = number_at.take(code // size, mode="clip")
+        code -= begin_of.take(number) * size
+        size *= odds.take(number)
+        now = known.take(number)
+        code[guessed], size[guessed] = np.where(two, own, own - from_one), guessed_size
+        now[guessed] = guess.take(np.where(two, guessed, guessed + lanes))
+
         small = np.flatnonzero(size <= _SMALL)
         while len(small):
             at = read.take(small)
@@ -223,7 +206,7 @@ def decode(blocks: list[bytes]) -> np.ndarray:
             size[small] = grown = size.take(small) << 16
             small = small[grown <= _SMALL]
         steps[step] = now
-        model.learn(now, class_at, other, two == now, one == now)
+        model.learn(now, guess == np.concatenate((now, now)))
 
     ids = np.ascontiguousarray(steps.T, "<u4")
     for lane, (_, n, checksum, _) in enumerate(heads):

@@ -2,7 +2,7 @@
 
 Documents are sorted by id over the whole corpus and written as frames. A frame is one row of a
 Parquet file, which gives atomic writes on any storage: the shard and frame numbers, the ids and
-token counts of its documents, and the coded blocks of :mod:`feedloom.llm.token_coder`. A document
+token counts of its documents, and the odds and coded blocks of :mod:`feedloom.llm.token_coder`. A document
 never spans two frames, so every frame can be read on its own.
 """
 
@@ -22,7 +22,7 @@ from feedloom.llm import token_coder
 
 FRAME_IDS = 1 << 22  # a frame is closed once it has this many ids
 _KNOWN_WORDS = 300_000  # a task starts afresh once it knows more
-_FRAME = "shard int, frame int, doc_ids array<long>, tokens array<int>, blocks array<binary>"
+_FRAME = "shard int, frame int, doc_ids array<long>, tokens array<int>, odds binary, blocks array<binary>"
 _SIGNS = bytes(b for b in range(128) if not chr(b).isalnum() and b != ord("'"))
 
 
@@ -95,8 +95,8 @@ def write_tokens(
         shard, frame, ids, held, size = TaskContext.get().partitionId(), 0, [], [], 0
 
         def close() -> pa.RecordBatch:
-            coded = token_coder.encode(np.concatenate(held), block)
-            row = {"shard": shard, "frame": frame, "doc_ids": ids, "tokens": list(map(len, held)), "blocks": coded}
+            odds, blocks = token_coder.encode(np.concatenate(held), block)
+            row = {"shard": shard, "frame": frame, "doc_ids": ids, "tokens": list(map(len, held)), "odds": odds, "blocks": blocks}
             return pa.RecordBatch.from_pylist([row], schema=fields)
 
         for batch in batches:
@@ -136,7 +136,7 @@ def read_tokens(spark: SparkSession, path: str, with_ids: bool = False) -> DataF
             for i in range(len(batch)):
                 row = batch.slice(i, 1).to_pylist()[0]
                 ends = np.cumsum(row["tokens"])
-                own = np.split(token_coder.decode(row["blocks"]), ends[:-1])
+                own = np.split(token_coder.decode(row["odds"], row["blocks"]), ends[:-1])
                 out = {
                     "shard": pa.array([row["shard"]] * len(own), pa.int32()),
                     "frame": pa.array([row["frame"]] * len(own), pa.int32()),

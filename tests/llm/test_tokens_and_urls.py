@@ -18,17 +18,31 @@ def test_blocks_round_trip(size, kind):
     draw = np.random.default_rng(size)
     ids = {"random": draw.integers(0, token_coder.MOST_ID + 1, size), "repeated": np.arange(size) % 3,
            "skewed": draw.zipf(1.3, size) % 50_000}[kind]
-    blocks = token_coder.encode(ids, 1000)
-    assert token_coder.decode(blocks).tolist() == ids.tolist()
+    odds, blocks = token_coder.encode(ids, 1000)
+    assert token_coder.decode(odds, blocks).tolist() == ids.tolist()
     if len(blocks) > 1:  # blocks do not depend on each other
-        assert token_coder.decode(blocks[1:2]).tolist() == ids[1000:2000].tolist()
+        assert token_coder.decode(odds, blocks[1:2]).tolist() == ids[1000:2000].tolist()
 
 
 def test_damage_is_noticed():
-    block = bytearray(token_coder.encode(np.arange(500))[0])
+    odds, blocks = token_coder.encode(np.arange(500))
+    block = bytearray(blocks[0])
     block[40] ^= 1  # deliberately corrupted
     with pytest.raises(ValueError):
-        token_coder.decode([bytes(block)])
+        token_coder.decode(odds, [bytes(block)])
+    with pytest.raises(ValueError):
+        token_coder.decode(odds[:-9], blocks)
+
+
+def test_coding_beats_plain_frequencies_and_zlib(spark):
+    docs = spark.read.parquet(f"{os.environ['TEST_DATA_DIR']}/sf0.001/documents.parquet").orderBy("doc_id")
+    encode = token_files.text_encoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), drops_blanks=True)
+    ids = np.concatenate(encode([(row.text or "").encode() for row in docs.select("text").collect()]))
+    odds, blocks = token_coder.encode(ids)
+    shares = np.bincount(ids)[np.unique(ids)] / len(ids)
+    coded = len(odds) + sum(map(len, blocks))
+    assert coded < -(shares * np.log2(shares)).sum() * len(ids) / 8
+    assert coded < len(zlib.compress(ids.astype("<u2").tobytes()))
 
 
 def test_token_files_hold_the_tokenizer_ids_in_order(spark, odd_docs, no_docs):
