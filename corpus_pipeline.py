@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,20 +68,39 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that the sources reach their target weights.
 
     A document comes as often as the mix takes its words, rounded to whole documents. Texts without
-    words, NULL and empty ones too, are left out.
+    words, NULL and empty ones too, are left out. Rows are sorted by their place in the mix, so the
+    written files hold the sources close to their shares in every stretch.
     """
-    taken = mixing.mix_sources(docs, weights=(5, 2, 1), total=1.5, most=2.0)
-    copies = F.round(F.max("taken") / F.max("size")).cast("int").alias("copies")
-    taken = taken.where("taken > 0").groupBy("text_hash").agg(copies).where("copies > 0")
-    keyed = docs.select(F.struct("*").alias("doc"), F.xxhash64("doc_id", "text").alias("text_hash"))
-    mixed = keyed.join(taken, "text_hash").select("doc", F.explode(F.sequence(F.lit(1), "copies")))
-    return mixed.select("doc.*")
+    keyed = _keyed(docs)
+    sources = keyed.select(F.col("key").alias("doc_id"), "doc.text", "doc.source")
+    mix = mixing.schedule_documents(sources, weights=(5, 2, 1), total=1.5, most=2.0).withColumnRenamed("doc_id", "key")
+    return keyed.join(mix, "key").repartitionByRange("slot", "place").sortWithinPartitions("slot", "place").select("doc.*")
+
+
+def _in_stored_order(docs: DataFrame) -> tuple[DataFrame, list[str]]:
+    """Ids and texts with the columns that tell where each row stands in the Parquet files it comes from.
+
+    Rows that come from no file are told apart by their ids.
+    """
+    try:
+        stored = docs.metadataColumn("_metadata")
+        part = F.regexp_extract(stored["file_name"], r"^part-(\d+)", 1).cast("int").alias("part")
+        placed = docs.select("doc_id", "text", part, stored["file_name"].alias("file"), stored["row_index"].alias("row"))
+        return placed, ["part", "file", "row"]
+    except AnalysisException:
+        return docs, ["doc_id"]
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write the corpus as coded token ids; returns where each document stands in the files."""
+    """Write the corpus as coded token ids; returns where each document stands in the files.
+
+    Documents keep the order of the files they are read from, which is that of the mix. NULL and
+    empty texts are a closing id each.
+    """
     path = fresh_dir(spark, "corpus-tokens")
-    token_files.write_tokens(docs, path, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), end_id=2)
+    placed, order = _in_stored_order(docs)
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    token_files.write_tokens(placed, path, tokenizer, end_id=2, order=order)
     return token_files.read_tokens(spark, path)
 
 

@@ -86,6 +86,20 @@ def mix_sources(
     )
 
 
+def schedule_documents(docs: DataFrame, **options) -> DataFrame:
+    """The mix in whole documents: ``doc_id``, ``slot`` and ``place``, one row for each time it comes.
+
+    A document comes once for each turn in which the mix takes half of its words or more, and stands
+    where its first piece does. Rows that share an id stand together. ``options`` are those of
+    :func:`schedule_pieces`.
+    """
+    where = fresh_dir(docs.sparkSession, "mix-pieces")
+    schedule_pieces(docs, **options)[1].write.parquet(where)
+    pieces = docs.sparkSession.read.parquet(where).groupBy("doc_id", "row", "turn", "size")
+    copies = pieces.agg(F.sum(F.expr("last_word - first_word + 1")).alias("words"), F.min(F.struct("slot", "place")).alias("at"))
+    return copies.where("2 * words >= size").groupBy("doc_id", "turn").agg(F.min("at").alias("at")).select("doc_id", "at.*")
+
+
 def schedule_pieces(
     docs: DataFrame,
     weights: tuple[float, ...] = (5, 2, 1),
@@ -103,8 +117,9 @@ def schedule_pieces(
 
     Returns two tables, linked by ``row``. The first has one line per row of ``docs``: ``row``,
     ``doc_id``, ``text_hash``, ``size``, ``source_size`` and ``target``. The second has the pieces:
-    ``slot``, ``place``, ``source``, ``row``, ``doc_id``, ``text_hash``, ``first_word`` and
-    ``last_word`` (from 0, both included). Sorted by ``slot`` and ``place``, the word of the slot
+    ``slot``, ``place``, ``source``, ``row``, ``doc_id``, ``text_hash``, ``size``, ``turn`` (0 when
+    the stream of the source runs for the first time), ``first_word`` and ``last_word`` (from 0, both
+    included). Sorted by ``slot`` and ``place``, the word of the slot
     at which a piece begins, the pieces are the mix.
     """
     spark = docs.sparkSession
@@ -129,8 +144,8 @@ def schedule_pieces(
     stream = _before(known.select("*", part), "part", ["text_hash", "row"], "size").where("size > 0")
     again = F.explode(F.sequence(F.lit(0), F.lit(math.ceil(most) - 1))).alias("turn")
     begins = (F.col("before") + F.col("turn") * F.col("source_size")).alias("begins")
-    of_row = ["source", "row", "doc_id", "text_hash"]
-    pieces = stream.select("*", again).select(*of_row, "source_no", "size", "words", begins).where("begins < words")
+    of_row = ["source", "row", "doc_id", "text_hash", "size", "turn"]
+    pieces = stream.select("*", again).select(*of_row, "source_no", "words", begins).where("begins < words")
     ends = F.least(F.col("begins") + F.col("size"), F.col("words"))
     pieces = pieces.select(*of_row, "source_no", "begins", ends.alias("ends"))
     first, last = F.expr(f"begins div {block}"), F.expr(f"(ends - 1) div {block}")

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import os
 import zlib
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -76,12 +76,18 @@ def text_encoder(tokenizer_file: str, drops_blanks: bool, most_known: int = _KNO
 
 
 def write_tokens(
-    docs: DataFrame, path: str, tokenizer_file: str, end_id: int = 2, drops_blanks: bool = True, block: int = 4096
+    docs: DataFrame,
+    path: str,
+    tokenizer_file: str,
+    end_id: int = 2,
+    drops_blanks: bool = True,
+    block: int = 4096,
+    order: Sequence[str] = ("doc_id",),
 ) -> None:
-    """Tokenize ``docs`` (``doc_id``, ``text``) and write the ids to ``path``, in ascending ``doc_id`` order.
+    """Tokenize ``docs`` (``doc_id``, ``text``) and write the ids to ``path``, in ascending ``order`` of these columns.
 
-    ``end_id`` closes every document. NULL counts as an empty text. Rows with equal ids are ordered
-    by a hash of their text, and a NULL id comes first. Set ``drops_blanks`` to False for tokenizers
+    ``end_id`` closes every document. NULL counts as an empty text. Rows that are equal in ``order``
+    are ordered by a hash of their text, and NULL comes first. Set ``drops_blanks`` to False for tokenizers
     whose tokens contain white space; with it, each distinct word is tokenized once. The tokenizer
     file must be readable on every executor. Other columns of ``docs`` are ignored.
     """
@@ -112,11 +118,10 @@ def write_tokens(
         if held:
             yield close()
 
-    order = ["doc_id", "text_hash"]
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    texts = texts.select("doc_id", F.col("text").cast("binary"), F.xxhash64("text").alias("text_hash"))
-    texts = texts.repartitionByRange(*order).sortWithinPartitions(*order)
-    texts.drop("text_hash").mapInArrow(run, _FRAME).write.parquet(path)
+    text = F.coalesce("text", F.lit(""))
+    texts = docs.select("doc_id", text.cast("binary").alias("text"), F.struct(*order, F.xxhash64(text)).alias("place"))
+    texts = texts.repartitionByRange("place").sortWithinPartitions("place")
+    texts.drop("place").mapInArrow(run, _FRAME).write.parquet(path)
 
 
 def _earlier(order: WindowSpec) -> Column:

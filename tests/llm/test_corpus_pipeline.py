@@ -1,6 +1,7 @@
 """Stages of the corpus pipeline on small made-up rows."""
 
 import corpus_pipeline
+from feedloom.session import fresh_dir
 
 
 def test_unlabelled_texts_pass_the_language_stage(spark, odd_docs):
@@ -33,3 +34,29 @@ def test_stages_keep_columns_of_any_name(spark, odd_docs, no_docs, scratch):
     assert kept["near_duplicates"] == ["1", "3", "5", "6", "7", "None"]
     assert kept["decontamination"] == [x for x in everything if x not in "12"]
     assert set(kept["mixing"]) <= {"1", "2", "5", "6", "7", "None"}
+
+
+def test_tokens_are_written_in_the_order_of_the_mix(spark):
+    rows = [(i, f"{'rare' if i % 4 else 'common'} text {i} " + "of some words " * 900, "ab"[i % 4 == 0]) for i in range(80)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(5)
+    where = fresh_dir(spark, "mixed")
+    corpus_pipeline.mix_sources(spark, docs, "").write.parquet(where)
+    found = corpus_pipeline.write_tokens(spark, spark.read.parquet(where), "").orderBy("start").collect()
+    written = [r.doc_id for r in found]
+    assert written != sorted(written)
+    sources = [rows[i][2] for i in written]
+    share = sources.count("b") / len(sources)
+    for end in range(10, len(sources)):  # every beginning of the corpus holds the sources close to their shares
+        assert abs(sources[:end].count("b") - share * end) < 4
+    unstored = corpus_pipeline.write_tokens(spark, docs, "").orderBy("start").collect()
+    assert [r.doc_id for r in unstored] == list(range(80))
+
+
+def test_whole_run_takes_odd_and_no_rows(spark, odd_docs, no_docs):
+    for docs in (odd_docs, no_docs):
+        folder = fresh_dir(spark, "tables")
+        docs.write.parquet(f"{folder}/documents.parquet")
+        spark.createDataFrame([("b1", "one two three")], "item_id string, text string").write.parquet(f"{folder}/benchmark.parquet")
+        found = corpus_pipeline.run(spark, folder).collect()
+        assert bool(found) == (docs is odd_docs)
+        assert {r.doc_id for r in found} <= {1, 6, 7, None}
