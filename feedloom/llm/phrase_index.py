@@ -137,7 +137,11 @@ def _search(texts: DataFrame, windows: DataFrame, where: str, slack: int) -> Dat
     rare = ranked.select("words", F.explode(F.slice("by_n", 1, slack + 2)).alias("rare"))
     lists = rare.join(postings, F.col("rare.term") == F.col("term")).groupBy("digest", "words")
     starts = lists.agg(F.flatten(F.collect_list(F.expr("transform(positions, p -> p - rare.offset)"))).alias("all"))
-    meeting = F.expr("filter(array_distinct(all), s -> size(filter(all, x -> x = s)) >= least(2, size(words)))")
+    # a start that two lists share stands twice in a row once all are sorted
+    meeting = F.expr(
+        """array_distinct(IF(size(words) = 1, all,
+             flatten(transform(array(array_sort(all)), a -> filter(a, (s, i) -> s = get(a, i - 1))))))"""
+    )
     both = starts.select("digest", "words", meeting.alias("starts")).join(windows, "words")
     # how many words differ at each start; a start outside the stored passages has no answer
     compared = F.expr(
