@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from feedloom.functions.nulls import null_token_to_null
 from feedloom.operators.history import value_history
-from feedloom.plans import history_jobs
+from feedloom.plans import history_jobs, product_ids
 from feedloom.plans.catalog_queries import table
 from feedloom.session import fresh_dir
 from feedloom.sources.tables import create_table
@@ -67,3 +67,19 @@ def feed_file_rollback(spark: SparkSession, root: str, file_id: int | None = Non
     path = fresh_dir(spark, "catalog-by-key")
     history_jobs.build_catalog(records, path)
     return history_jobs.roll_back_file(records, path, file_id)
+
+
+def product_id_registry(spark: SparkSession, root: str) -> DataFrame:
+    """A permanent number for every product: first those of the stored catalog, then new ones as files bring them."""
+    path, keys = fresh_dir(spark, "product-ids"), ["sku", "name"]
+    stored = table(spark, root, "catalog_base").select(*keys).dropna().distinct()
+    product_ids.number_products(spark, stored.withColumn("first_file_id", F.lit(None).cast("long")), path, keys)
+    register_files(spark, file_records(spark, root, keys, keys), path)
+    return product_ids.read_product_ids(spark, path)
+
+
+def register_files(spark: SparkSession, records: DataFrame, path: str) -> None:
+    """Number the products that are new in these :func:`file_records`, in the order of their first record."""
+    seen = F.min(F.struct("arrived_at", "file_name", "file_id", "row_no")).alias("seen")
+    first = records.dropna(subset=["sku", "name"]).groupBy("sku", "name").agg(seen)
+    product_ids.number_products(spark, first.withColumn("first_file_id", F.col("seen.file_id")), path, ["seen", "sku", "name"])

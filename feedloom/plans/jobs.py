@@ -46,7 +46,7 @@ from feedloom.operators.feeds import (
 )
 from feedloom.functions.nulls import null_token_to_null
 from feedloom.functions.text import file_stem
-from feedloom.session import names_beside, path_exists
+from feedloom.session import make_path, names_beside, path_exists, rename_path
 from feedloom.sources.csv import FEED_COLUMNS, FeedScan, scan_feed
 from feedloom.sources.parts import check_parts, read_parts, settle_parts, stage_parts, touched_parts
 from feedloom.sources.tables import (
@@ -381,7 +381,8 @@ def load(spark: SparkSession, landing: str | Sequence[str], tables_root: str, *,
     Every header column is kept as text (one without a name of its own as ``_c<place>``), a record
     longer than its header raises an error, null markers become NULL, and when the file has all
     key columns, records repeating a key keep the lowest position only. A file whose table
-    exists fails alone; the others load. Returns one row per file: ``table_name``, ``path``,
+    exists fails alone; the others load. Files with equal columns are written at once, aside, and
+    each table then appears whole by one rename. Returns one row per file: ``table_name``, ``path``,
     ``status`` (``created`` or ``exists``) and ``rows``.
     """
     scan = scan_feed(spark, landing, FEED_COLUMNS, **scan_options)
@@ -391,26 +392,37 @@ def load(spark: SparkSession, landing: str | Sequence[str], tables_root: str, *,
             .select("file_path", file_stem(F.col("file_name")).alias("table_name"), "header", "widest")
             .collect()
         )
-        pos = scan.positional
-        results = []
+        taken = set(names_beside(spark, f"{tables_root}/x"))
+        results, by_header = [], {}
         for f in files:
             if f.widest > len(f.header):
                 raise ValueError(f"{f.file_path}: a record has {f.widest} fields, the header has {len(f.header)}")
+            if f.table_name in taken:
+                results.append((f.table_name, f"{tables_root}/{f.table_name}", "exists", None))
+                continue
+            taken.add(f.table_name)
             lowered = [h.lower() for h in f.header]
             # a column without a name of its own is called by its place
-            header = [h if h and lowered.index(h.lower()) == i else f"_c{i}" for i, h in enumerate(f.header)]
-            name = f.table_name
-            path = f"{tables_root}/{name}"
-            recs = pos.where(F.col("file_path") == f.file_path).select(
-                "row_no", *[null_token_to_null(F.col(f"_c{i}")).alias(h) for i, h in enumerate(header)]
+            header = tuple(h if h and lowered.index(h.lower()) == i else f"_c{i}" for i, h in enumerate(f.header))
+            by_header.setdefault(header, []).append((f.file_path, f.table_name))
+
+        staged = f"{tables_root}/.load-{new_run_id()}"
+        make_path(spark, tables_root)
+        for number, (header, own) in enumerate(by_header.items()):
+            names = F.broadcast(spark.createDataFrame(own, "file_path string, _table string"))
+            recs = scan.positional.join(names, "file_path").select(
+                "_table", "row_no", *[null_token_to_null(F.col(f"_c{i}")).alias(h) for i, h in enumerate(header)]
             )
             if all(k in header for k in keys):
-                recs, _ = split_first(recs, list(keys), ["row_no"], ["row_no"])
-            if path_exists(spark, path):
-                results.append((name, path, "exists", None))
-                continue
-            create_table(recs, path)
-            results.append((name, path, "created", spark.read.parquet(path).count()))
+                recs, _ = split_first(recs, ["_table", *keys], ["row_no"], ["_table", "row_no"])
+            create_table_by(recs.repartitionByRange("_table", "row_no"), "_table", f"{staged}/{number}")
+            written = spark.read.option("basePath", f"{staged}/{number}").schema("row_no long, _table string").parquet(f"{staged}/{number}")
+            rows = {r["_table"]: r["count"] for r in written.groupBy("_table").count().collect()}
+            for folder in names_beside(spark, f"{staged}/{number}/x"):
+                if folder.startswith("_table="):
+                    name = unquote(folder.removeprefix("_table="))
+                    rename_path(spark, f"{staged}/{number}/{folder}", f"{tables_root}/{name}")
+                    results.append((name, f"{tables_root}/{name}", "created", rows[name]))
         return spark.createDataFrame(results, "table_name string, path string, status string, rows long")
     finally:
         scan.release()

@@ -5,11 +5,12 @@ from collections import Counter
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedloom import session
 from feedloom.functions.nulls import NULL_TOKENS
-from feedloom.plans import feed_queries, history_jobs
+from feedloom.plans import feed_queries, history_jobs, product_ids
 from feedloom.sources import parts
 from feedloom.sources.parts import read_parts
 
@@ -151,3 +152,29 @@ def test_rollback_writes_only_touched_parts_and_survives_a_stop(spark, scratch,
     assert history_jobs.roll_back_file(records, path, 2).count() == 0
     assert {tuple(r) for r in read_parts(spark, path, schema).collect()} == want
     assert 0 < len(before - files_below(path)) <= 2
+
+
+def test_product_ids_follow_the_first_record(spark, root):
+    base = pd.read_parquet(f"{root}/catalog_base.parquet").dropna(subset=["sku", "name"])
+    want = {key: None for key in sorted(set(zip(base.sku, base.name)), key=lambda k: (k[0].encode(), k[1].encode()))}
+    for file, rows in feed_files(root):
+        for row in rows:
+            if row.get("sku") is not None and row.get("name") is not None:
+                want.setdefault((row["sku"], row["name"]), file.file_id)
+    got = feed_queries.product_id_registry(spark, root).orderBy("product_id").collect()
+    assert [(r.sku, r.name, r.product_id, r.first_file_id) for r in got] == [(*key, i, file) for i, (key, file) in enumerate(want.items(), 1)]
+
+
+def test_later_files_change_no_product_id(spark, root):
+    keys, path = ["sku", "name"], session.fresh_dir(spark, "product-ids")
+    assert product_ids.read_product_ids(spark, path).count() == 0
+    records = feed_queries.file_records(spark, root, keys, keys)
+    middle = records.agg(F.percentile_approx("arrived_at", 0.5)).first()[0]
+    given = {}
+    for part in (records.where(F.col("arrived_at") <= middle), records, records):
+        feed_queries.register_files(spark, part, path)
+        now = {(r.sku, r.name): r.product_id for r in product_ids.read_product_ids(spark, path).collect()}
+        assert given.items() <= now.items()
+        assert sorted(now.values()) == list(range(1, len(now) + 1))
+        given = now
+    assert given

@@ -132,6 +132,21 @@ def test_wide_file_with_keys_last(spark, scratch):
     assert (row["c0"], row["name"], row["_c198"], row["sku"], row["description"]) == ("0", "197", "198", "199", "200")
 
 
+def test_load_makes_a_table_for_each_file(spark, scratch):
+    land, root = os.path.join(scratch, "in"), os.path.join(scratch, "tables")
+    os.makedirs(land)
+    files = {"a=1 b": "name,sku\nx,1\nx,1\ny,NULL\n", "7": "name,sku\nx,1\n", "07": "sku,other\n1,2\n1,2\n"}
+    for name, text in files.items():
+        _write(land, f"{name}.csv", text, 1_000)
+    spark.range(3).write.parquet(os.path.join(root, "7"))
+    made = {r.table_name: (r.status, r.rows) for r in jobs.load(spark, land, root).collect()}
+    assert made == {"a=1 b": ("created", 2), "7": ("exists", None), "07": ("created", 2)}
+    kept = spark.read.parquet(os.path.join(root, "a=1 b"))
+    assert sorted((r.row_no, r.name, r.sku) for r in kept.collect()) == [(1, "x", "1"), (3, "y", None)]
+    assert spark.read.parquet(os.path.join(root, "7")).columns == ["id"]
+    assert {r.status for r in jobs.load(spark, land, root).collect()} == {"exists"}
+
+
 def test_load_refuses_records_longer_than_their_header(spark, scratch):
     _write(scratch, "long.csv", "a,b\n1,2,3\n", 1_000)
     with pytest.raises(ValueError, match="3 fields"):
