@@ -56,11 +56,11 @@ _OTHER = {
     "epl-2.0": ["made available under the terms of the {Eclipse Public License 2.0}", "{Eclipse Public License - v 2.0}"],
     "cc0-1.0": ["{CC0 1.0 Universal}", "dedicated to the public domain under {CC0 1.0}"],
     "unlicense": ["This is free and unencumbered software {released into the public domain}"],
-    "mit-text": [
+    "mit": [
         "Permission is hereby granted, free of charge, to any person obtaining a copy of {this software and "
         "associated documentation files}, to deal in the Software without restriction"
     ],
-    "bsd-text": [
+    "bsd": [
         "{Redistribution and use in source and binary forms}, with or without modification, are permitted "
         "provided that the following conditions are met"
     ],

@@ -131,6 +131,10 @@ def test_licence_notices(spark, odd_docs):
     ("Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
      "granted, provided that the above copyright notice appears in all copies", ["isc"]),
     ("Released under the BSD License.", ["bsd"]),
+    ("Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+     "documentation files (the Software), to deal in the Software without restriction", ["mit"]),
+    ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
+     "the following conditions are met:", ["bsd"]),
     ("Released under the Foo License.", []),
     ("Licensed under the MIT License or the Apache License, Version 2.0", ["apache-2.0", "mit"]),
     ("SPDX-License-Identifier: GPL-2.0-or-later", ["gpl-2.0"]),
