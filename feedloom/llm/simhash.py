@@ -10,6 +10,9 @@ Groups are found without listing all pairs of a dense group. Copies with one fin
 once. Then each fingerprint is linked to the smallest one under the same key. Only pairs whose two
 sides this left apart are compared afterwards, and at least one side of each of them stands outside
 the largest part of its key, so only those outsiders are joined with the rest.
+
+Every table here has up to a row for each fingerprint, and compresses well. Spark would judge some by
+their size on disk and broadcast them through the driver, so all joins ask for a merge join.
 """
 
 from __future__ import annotations
@@ -92,6 +95,11 @@ def _close(a: str, b: str, distance: int) -> Column:
     return on_ring(differing, distance) & (F.bit_count(differing) <= distance)
 
 
+def _merge(left: DataFrame, right: DataFrame, on: str, how: str = "inner") -> DataFrame:
+    """Join without sending either side through the driver."""
+    return left.join(right.hint("merge"), on, how)
+
+
 def connect(links: DataFrame) -> DataFrame:
     """``node``, ``root`` for each node of ``links`` (``a``, ``b``): the smallest node reachable.
 
@@ -107,11 +115,11 @@ def connect(links: DataFrame) -> DataFrame:
     first.select("node", F.least("node", "root").alias("root"), F.lit(True).alias("moved")).write.parquet(f"{where}/0")
     step = 0
     while (roots := spark.read.parquet(f"{where}/{step}")).where("moved").limit(1).count():
-        near = both.join(roots.select(F.col("node").alias("other"), "root"), "other").groupBy("node")
+        near = _merge(both, roots.select(F.col("node").alias("other"), "root"), "other").groupBy("node")
         near = near.agg(F.min("root").alias("near"))
-        nearer = roots.join(near, "node").select("node", F.col("root").alias("old"), F.least("root", "near").alias("via"))
+        nearer = _merge(roots, near, "node").select("node", F.col("root").alias("old"), F.least("root", "near").alias("via"))
         above = roots.select(F.col("node").alias("via"), F.col("root").alias("up"))
-        after = nearer.join(above, "via").select("node", F.least("via", "up").alias("root"), "old")
+        after = _merge(nearer, above, "via").select("node", F.least("via", "up").alias("root"), "old")
         step += 1
         after.select("node", "root", (F.col("root") != F.col("old")).alias("moved")).write.parquet(f"{where}/{step}")
     return roots.select("node", "root")
@@ -136,21 +144,21 @@ def group_fingerprints(prints: DataFrame, distance: int = 4) -> DataFrame:
         .agg(F.min("fingerprint").alias("hub"), F.max("fingerprint").alias("last"))
         .where("hub < last")
     )
-    keyed.join(hubs.drop("last"), "key").write.parquet(f"{where}/met")
+    _merge(keyed, hubs.drop("last"), "key").write.parquet(f"{where}/met")
     met = spark.read.parquet(f"{where}/met")
 
     to_hub = met.where("fingerprint <> hub").where(_close("fingerprint", "hub", distance))
     to_hub.select(F.col("fingerprint").alias("a"), F.col("hub").alias("b")).distinct().write.parquet(f"{where}/hub")
     to_hub = spark.read.parquet(f"{where}/hub")
     parts = connect(to_hub).select(F.col("node").alias("fingerprint"), "root")
-    met = met.select("key", "fingerprint").join(parts, "fingerprint", "left")
+    met = _merge(met.select("key", "fingerprint"), parts, "fingerprint", "left")
     met = met.select("key", "fingerprint", F.coalesce("root", "fingerprint").alias("part"))
 
     shares = met.groupBy("key", "part").count().groupBy("key")
     largest = shares.agg(F.max_by("part", F.struct("count", "part")).alias("largest"), F.count("*").alias("parts"))
-    split = met.join(largest.where("parts > 1").drop("parts"), "key")
+    split = _merge(met, largest.where("parts > 1").drop("parts"), "key")
     outside = split.where("part <> largest").select("key", F.col("fingerprint").alias("other"), F.col("part").alias("own"))
-    across = split.join(outside, "key").where("part <> own").where(_close("fingerprint", "other", distance))
+    across = _merge(split, outside, "key").where("part <> own").where(_close("fingerprint", "other", distance))
     links = across.select(F.col("fingerprint").alias("a"), F.col("other").alias("b")).union(to_hub)
     return connect(links).select(F.col("node").alias("fingerprint"), "root")
 
@@ -176,7 +184,8 @@ def name_groups(prints: DataFrame, distance: int = 4) -> DataFrame:
     ``root``, the smallest fingerprint of the group, tells groups apart whatever their ids are.
     """
     smallest = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("smallest"))
-    roots = smallest.join(group_fingerprints(prints, distance), "fingerprint", "left")
+    roots = _merge(smallest, group_fingerprints(prints, distance), "fingerprint", "left")
     roots = roots.select("fingerprint", "smallest", F.coalesce("root", "fingerprint").alias("root"))
     names = roots.groupBy("root").agg(F.min("smallest").alias("component_id"))
-    return prints.join(roots.join(names, "root").select("fingerprint", "component_id", "root"), "fingerprint")
+    named = _merge(roots, names, "root").select("fingerprint", "component_id", "root")
+    return _merge(prints, named, "fingerprint")

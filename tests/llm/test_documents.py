@@ -57,6 +57,13 @@ def test_groups_of_fingerprints_equal_brute_force(spark):
     assert got == {i: smallest[top(p)] for i, p in enumerate(prints)}
 
 
+def test_fingerprints_are_not_broadcast(spark, capsys):
+    rows = spark.createDataFrame([(i, i) for i in range(8)], "doc_id long, fingerprint long")
+    simhash.name_groups(rows).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_near_duplicates_of_odd_rows(odd_docs, no_docs):
     got = {(r.doc_id, r.fingerprint, r.component_id) for r in simhash.near_duplicates(odd_docs).collect()}
     assert {(i, c) for i, _, c in got} >= {(1, 1), (2, 1), (3, 3), (4, 3), (6, 6), (7, 7)}
