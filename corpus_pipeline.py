@@ -49,7 +49,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     first = grouped.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy("root")
     first.agg(F.min("key").alias("key"), F.count("*").alias("rows")).write.parquet(f"{where}-kept")
     first = spark.read.parquet(f"{where}-kept")
-    kept = _keyed(docs).join(first.select("key"), "key", "left_semi")
+    # a key for each group: too many for the driver, which a broadcast would take them through
+    kept = _keyed(docs).join(first.select("key").hint("merge"), "key", "left_semi")
     if first.where("rows > 1").limit(1).count():
         kept = kept.dropDuplicates(["key"])
     return kept.select("doc.*")

@@ -18,6 +18,12 @@ def test_groups_with_null_or_shared_ids_keep_a_text_each(spark):
     assert sorted((r.text, r.doc_id) for r in kept) == [(texts[0], 5), (texts[1], 5), (texts[2], None)]
 
 
+def test_groups_to_keep_are_not_broadcast(spark, odd_docs, capsys):
+    corpus_pipeline.drop_near_duplicates(spark, odd_docs, "").explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_stages_keep_columns_of_any_name(spark, odd_docs, no_docs, scratch):
     passage = "the quick brown fox jumps over the lazy dog near the old river bank today"
     spark.createDataFrame([("b1", passage)], "item_id string, text string").write.parquet(f"{scratch}/benchmark.parquet")
