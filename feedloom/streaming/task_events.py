@@ -32,6 +32,15 @@ EVENT_SCHEMA = ("event_id long, task_id string, ts timestamp, received_at timest
                 "state string, runtime_s double, latency_s double, retries int, exception string")
 
 
+def in_received_order(events: DataFrame) -> DataFrame:
+    """The events as one sorted partition.
+
+    They are shuffled into it: coalescing would also run the steps before it in that one task,
+    which then holds the memory of all their partitions.
+    """
+    return events.repartition(1).sortWithinPartitions("received_at")
+
+
 def start_event_dedup(events: DataFrame, output: str, checkpoint: str, *, available_now: bool = True) -> StreamingQuery:
     """Append each event of the ``events`` stream once (earliest-received copy) to ``output``.
 
@@ -56,8 +65,7 @@ def start_event_dedup(events: DataFrame, output: str, checkpoint: str, *, availa
         # trigger, so each of their triggers holds one whole, contiguous range of arrivals and an
         # event-time watermark never overtakes on-time events of the next trigger. Bound the
         # source's trigger size (maxFilesPerTrigger) so that this one writer stays small.
-        fresh.coalesce(1).sortWithinPartitions("received_at").write.mode("overwrite").parquet(
-            f"{output}/batch={batch_id}")
+        in_received_order(fresh).write.mode("overwrite").parquet(f"{output}/batch={batch_id}")
         first.unpersist()
 
     w = events.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
@@ -210,6 +218,7 @@ def task_lifecycles(spark: SparkSession, summaries: str) -> DataFrame:
 
 
 __all__ = [
+    "in_received_order",
     "start_event_dedup",
     "read_deduped",
     "start_late_quarantine",

@@ -60,3 +60,11 @@ def test_an_event_that_is_days_late_changes_its_task(spark, scratch):
     run(stream())
     found = {r.task_id: (r.outcome, r.attempts, r.first_received and r.first_received.hour) for r in task_events.task_lifecycles(spark, f"{scratch}/summaries").collect()}
     assert found == {"t1": ("FAILURE", 6, 9), "t2": ("REVOKED", 2, None), "t3": ("FAILURE", 1, None)}
+
+
+def test_steps_before_the_one_sorted_file_keep_their_own_tasks(spark):
+    events = spark.range(0, 100, 1, 7).selectExpr("100 - id AS received_at", "spark_partition_id() AS task")
+    rows = task_events.in_received_order(events).selectExpr("*", "spark_partition_id() AS writer").collect()
+    assert [r.received_at for r in rows] == list(range(1, 101))
+    assert {r.writer for r in rows} == {0}
+    assert "coalesce" not in task_events.in_received_order(events)._jdf.queryExecution().executedPlan().toString().lower()
