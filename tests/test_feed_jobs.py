@@ -4,6 +4,7 @@ import os
 
 import pytest
 from pyspark.sql import Row
+from pyspark.sql import functions as F
 
 from feedloom.plans import jobs
 from feedloom.sources.csv import scan_feed
@@ -301,3 +302,16 @@ def test_update_writes_only_touched_parts_and_survives_a_stop(spark, scratch, mo
     jobs.update(spark, os.path.join(scratch, "up"), table, rejects, parts=8)  # moves the rest in
     assert _rows(jobs.read_catalog(spark, table)) == want
     assert len(before - files()) == len(files() - before) == 1
+
+
+def test_a_range_load_takes_a_limit_for_each_file(spark, scratch):
+    land, tables = os.path.join(scratch, "land"), os.path.join(scratch, "tables")
+    os.makedirs(land)
+    for name, records in (("a.csv", 5), ("b.csv", 3), ("c.csv", 1)):
+        _write(land, name, "".join(f"s{i},n{i}\n" for i in range(records)), 1_000)
+    headers = spark.createDataFrame([(f"{n}.csv", ["sku", "name"], most) for n, most in (("a", 4), ("b", 1), ("c", 0))],
+                                    "file_name string, header array<string>, most int")
+    first = jobs.load_ranges(spark, land, tables, headers, offset=0, limit=F.col("most"))
+    assert _rows(first.select("table_name", "rows")) == [("a", 4), ("b", 1)]
+    rest = jobs.load_ranges(spark, land, tables, headers)
+    assert _rows(rest.select("table_name", "rows")) == [("a", 1), ("b", 2), ("c", 1)]
