@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from feedloom.sources.csv import bind_headers, positional_schema, with_positions
 from feedloom.sources.tables import create_table
 from feedloom.streaming import task_events
 from feedloom.streaming.feeds import start_feed_stream
@@ -68,3 +69,16 @@ def test_steps_before_the_one_sorted_file_keep_their_own_tasks(spark):
     assert [r.received_at for r in rows] == list(range(1, 101))
     assert {r.writer for r in rows} == {0}
     assert "coalesce" not in task_events.in_received_order(events)._jdf.queryExecution().executedPlan().toString().lower()
+
+
+def test_a_batch_reads_its_file_table_without_parsing_again(spark, scratch):
+    put(f"{scratch}/land", "a.csv", "sku,name,description\ns1,Anvil,heavy\ns2,Bolt,\n", 1_000)
+    put(f"{scratch}/land", "b.csv", "name,sku\nCog,s3\n", 1_000)
+    raw = with_positions(spark.read.schema(positional_schema(5)).csv(f"{scratch}/land"), 5)
+    scan = bind_headers(raw, ("sku", "name", "description"), 5)
+    assert "Exchange" not in scan.files._jdf.queryExecution().executedPlan().toString()
+    assert sorted((f.file_name, f.header, f.records, f.widest) for f in scan.files.collect()) == [
+        ("a.csv", ["sku", "name", "description"], 2, 3), ("b.csv", ["name", "sku"], 1, 2)]
+    assert sorted(tuple(r)[1:] for r in scan.records.collect()) == [
+        ("a.csv", 1, "s1", "Anvil", "heavy"), ("a.csv", 2, "s2", "Bolt", None), ("b.csv", 1, "s3", "Cog", None)]
+    scan.release()
