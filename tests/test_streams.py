@@ -4,6 +4,8 @@ import os
 
 import pytest
 
+from feedloom.operators.dedup import split_marked
+from feedloom.operators.feeds import mark_repeats
 from feedloom.sources.csv import bind_headers, positional_schema, with_positions
 from feedloom.sources.tables import create_table
 from feedloom.streaming import task_events
@@ -82,3 +84,15 @@ def test_a_batch_reads_its_file_table_without_parsing_again(spark, scratch):
     assert sorted(tuple(r)[1:] for r in scan.records.collect()) == [
         ("a.csv", 1, "s1", "Anvil", "heavy"), ("a.csv", 2, "s2", "Bolt", None), ("b.csv", 1, "s3", "Cog", None)]
     scan.release()
+
+
+def test_repeats_are_marked_once_for_both_parts(spark):
+    rows = [("a", 0, 1, "s1", None), ("a", 0, 2, "s1", None), ("a", 0, 3, "s2", "Bolt"), ("b", 0, 1, "s1", None)]
+    records = spark.createDataFrame(rows, "file_name string, chunk long, row_no long, sku string, name string")
+    marked = mark_repeats(records).persist()
+    kept, rejected = split_marked(marked)
+    for part in (kept, rejected):
+        assert "Join" not in part._jdf.queryExecution().executedPlan().toString().split("InMemoryRelation")[0]
+    assert sorted((r.file_name, r.row_no) for r in kept.collect()) == [("a", 1), ("a", 3), ("b", 1)]
+    assert [(r.file_name, r.row_no) for r in rejected.collect()] == [("a", 2)]
+    marked.unpersist()
