@@ -5,7 +5,7 @@ import os
 import pytest
 
 from feedloom.operators.dedup import split_marked
-from feedloom.operators.feeds import mark_repeats
+from feedloom.operators.feeds import mark_repeats, update_counts
 from feedloom.sources.csv import bind_headers, positional_schema, with_positions
 from feedloom.sources.tables import create_table
 from feedloom.streaming import task_events
@@ -96,3 +96,13 @@ def test_repeats_are_marked_once_for_both_parts(spark):
     assert sorted((r.file_name, r.row_no) for r in kept.collect()) == [("a", 1), ("a", 3), ("b", 1)]
     assert [(r.file_name, r.row_no) for r in rejected.collect()] == [("a", 2)]
     marked.unpersist()
+
+
+def test_counts_group_only_the_stored_rows_that_a_feed_touches(spark):
+    catalog = spark.createDataFrame([(f"s{i}", None, "old") for i in range(50)], "sku string, name string, description string")
+    fields = "file_name string, arrived_at timestamp, chunk long, sku string, name string, description string"
+    kept = spark.createDataFrame([("a", None, 0, "s1", None, "new"), ("a", None, 0, "s2", None, "old"), ("a", None, 0, "x", None, "new")], fields)
+    files = spark.createDataFrame([("a", "ok", 3)], "file_name string, status string, records long")
+    counts = update_counts(files, catalog, kept, kept.where("false"), null_safe=True)
+    assert "LeftSemi" in counts._jdf.queryExecution().optimizedPlan().toString()
+    assert [tuple(r) for r in counts.collect()] == [("a", "loaded", 3, 0, 1, 2, 1)]
