@@ -6,6 +6,7 @@ import pytest
 
 from feedloom.operators.dedup import split_marked
 from feedloom.operators.feeds import mark_repeats, update_counts
+from feedloom.plans.jobs import write_rejects
 from feedloom.sources.csv import bind_headers, positional_schema, with_positions
 from feedloom.sources.tables import create_table
 from feedloom.streaming import task_events
@@ -106,3 +107,12 @@ def test_counts_group_only_the_stored_rows_that_a_feed_touches(spark):
     counts = update_counts(files, catalog, kept, kept.where("false"), null_safe=True)
     assert "LeftSemi" in counts._jdf.queryExecution().optimizedPlan().toString()
     assert [tuple(r) for r in counts.collect()] == [("a", "loaded", 3, 0, 1, 2, 1)]
+
+
+def test_rejects_from_many_tasks_make_one_file_for_each_source(spark, scratch):
+    rows = [(f"{source}.csv", i, f"s{i}") for source in "ab" for i in range(40)]
+    rejected = spark.createDataFrame(rows, "file_name string, row_no long, sku string").selectExpr("*", "0 AS chunk", "now() AS arrived_at")
+    path = write_rejects(rejected.repartition(20), f"{scratch}/rejects", "r")
+    for source in "ab":
+        assert len([f for f in os.listdir(f"{path}/source={source}") if f.endswith(".csv")]) == 1
+    assert spark.read.option("header", True).csv(path).count() == 80
