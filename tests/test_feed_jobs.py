@@ -5,7 +5,10 @@ import os
 import pytest
 from pyspark.sql import Row
 from pyspark.sql import functions as F
+from pyspark.sql.classic.dataframe import DataFrame
 
+from feedloom.operators.dedup import pick_per_key
+from feedloom.operators.feeds import apply_updates, update_counts, updates_and_counts
 from feedloom.plans import jobs
 from feedloom.sources.csv import scan_feed
 from feedloom.sources.tables import create_table
@@ -315,3 +318,52 @@ def test_a_range_load_takes_a_limit_for_each_file(spark, scratch):
     assert _rows(first.select("table_name", "rows")) == [("a", 4), ("b", 1)]
     rest = jobs.load_ranges(spark, land, tables, headers)
     assert _rows(rest.select("table_name", "rows")) == [("a", 1), ("b", 2), ("c", 1)]
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def _landing(scratch):
+    land = os.path.join(scratch, "land")
+    os.makedirs(land)
+    _write(land, "products.csv", PRODUCTS, 1_000)
+    _write(land, "changes.csv", CHANGES, 2_000)
+    return land
+
+
+def test_headers_are_found_without_shuffling_the_records(spark, scratch, monkeypatch):
+    plans, collect = [], DataFrame.toArrow
+    monkeypatch.setattr(DataFrame, "toArrow", lambda df: plans.append(_plan(df)) or collect(df))
+    scan = scan_feed(spark, _landing(scratch))
+    scan.release()
+    assert "LeftSemi" in plans[-1] and "SortMergeJoin" not in plans[-1].split("LeftSemi")[0].splitlines()[-1]
+
+
+def test_records_meet_their_small_file_table_without_a_shuffle(spark, scratch, monkeypatch):
+    plans, mark = [], jobs.mark_repeats
+    monkeypatch.setattr(jobs, "mark_repeats", lambda records, *rest: plans.append(_plan(records)) or mark(records, *rest))
+    jobs.ingest(spark, _landing(scratch), os.path.join(scratch, "products"), os.path.join(scratch, "rejects"))
+    assert "SortMergeJoin" not in plans[0].split("InMemoryRelation")[0]
+
+
+def test_a_carried_order_column_is_shuffled_once(spark):
+    df = spark.createDataFrame([("a", 2, "x"), ("a", 1, "y"), (None, 3, "z")], "k string, at int, v string")
+    first = pick_per_key(df, ["k"], ["at"], ["at", "v"])
+    assert ", at, at#" not in first._jdf.queryExecution().optimizedPlan().toString()
+    assert _rows(first) == [(None, 3, "z"), ("a", 1, "y")]
+
+
+@pytest.mark.parametrize("null_safe", [False, True])
+def test_one_join_gives_the_updated_catalog_and_its_counts(spark, null_safe):
+    catalog = spark.createDataFrame([("s1", "a", "old"), ("s1", "a", "older"), ("s2", "b", None), (None, "c", "x"), ("s9", "z", "left")],
+                                    "sku string, name string, description string")
+    kept = spark.createDataFrame([("f1", 1, 0, 1, "s1", "a", "new"), ("f2", 2, 0, 1, "s1", "a", "newer"), ("f1", 1, 0, 2, "s2", "b", None),
+                                  ("f1", 1, 0, 3, None, "c", "y"), ("f2", 2, 0, 2, "s3", "d", "first")],
+                                 "file_name string, arrived_at int, chunk long, row_no long, sku string, name string, description string")
+    files = spark.createDataFrame([("f1", "ok", 3), ("f2", "ok", 2)], "file_name string, status string, records int")
+    updated, counts, shared = updates_and_counts(files, catalog, kept, kept.where("false"), null_safe=null_safe)
+    assert _rows(updated) == _rows(apply_updates(catalog, kept, null_safe=null_safe))
+    assert _rows(counts) == _rows(update_counts(files, catalog, kept, kept.where("false"), null_safe=null_safe))
+    for frame in shared:
+        frame.unpersist()
