@@ -151,6 +151,20 @@ def test_load_makes_a_table_for_each_file(spark, scratch):
     assert {r.status for r in jobs.load(spark, land, root).collect()} == {"exists"}
 
 
+def test_load_drops_repeats_of_all_files_in_one_pass(spark, scratch, monkeypatch):
+    land, root, passes = os.path.join(scratch, "in"), os.path.join(scratch, "tables"), []
+    os.makedirs(land)
+    headers = ["name,sku", "sku,name", "more,sku,name", "sku"]
+    for i, header in enumerate(headers):
+        _write(land, f"f{i}.csv", f"{header}\n" + f"{','.join('v' * (header.count(',') + 1))}\n" * 2, 1_000)
+    split = jobs.split_first
+    monkeypatch.setattr(jobs, "split_first", lambda *args: passes.append(1) or split(*args))
+    made = {r.table_name: r.rows for r in jobs.load(spark, land, root).collect()}
+    assert made == {"f0": 1, "f1": 1, "f2": 1, "f3": 2}
+    assert [spark.read.parquet(os.path.join(root, f"f{i}")).columns for i in range(4)] == [["row_no", *h.split(",")] for h in headers]
+    assert len(passes) == 1
+
+
 def test_load_refuses_records_longer_than_their_header(spark, scratch):
     _write(scratch, "long.csv", "a,b\n1,2,3\n", 1_000)
     with pytest.raises(ValueError, match="3 fields"):
