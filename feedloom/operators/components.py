@@ -1,69 +1,73 @@
 """Connected families of composite keys.
 
 Two (sku, name) keys are linked when they share a sku or a name; a family is a connected group
-under this link. Families are found on the bipartite sku/name graph with minimum-label
-propagation plus pointer jumping:
-
-* every sku starts labelled with itself;
-* each round, every name takes the smallest label among its skus, every sku the smallest
-  label among its names (or keeps its own if smaller), and then every sku jumps to its
-  label's label, which halves the remaining distance to the family's root;
-* rounds repeat until no label changes, so the result is exact; the surviving label is the
-  smallest sku of the family. The number of rounds grows with the logarithm of the longest
-  chain of links, not with its length.
-
-Each round is two grouped minimums (partial aggregation keeps hot skus or names cheap) and
-three joins against one row per sku or name. The label table is checkpointed into the session's
-checkpoint folder every other round (and kept in memory in between), so the lineage stays at
-most two rounds long.
+under this link. Families are found by contracting the bipartite sku/name graph:
+
+* skus and names are numbered once, so the rounds work on integers;
+* each round gives every number a new random rank, and every sku is merged into the lowest-ranked
+  sku among those it shares a name with;
+* names that are left with one sku link nothing and drop out, so every round has fewer links;
+* rounds repeat until no name links two skus, so the result is exact. Ranks are random, so long chains of
+  links take a number of rounds that grows with the logarithm of their length.
+
+The merges of all rounds, read backwards, lead every sku to its family. Its label is its smallest sku.
+Links and merges are checkpointed in every round, so the lineage stays short.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def _numbered(pairs: DataFrame, column: str, number: str) -> DataFrame:
+    """The distinct values of ``column``, each with a number; written, so that the numbers stay the same."""
+    return pairs.select(column).distinct().withColumn(number, F.monotonically_increasing_id()).checkpoint(eager=True)
+
+
+def _merge_linked(links: DataFrame, rounds: int) -> DataFrame | None:
+    """For each ``_left`` that shares a ``_right`` with others, the one it is merged ``_into``; None without any."""
+
+    def lowest(c: str) -> Column:
+        return F.min_by(c, F.xxhash64(F.col(c), F.lit(rounds)))
+
+    by_right = links.groupBy("_right").agg(lowest("_left").alias("_low"))
+    merges = links.join(by_right, "_right").groupBy("_left").agg(lowest("_low").alias("_into")).checkpoint(eager=True)
+    return None if merges.isEmpty() else merges
+
+
+def _linking(links: DataFrame) -> DataFrame:
+    """Links of those ``_right`` that have more than one ``_left``."""
+    several = links.groupBy("_right").agg(F.min("_left").alias("_a"), F.max("_left").alias("_b")).where("_a < _b")
+    return links.join(several.select("_right"), "_right", "left_semi").checkpoint(eager=True)
+
+
 def key_families(df: DataFrame, left: str = "sku", right: str = "name") -> DataFrame:
     """One row per distinct complete (left, right) pair with ``component`` and ``component_size``.
 
     ``component`` is the smallest ``left`` value of the pair's family (binary order).
     """
-    spark = df.sparkSession
     from feedloom.session import checkpoint_root
 
-    checkpoint_root(spark)
+    checkpoint_root(df.sparkSession)
     pairs = (
         df.where(F.col(left).isNotNull() & F.col(right).isNotNull())
         .select(left, right)
         .distinct()
         .checkpoint(eager=True)
     )
-    labels = pairs.select(left).distinct().withColumn("label", F.col(left)).checkpoint(eager=True)
-    rounds = 0
-    while True:
-        rounds += 1
-        by_right = pairs.join(labels, left).groupBy(right).agg(F.min("label").alias("_r"))
-        by_left = pairs.join(by_right, right).groupBy(left).agg(F.min("_r").alias("_l"))
-        spread = labels.join(by_left, left).select(
-            left, F.col("label").alias("_old"), F.least("label", "_l").alias("label")
-        )
-        parents = spread.select(F.col(left).alias("_p"), F.col("label").alias("_pl"))
-        nxt = (
-            spread.join(parents, spread["label"] == parents["_p"], "left")
-            .select(left, "_old", F.least("label", F.coalesce("_pl", "label")).alias("label"))
-            .select(left, "label", (F.col("label") != F.col("_old")).alias("_moved"))
-        )
-        if rounds % 2 == 0:
-            nxt = nxt.checkpoint(eager=True)
-        else:
-            nxt = nxt.persist(StorageLevel.MEMORY_AND_DISK)
-        moved = nxt.where("_moved").limit(1).count()
-        previous, labels = labels, nxt.drop("_moved")
-        previous.unpersist()
-        if moved == 0:
-            break
-    keyed = pairs.join(labels, left)
-    sizes = keyed.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return keyed.join(sizes, "label").select(left, right, F.col("label").alias("component"), "component_size")
+    lefts = _numbered(pairs, left, "_left")
+    links = _linking(pairs.join(lefts, left).join(_numbered(pairs, right, "_right"), right).select("_left", "_right"))
+    steps: list[DataFrame] = []
+    while (merges := _merge_linked(links, len(steps))) is not None:
+        steps.append(merges)
+        links = _linking(links.join(merges, "_left").select(F.col("_into").alias("_left"), "_right").distinct())
+
+    family = lefts.select("_left").limit(0).withColumn("_family", F.col("_left"))
+    for merges in reversed(steps):  # what a sku was merged into may have been merged later
+        later = family.select(F.col("_left").alias("_into"), "_family")
+        family = merges.join(later, "_into", "left").select("_left", F.coalesce("_family", "_into").alias("_family"))
+    found = lefts.join(family.checkpoint(eager=True), "_left", "left").select(left, F.coalesce("_family", "_left").alias("_family"))
+    keyed = pairs.join(found, left)
+    families = keyed.groupBy("_family").agg(F.min(left).alias("component"), F.count(F.lit(1)).alias("component_size"))
+    return keyed.join(families, "_family").select(left, right, "component", "component_size")

@@ -2,6 +2,7 @@
 
 import random
 
+from feedloom.operators import components
 from feedloom.operators.components import key_families
 
 
@@ -48,3 +49,20 @@ def test_long_chain_converges(spark):
     df = spark.createDataFrame(rows, "sku string, name string")
     got = {(r.sku, r.name): (r.component, r.component_size) for r in key_families(df).collect()}
     assert got == union_find(set(rows))
+
+
+def test_every_round_has_fewer_links(spark, monkeypatch):
+    # 40 families of 5 skus; and 40 skus without a link, which take part in no round.
+    rows = [(f"s{i}", f"n{i // 5}") for i in range(200)] + [(f"t{i}", f"m{i}") for i in range(40)]
+    sizes, linking = [], components._linking
+
+    def counted(links):
+        found = linking(links)
+        sizes.append(found.count())
+        return found
+
+    monkeypatch.setattr(components, "_linking", counted)
+    df = spark.createDataFrame(rows, "sku string, name string")
+    got = {(r.sku, r.name): (r.component, r.component_size) for r in key_families(df).collect()}
+    assert got == union_find(rows)
+    assert sizes == [200, 0]
